@@ -69,3 +69,9 @@ def assert_same(df, data_dir: str, sql: str, ordered_by: list[str] | None = None
     if ordered_by:
         idx = [names.index(c) for c in ordered_by]
         assert [tuple(r[i] for i in idx) for r in got] == [tuple(r[i] for i in idx) for r in expected]
+
+
+def plan_text(df) -> str:
+    """The formatted physical plan, untruncated."""
+    jvm = df.sparkSession.sparkContext._jvm
+    return jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")

@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from tests.compare import assert_same
+from tests.compare import assert_same, plan_text
 from uptake.operators import downloads as dl
 from uptake.operators import reports as rp
 from uptake.plans import downloads as jobs
@@ -123,8 +123,7 @@ def test_daily_law_sum_equals_rows(spark, sf_mid):
 
 def test_daily_plan_prunes_nested_columns(spark, sf_small):
     daily = jobs.daily_stats(spark, sf_small)
-    plan = daily._jdf.queryExecution().executedPlan().toString()
-    assert "ReadSchema" in plan
+    plan = plan_text(daily)
     read_schema = plan.split("ReadSchema: ")[1].split("\n")[0]
     for unused in ("url", "tls_cipher", "openssl_version", "installer", "filename"):
         assert unused not in read_schema, read_schema
