@@ -53,7 +53,7 @@ def utc_from_iso(c: Column | str) -> Column:
     ``timestamp_ntz``.  Unparsable or NULL text gives NULL.  Independent of the
     session time zone.
     """
-    return F.convert_timezone(F.lit("UTC"), F.try_to_timestamp(as_col(c)))
+    return F.convert_timezone(None, F.lit("UTC"), F.try_to_timestamp(as_col(c)))
 
 
 def ts_lit(value: dt.datetime | str | None) -> Column:

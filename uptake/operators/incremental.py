@@ -138,11 +138,11 @@ def cursor_ordered_chunks(df: DataFrame, cursor: str, last=None, direction: str
     # and the numbering uses per-partition offsets (zipWithIndex-style), so no
     # single task holds all rows.
     ordered = rows.orderBy(*sort_cols)
-    numbered = _global_position(ordered, sort_cols)
+    numbered = global_position(ordered)
     return numbered.withColumn("chunk", F.floor((F.col("position") - 1) / chunk_size).cast("long") + 1)
 
 
-def _global_position(ordered: DataFrame, sort_cols) -> DataFrame:
+def global_position(ordered: DataFrame) -> DataFrame:
     """1-based position of each row of a sorted DataFrame.
 
     The sort leaves rows range-partitioned in order; ``monotonically_increasing_id``
