@@ -239,3 +239,21 @@ WITH daily AS ({DAILY_ROWS_SQL})
 SELECT id, CAST(count(*) AS BIGINT) AS groups, CAST(sum(daily_download_sum) AS BIGINT) AS downloads
 FROM daily GROUP BY id HAVING count(*) > 1
 """
+
+
+def nested_to_json(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Downloads with the ``file`` struct as compact JSON text."""
+    from uptake.operators.nested import nested_to_json as to_json_cols
+    df = _events(spark, data_dir).select("timestamp", "project", "file")
+    return to_json_cols(df, ["file"]).withColumnRenamed("file", "file_json")
+
+
+NESTED_TO_JSON_SQL = """
+SELECT "timestamp", project,
+       CASE WHEN file IS NULL THEN NULL ELSE
+         '{"filename":' || coalesce(to_json(file.filename)::VARCHAR, 'null') ||
+         ',"project":' || coalesce(to_json(file.project)::VARCHAR, 'null') ||
+         ',"version":' || coalesce(to_json(file.version)::VARCHAR, 'null') ||
+         ',"type":' || coalesce(to_json(file.type)::VARCHAR, 'null') || '}' END AS file_json
+FROM file_downloads
+"""
