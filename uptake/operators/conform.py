@@ -168,26 +168,49 @@ def unwrap_json(c: Column) -> Column:
 # ---------------------------------------------------------------------------
 # Validation of raw JSON records against a record model.
 
-def _leaf_checks(js: Column, dtype: T.StructType, path: str, top: bool):
-    """(field path, condition that flags a violation, reason) for each field."""
+def _object_map(js: Column) -> Column:
+    """The members of a JSON object as a text map (nested values as JSON
+    text); NULL when the text is not an object.  One parse per object."""
+    return F.when(F.ltrim(js).startswith("{"), F.from_json(js, "map<string,string>"))
+
+
+def _map_col(path: str) -> str:
+    return "_obj_" + path.replace(".", "__") if path else "_obj_"
+
+
+def _object_columns(dtype: T.StructType, path: str, out: list[tuple[str, Column]]):
+    """One map column per object level, each parsed from its parent's map."""
+    for f in dtype.fields:
+        if isinstance(f.dataType, T.StructType):
+            fpath = f"{path}.{f.name}" if path else f.name
+            out.append((_map_col(fpath), _object_map(F.col(_map_col(path)).getItem(f.name))))
+            _object_columns(f.dataType, fpath, out)
+    return out
+
+
+def _field_checks(dtype: T.StructType, path: str, top: bool):
+    """(field path, condition that flags a violation, reason) for each field
+    of the object at ``path`` (whose members are in its map column)."""
+    obj = F.col(_map_col(path))
     checks = []
-    keys = F.json_object_keys(js)
     for f in dtype.fields:
         fpath = f"{path}.{f.name}" if path else f.name
-        sub = F.get_json_object(js, f"$.{f.name}")
-        present = F.coalesce(F.array_contains(keys, F.lit(f.name)), F.lit(False))
+        present = F.coalesce(F.map_contains_key(obj, F.lit(f.name)), F.lit(False))
+        value = obj.getItem(f.name)
         if not top:
-            # Nested fields may be null but must be present when their parent is an object.
-            checks.append((fpath, js.isNotNull() & keys.isNotNull() & ~present, "missing"))
+            # Inside a present object every field must be present (it may be null).
+            checks.append((fpath, obj.isNotNull() & ~present, "missing"))
         if isinstance(f.dataType, T.StructType):
-            is_obj = sub.isNull() | sub.startswith("{")
-            checks.append((fpath, sub.isNotNull() & ~is_obj, "not an object"))
-            checks.extend(_leaf_checks(F.when(sub.startswith("{"), sub), f.dataType, fpath, False))
+            is_obj = F.ltrim(value).startswith("{")
+            checks.append((fpath, value.isNotNull() & ~is_obj, "not an object"))
+            checks.extend(_field_checks(f.dataType, fpath, False))
         elif isinstance(f.dataType, T.StringType):
-            bad = sub.isNotNull() & (sub.startswith("{") | sub.startswith("["))
+            bad = value.isNotNull() & (F.ltrim(value).startswith("{") | F.ltrim(value).startswith("["))
             checks.append((fpath, bad, "not a string"))
+        elif isinstance(f.dataType, T.BooleanType):
+            checks.append((fpath, value.isNotNull() & ~value.isin("true", "false"), "not a boolean"))
         else:
-            bad = sub.isNotNull() & sub.try_cast(f.dataType).isNull()
+            bad = value.isNotNull() & value.try_cast(f.dataType).isNull()
             checks.append((fpath, bad, f"not a {f.dataType.simpleString()}"))
     return checks
 
@@ -198,14 +221,18 @@ def validate_rows(raw: DataFrame, json_col: str, schema: T.StructType,
     as ``(key..., field, reason)`` rows.
 
     Top-level fields are optional; fields inside a present object must be
-    present (they may be null); values must have the declared type.  All
-    checks run as one generated expression per row: no shuffle, no Python.
+    present (they may be null); values must have the declared type.  Each
+    JSON object of a record is parsed once into a map column (one projection
+    per nesting level, so the parse is never repeated), then all checks run
+    as generated expressions per row: no shuffle, no Python.
     """
-    js = F.col(f"`{json_col}`")
-    checks = _leaf_checks(js, schema, "", True)
+    df = raw.select(*key_cols, _object_map(F.col(f"`{json_col}`")).alias(_map_col("")))
+    for name, expr in _object_columns(schema, "", []):
+        df = df.withColumn(name, expr)
+    checks = _field_checks(schema, "", True)
     found = F.filter(F.array(*[F.when(cond, F.struct(F.lit(p).alias("field"), F.lit(r).alias("reason")))
                                for p, cond, r in checks]), lambda x: x.isNotNull())
-    return (raw.select(*key_cols, F.explode(found).alias("v"))
+    return (df.select(*key_cols, F.explode(found).alias("v"))
             .select(*key_cols, "v.field", "v.reason"))
 
 

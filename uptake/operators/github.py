@@ -172,9 +172,14 @@ def flatten_forks(forks: DataFrame) -> DataFrame:
                         "fetched_at")
 
 
+# Rows of one fork fetched at the same moment can still differ (an owner
+# account deleted between two listings); the known owner is preferred.
+FORK_ORDER = ["fetched_at", "owner_id", "owner_login", "createdAt"]
+
+
 def merged_forks(forks: DataFrame) -> DataFrame:
     """One row per (repository, fork id), from the latest fetch."""
-    return latest_per_key(flatten_forks(forks), STAR_KEY, ["fetched_at"]).drop("fetched_at")
+    return latest_per_key(flatten_forks(forks), STAR_KEY, FORK_ORDER).drop("fetched_at")
 
 
 def weekly_stars_forks(stars: DataFrame, forks: DataFrame) -> DataFrame:

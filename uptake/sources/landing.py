@@ -45,10 +45,8 @@ def read_landing(spark: SparkSession, root: str, source_schema: T.StructType) ->
 
 
 def _write_loads(batch: DataFrame, root: str) -> None:
-    (batch.write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*PARTITION_COLS)
-     .parquet(root))
+    from uptake.sources.sinks import write_partitions
+    write_partitions(batch, root, PARTITION_COLS)
 
 
 def ingest_incremental(spark: SparkSession, src: DataFrame, root: str, projects: list[str],

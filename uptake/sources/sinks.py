@@ -23,15 +23,27 @@ from uptake.sources.scans import scan_calendar_days
 
 def write_append(df: DataFrame, target: str, partition_by: list[str] | None = None) -> None:
     """Add rows; nothing is deduplicated."""
+    if partition_by:
+        df = clustered(df, partition_by)
     w = df.write.mode("append")
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.parquet(target)
 
 
+def clustered(df: DataFrame, partition_by: list[str]) -> DataFrame:
+    """Rows grouped by their output partition before a partitioned write, so a
+    partition directory gets one file rather than one per task.  ``rebalance``
+    lets adaptive execution split a partition that is too large (a hot
+    project or day) and merge small ones."""
+    return df.hint("rebalance", *partition_by)
+
+
 def write_partitions(df: DataFrame, target: str, partition_by: list[str],
-                     compression: str | None = None) -> None:
+                     compression: str | None = None, cluster: bool = True) -> None:
     """Replace exactly the partitions present in ``df``; others stay."""
+    if cluster:
+        df = clustered(df, partition_by)
     w = (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(*partition_by))
     if compression:
@@ -72,7 +84,7 @@ def route_by_type(df: DataFrame, type_col: str, root: str, mode: str = "append")
     one partition directory per type.  Returns rows written per type, read
     back from the written tables."""
     spark = df.sparkSession
-    df.write.mode(mode).partitionBy(type_col).parquet(root)
+    clustered(df, [type_col]).write.mode(mode).partitionBy(type_col).parquet(root)
     schema = T.StructType([f for f in df.schema.fields if f.name != type_col]
                           + [T.StructField(type_col, T.StringType())])
     return (spark.read.schema(schema).parquet(root)
@@ -107,48 +119,71 @@ def export_daily_parquet(events: DataFrame, project: str, first, last, root: str
     return written
 
 
-DAILY_PARTITIONS = ["project", "download_date"]
+# The daily table is laid out by day, each day's files sorted by project.
+# A (project, day) group lives in exactly one day partition and readers skip
+# other projects through the files' min/max statistics; one directory per
+# project and day would instead create a file per tiny group (hundreds of
+# thousands of projects times every day).
+DAILY_PARTITIONS = ["download_date"]
 
 
 def daily_table_schema() -> T.StructType:
     s = T.StringType()
     return T.StructType([
         T.StructField("id", s), T.StructField("system_name", s), T.StructField("system_release", s),
-        T.StructField("version", s), T.StructField("country_code", s), T.StructField("cpu", s),
-        T.StructField("python_version", s), T.StructField("daily_download_sum", T.LongType()),
-        T.StructField("project", s), T.StructField("download_date", T.DateType())])
+        T.StructField("version", s), T.StructField("project", s), T.StructField("country_code", s),
+        T.StructField("cpu", s), T.StructField("python_version", s),
+        T.StructField("daily_download_sum", T.LongType()),
+        T.StructField("download_date", T.DateType())])
 
 
 def read_daily(spark: SparkSession, target: str) -> DataFrame:
     """The stored daily table with its columns in the usual order."""
+    if not fs.exists(spark, target):
+        return spark.createDataFrame([], daily_table_schema()).select(*DAILY_COLUMNS)
     return spark.read.schema(daily_table_schema()).parquet(target).select(*DAILY_COLUMNS)
 
 
+def _write_daily(daily: DataFrame, target: str) -> None:
+    laid_out = clustered(daily, DAILY_PARTITIONS).sortWithinPartitions("download_date", "project")
+    write_partitions(laid_out, target, DAILY_PARTITIONS, cluster=False)
+
+
 def build_daily(events: DataFrame, target: str) -> None:
-    """(Re)build the stored daily table from ``events``, partitioned by project and day."""
-    write_partitions(daily_stats(events), target, DAILY_PARTITIONS)
+    """(Re)build the stored daily table from ``events``, one partition per day."""
+    _write_daily(daily_stats(events), target)
 
 
 def materialize_daily(landed: DataFrame, batch: DataFrame, target: str) -> DataFrame:
     """Bring the stored daily table up to date after ``batch`` has been landed.
 
-    Only the (project, day) partitions the batch touches are recomputed, from
-    all landed rows of those days, and replaced whole; every other partition
-    keeps its files.  Late rows for old days simply touch old days.  The daily
-    ``id`` is never used to merge.  Rerunning the same batch rewrites the same
-    partitions with the same rows.
-
-    The touched-partition list is a distinct (project, day) set: at most one
-    row per partition of the daily table.  It drives a semi join into the
-    landed rows, which prunes the landed table's partitions when it is laid
-    out by project and day.
+    Only the (project, day) groups the batch touches are recomputed, from all
+    landed rows of those projects and days; the other stored rows of those
+    days are kept as they are, and days the batch does not touch are not
+    rewritten at all.  Late rows for old days simply touch old days.  The
+    daily ``id`` is never used to merge.  Rerunning the same batch gives the
+    same table.
+
+    The touched lists are distinct (project, day) and day sets: one row per
+    group, not per event.  The new contents of the touched days are staged
+    first and then swapped in by dynamic partition overwrite, since a table
+    cannot be overwritten while it is being read.
     """
+    spark = landed.sparkSession
     touched = batch.select(F.col("project").alias("_project"),
                            F.to_date("timestamp").alias("_day")).distinct()
     rows = landed.join(touched, (landed["project"].eqNullSafe(touched["_project"]))
-                       & (F.to_date(landed["timestamp"]) == touched["_day"]), "left_semi")
-    write_partitions(daily_stats(rows), target, DAILY_PARTITIONS)
-    return read_daily(landed.sparkSession, target)
+                       & (F.to_date(landed["timestamp"]).eqNullSafe(touched["_day"])), "left_semi")
+    fresh = daily_stats(rows)
+    stored = read_daily(spark, target)
+    days = touched.select(F.col("_day").alias("download_date")).distinct()
+    kept = (stored.join(days, stored["download_date"].eqNullSafe(days["download_date"]), "left_semi")
+            .join(touched, (stored["project"].eqNullSafe(touched["_project"]))
+                  & (stored["download_date"].eqNullSafe(touched["_day"])), "left_anti"))
+    staging = f"{target.rstrip('/')}/_staging/{uuid.uuid4().hex[:12]}"
+    _write_daily(fresh.unionByName(kept), staging)
+    _write_daily(read_daily(spark, staging), target)
+    return read_daily(spark, target)
 
 
 def publish_serving(daily: DataFrame, root: str) -> DataFrame:
