@@ -33,6 +33,22 @@ def weekly_downloads(daily: DataFrame, ordered: bool = True) -> DataFrame:
     return out.orderBy("week_start_date") if ordered else out
 
 
+def weekly_from_events(events: DataFrame, keys: list[str] | None = None) -> DataFrame:
+    """Weekly rows straight from raw events, at the weekly grain or a coarser
+    one (``keys`` a subset of the weekly keys).
+
+    Counting events per week gives the same sums as counting per day and then
+    summing days, so a report that reads raw events needs one aggregation
+    (one shuffle, combined map-side) instead of a chain of three.
+    """
+    from uptake.operators.downloads import download_dimensions
+    keys = keys or WEEKLY_KEYS
+    dims = download_dimensions(events).select(
+        "*", week_start("download_date").alias("week_start_date"),
+        F.year("download_date").cast("long").alias("year"))
+    return dims.groupBy(*keys).agg(F.count(F.lit(1)).alias("weekly_download_sum"))
+
+
 def refresh_date(daily: DataFrame) -> DataFrame:
     """One row: the latest download date (NULL when there are no rows)."""
     return daily.agg(F.max("download_date").alias("max_date"))

@@ -38,8 +38,11 @@ def daily_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return dl.daily_stats(_events(spark, data_dir))
 
 
-def weekly_table(spark: SparkSession, data_dir: str, ordered: bool = False) -> DataFrame:
-    return rp.weekly_downloads(daily_table(spark, data_dir), ordered=ordered)
+def weekly_table(spark: SparkSession, data_dir: str, ordered: bool = False,
+                 keys: list[str] | None = None) -> DataFrame:
+    """Weekly rows computed from the raw events in one aggregation."""
+    out = rp.weekly_from_events(_events(spark, data_dir), keys)
+    return out.orderBy("week_start_date") if ordered else out
 
 
 def daily_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,8 +51,8 @@ def daily_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def weekly_downloads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Monday-week rollup of the daily table, ordered by week."""
-    return weekly_table(spark, data_dir, ordered=True)
+    """Monday-week rollup (the daily table's sums by week), ordered by week."""
+    return weekly_table(spark, data_dir, ordered=True).select(*rp.WEEKLY_COLUMNS)
 
 
 def refresh_date(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,31 +62,31 @@ def refresh_date(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def project_years(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct (project, year) pairs for report selectors."""
-    return rp.project_years(weekly_table(spark, data_dir))
+    return rp.project_years(weekly_table(spark, data_dir, keys=["project", "year"]))
 
 
 def monthly_downloads(spark: SparkSession, data_dir: str, project: str = "%",
                       year: str = "%") -> DataFrame:
     """Monthly downloads per project under project and year patterns."""
-    return rp.monthly_downloads(weekly_table(spark, data_dir), project, year)
+    return rp.monthly_downloads(weekly_table(spark, data_dir, keys=["project", "week_start_date"]),
+                                project, year)
 
 
 def recent_weeks(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     """Week starts that count as the reports' last thirty days."""
     events = _events(spark, data_dir)
-    return rp.recent_weeks(rp.weekly_downloads(dl.daily_stats(events), ordered=False),
-                           _as_of(events, as_of))
+    return rp.recent_weeks(rp.weekly_from_events(events, ["week_start_date"]), _as_of(events, as_of))
 
 
 def _top(spark, data_dir, dim, as_of, k):
     events = _events(spark, data_dir)
-    weekly = rp.weekly_downloads(dl.daily_stats(events), ordered=False)
+    weekly = rp.weekly_from_events(events, ["week_start_date", dim])
     return rp.top_dimension_values(weekly, dim, _as_of(events, as_of), k)
 
 
 def _by_dim(spark, data_dir, dim, as_of, k):
     events = _events(spark, data_dir)
-    weekly = rp.weekly_downloads(dl.daily_stats(events), ordered=False)
+    weekly = rp.weekly_from_events(events, ["project", "week_start_date", dim])
     return rp.downloads_by_dimension(weekly, dim, _as_of(events, as_of), k)
 
 
