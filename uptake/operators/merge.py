@@ -60,6 +60,8 @@ def merge_upsert(current: DataFrame | None, batch: DataFrame, primary_key: Seque
     kept = current.join(incoming.select(*primary_key).distinct(), primary_key, "left_anti")
     if merge_key:
         kept = kept.join(incoming.select(*merge_key).distinct(), list(merge_key), "left_anti")
+    # A join on column names moves the key columns first; keep the stored order.
+    kept = kept.select(*[F.col(f"`{c}`") for c in current.columns])
     return kept.unionByName(incoming, allowMissingColumns=True)
 
 
@@ -82,7 +84,8 @@ def merge_nested(current: dict[str, DataFrame] | None, batch: dict[str, DataFram
         if name == root:
             continue
         stored, incoming = current.get(name), batch.get(name)
-        kept = None if stored is None else stored.join(reloaded, root_key, "left_anti")
+        kept = None if stored is None else stored.join(reloaded, root_key, "left_anti").select(
+            *[F.col(f"`{c}`") for c in stored.columns])
         if kept is None:
             out[name] = incoming
         elif incoming is None:
