@@ -30,6 +30,7 @@ CASES = [
      ["total_downloads"]),
     ("python_minor_versions", jobs.python_minor_versions, jobs.PYTHON_MINOR_VERSIONS_SQL, None),
     ("daily_id_collisions", jobs.daily_id_collisions, jobs.DAILY_ID_COLLISIONS_SQL, None),
+    ("python_version_share", jobs.python_version_share, jobs.PYTHON_VERSION_SHARE_SQL, None),
 ]
 
 

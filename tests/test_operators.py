@@ -293,3 +293,13 @@ def test_bind_requests_and_parent_fields(spark):
     assert [(r["comment_id"], r["_stories_title"], r["_stories_url"]) for r in out] == [(10, "A", "u")]
     with pytest.raises(ValueError):
         rs.include_from_parent(kids, parents, "stories", ["nope"], "story_id")
+
+
+def test_uncapped_top_stories_rank_every_match(spark):
+    rows = [(i, f"quillkit {i}", None, 1, i % 7) for i in range(300)]
+    stories = spark.createDataFrame(rows, "story_id long, title string, url string, "
+                                          "num_comments long, points long")
+    kw = hn.keyword_table(spark, ["quillkit"])
+    got = {r["story_id"]: r["rank"] for r in hn.top_stories(stories, kw, k=None).collect()}
+    want = sorted(range(300), key=lambda i: (-(i % 7), i))
+    assert got == {sid: n + 1 for n, sid in enumerate(want)}

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from uptake.functions.columns import utc_from_iso, week_start
-from uptake.operators.incremental import global_position
+from uptake.operators.incremental import rank_in_groups
 from uptake.operators.merge import latest_per_key
 
 ISSUE_KEY = ["repository_owner", "repository_name", "number"]
@@ -143,13 +143,7 @@ def newest_per_repo(documents: DataFrame, max_items: int | None, page_size: int
         w = Window.partitionBy("repository_owner", "repository_name").orderBy(*order)
         return (documents.select(*cols).withColumn("rank", F.row_number().over(w))
                 .where(F.col("rank") <= cap))
-    ordered = documents.select(*cols).orderBy(
-        F.col("repository_owner").asc_nulls_first(), F.col("repository_name").asc_nulls_first(),
-        *order)
-    pos = global_position(ordered)
-    first = pos.groupBy("repository_owner", "repository_name").agg(F.min("position").alias("_first"))
-    return (pos.join(first, ["repository_owner", "repository_name"])
-            .select(*cols, (F.col("position") - F.col("_first") + 1).cast("int").alias("rank")))
+    return rank_in_groups(documents.select(*cols), ["repository_owner", "repository_name"], order)
 
 
 def flatten_stargazers(edges: DataFrame) -> DataFrame:

@@ -161,6 +161,30 @@ def global_position(ordered: DataFrame) -> DataFrame:
                     (F.col("_offset") + F.col("_local") + 1).cast("long").alias("position")))
 
 
+def rank_in_groups(df: DataFrame, group_cols: list[str], order: list[Column]) -> DataFrame:
+    """``rank`` (1-based ``row_number``) of each row within its group, with no
+    limit on group size.
+
+    A window would put a whole group in one task; instead rows are sorted
+    globally by group and order (range partitioning spreads a large group over
+    many tasks), numbered with ``global_position``, and each row's rank is its
+    position minus the first position of its group.  The per-group first
+    positions are an aggregate (one row per group) joined back; adaptive
+    execution broadcasts it when small and splits skewed partitions otherwise.
+    """
+    keys = [F.col(c).asc_nulls_first() for c in group_cols]
+    pos = global_position(df.orderBy(*keys, *order))
+    renamed = [f"_g{i}" for i in range(len(group_cols))]
+    first = (pos.groupBy(*[F.col(c).alias(r) for c, r in zip(group_cols, renamed)])
+             .agg(F.min("position").alias("_first")))
+    cond = None
+    for c, r in zip(group_cols, renamed):
+        term = F.col(c).eqNullSafe(F.col(r))
+        cond = term if cond is None else cond & term
+    return (pos.join(first, cond)
+            .select(*df.columns, (F.col("position") - F.col("_first") + 1).cast("int").alias("rank")))
+
+
 def day_windows(spark: SparkSession, cursor: dt.datetime, now: dt.datetime) -> DataFrame:
     """Consecutive 24-hour windows from ``cursor`` (anchored at its time of day)
     up to ``now``: ``[cursor + i days, min(cursor + (i + 1) days, now))``."""

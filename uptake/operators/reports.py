@@ -121,3 +121,16 @@ def downloads_by_dimension(weekly: DataFrame, dim: str, as_of: Column, k: int) -
            .groupBy(dim, "project")
            .agg(F.sum("weekly_download_sum").cast("long").alias("total_downloads")))
     return out.orderBy(F.desc("total_downloads"), dim, F.asc_nulls_last("project"))
+
+
+def python_version_share(weekly: DataFrame) -> DataFrame:
+    """Each Python minor version's share of all downloads per week (NULL, an
+    unknown client, is a version of its own): the adoption curve of Python
+    releases across every project.  Week totals are an aggregate joined back,
+    one row per week."""
+    by_version = (weekly.groupBy("week_start_date", "python_version")
+                  .agg(F.sum("weekly_download_sum").cast("long").alias("downloads")))
+    totals = weekly.groupBy("week_start_date").agg(F.sum("weekly_download_sum").alias("_total"))
+    return (by_version.join(totals, "week_start_date")
+            .select("week_start_date", "python_version", "downloads",
+                    (F.col("downloads") / F.col("_total")).alias("share")))

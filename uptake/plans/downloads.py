@@ -113,6 +113,12 @@ def downloads_by_country(spark: SparkSession, data_dir: str, as_of=None, k: int
         "country_code", "project", "total_downloads")
 
 
+def python_version_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly share of downloads per Python minor version across all projects."""
+    return rp.python_version_share(
+        weekly_table(spark, data_dir, keys=["week_start_date", "python_version"]))
+
+
 def python_minor_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw Python version strings and the minor version the reports use."""
     return dl.python_minor_versions(_events(spark, data_dir))
@@ -260,3 +266,12 @@ SELECT "timestamp", project,
          ',"type":' || coalesce(to_json(file.type)::VARCHAR, 'null') || '}' END AS file_json
 FROM file_downloads
 """
+
+PYTHON_VERSION_SHARE_SQL = f"""
+WITH weekly AS ({WEEKLY_ROWS_SQL}),
+v AS (SELECT week_start_date, python_version, sum(weekly_download_sum) AS downloads
+      FROM weekly GROUP BY ALL)
+SELECT week_start_date, python_version, CAST(downloads AS BIGINT) AS downloads,
+       downloads / sum(downloads) OVER (PARTITION BY week_start_date) AS share
+FROM v
+"""

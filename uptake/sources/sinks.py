@@ -172,6 +172,10 @@ def materialize_daily(landed: DataFrame, batch: DataFrame, target: str) -> DataF
     spark = landed.sparkSession
     touched = batch.select(F.col("project").alias("_project"),
                            F.to_date("timestamp").alias("_day")).distinct()
+    # The touched days are a partition list (at most one value per day), used
+    # as a literal filter so the landed scan reads only those days.
+    day_list = [r[0] for r in touched.select("_day").distinct().collect()]
+    landed = landed.where(_on_days(landed, day_list))
     rows = landed.join(touched, (landed["project"].eqNullSafe(touched["_project"]))
                        & (F.to_date(landed["timestamp"]).eqNullSafe(touched["_day"])), "left_semi")
     fresh = daily_stats(rows)
@@ -186,6 +190,30 @@ def materialize_daily(landed: DataFrame, batch: DataFrame, target: str) -> DataF
     return read_daily(spark, target)
 
 
+def _on_days(df: DataFrame, days: list) -> F.Column:
+    """Rows on the given days: an ``IN`` on ``download_date`` when the table has
+    it (partition pruning), else timestamp ranges (row-group pruning), with
+    consecutive days merged into one range."""
+    import datetime as dt
+    has_null = any(d is None for d in days)
+    days = sorted(d for d in days if d is not None)
+    if "download_date" in df.columns:
+        cond = F.col("download_date").isin(days) if days else F.lit(False)
+        return cond | F.col("download_date").isNull() if has_null else cond
+    from uptake.functions.columns import ts_lit
+    ranges: list[list] = []
+    for d in days:
+        if ranges and ranges[-1][1] == d:
+            ranges[-1][1] = d + dt.timedelta(days=1)
+        else:
+            ranges.append([d, d + dt.timedelta(days=1)])
+    cond = F.lit(False)
+    for lo, hi in ranges:
+        cond = cond | ((F.col("timestamp") >= ts_lit(dt.datetime.combine(lo, dt.time())))
+                       & (F.col("timestamp") < ts_lit(dt.datetime.combine(hi, dt.time()))))
+    return cond | F.col("timestamp").isNull() if has_null else cond
+
+
 def publish_serving(daily: DataFrame, root: str) -> DataFrame:
     """Publish the daily table and the two report sources (weekly rollup and
     refresh date) as serving tables, each replacing its previous copy whole
