@@ -303,3 +303,21 @@ def test_uncapped_top_stories_rank_every_match(spark):
     got = {r["story_id"]: r["rank"] for r in hn.top_stories(stories, kw, k=None).collect()}
     want = sorted(range(300), key=lambda i: (-(i % 7), i))
     assert got == {sid: n + 1 for n, sid in enumerate(want)}
+
+
+def test_custom_cursor_aggregate(spark):
+    df = spark.createDataFrame([(i,) for i in range(1, 11)], "c long")
+    out = inc.advance_cursor(df, "c", 0, value_type=T.LongType(),
+                             aggregate=lambda c: F.percentile_approx(c, 0.5))
+    assert out.first()["cursor"] == 5
+    empty = spark.createDataFrame([], "c long")
+    assert inc.advance_cursor(empty, "c", 7, value_type=T.LongType(),
+                              aggregate=F.min).first()["cursor"] == 7
+
+
+def test_model_scorer_runs_in_arrow_batches(spark):
+    scorer = hn.model_scorer(lambda model, s: s.fillna("").str.len() * model,
+                             load=lambda: 0.5)
+    df = spark.createDataFrame([("abcd",), (None,)], "comment_text string")
+    got = [r["sentiment"] for r in hn.score_comments(df, scorer).collect()]
+    assert got == [2.0, 0.0]

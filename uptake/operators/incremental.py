@@ -104,11 +104,20 @@ def cursor_dedup(batch: DataFrame, previous: DataFrame, cursor: Column | str, la
 
 
 def advance_cursor(batch: DataFrame, cursor: Column | str, old=None,
-                   direction: str = "max", value_type: T.DataType = T.TimestampNTZType()) -> DataFrame:
+                   direction: str = "max", value_type: T.DataType = T.TimestampNTZType(),
+                   aggregate=None) -> DataFrame:
     """One row with the next run's cursor: the greatest (or least) cursor value of
-    the batch combined with the old value; an empty batch keeps the old value."""
+    the batch combined with the old value; an empty batch keeps the old value.
+
+    ``aggregate`` replaces the built-in choice with a caller's aggregate
+    (a function from the cursor Column to an aggregate Column, e.g. a
+    percentile); its result is taken as is, or the old value when NULL.
+    """
     c = as_col(cursor)
     old_col = F.lit(old).cast(value_type) if not isinstance(old, Column) else old
+    if aggregate is not None:
+        return batch.agg(aggregate(c).alias("_new")).select(
+            F.coalesce(F.col("_new").cast(value_type), old_col).alias("cursor"))
     if direction == "max":
         agg, pick = F.max(c), F.greatest
     elif direction == "min":
@@ -145,6 +154,9 @@ def cursor_ordered_chunks(df: DataFrame, cursor: str, last=None, direction: str
 def global_position(ordered: DataFrame) -> DataFrame:
     """1-based position of each row of a sorted DataFrame.
 
+    The sort must be a total order (add a unique column to break ties) so a
+    recomputed partition numbers its rows the same way.
+
     The sort leaves rows range-partitioned in order; ``monotonically_increasing_id``
     numbers rows inside each partition, and adding the sizes of the partitions
     before it gives the global position.  Only one row per partition is

@@ -13,23 +13,38 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Settings every job relies on: UTC wall-clock semantics, adaptive execution,
+# Settings every job relies on: UTC wall-clock semantics, adaptive execution
+# (partition coalescing, skew splitting for joins and rebalanced writes),
 # parquet timestamps written with min/max statistics so range filters prune.
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.optimizeSkewsInRebalancePartitions": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
 }
 
 
+def sized_shuffle_partitions(input_bytes: int, cores: int, target_bytes: int = 256 << 20) -> int:
+    """Initial shuffle partitions for jobs reading about ``input_bytes``: enough
+    that each holds about ``target_bytes`` before adaptive execution merges
+    small ones, and at least three per core."""
+    return max(3 * cores, -(-input_bytes // target_bytes))
+
+
 def create_session(master: str | None = None, app_name: str = "uptake",
                    shuffle_partitions: int | None = None,
                    extra_conf: dict[str, str] | None = None) -> SparkSession:
-    """Build (or reuse) a session configured for the jobs in this package."""
+    """Build (or reuse) a session configured for the jobs in this package.
+
+    On a cluster pass ``shuffle_partitions=sized_shuffle_partitions(...)`` for
+    the data size at hand (100 TB over 1,000 executors is on the order of
+    400,000 initial partitions, coalesced at run time).
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
