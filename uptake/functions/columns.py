@@ -57,12 +57,13 @@ def utc_from_iso(c: Column | str) -> Column:
 
 
 def ts_lit(value: dt.datetime | str | None) -> Column:
-    """A zone-less timestamp literal."""
+    """A zone-less timestamp literal, built from text so that neither the
+    Python process's nor the session's time zone can shift it."""
     if value is None:
         return F.lit(None).cast("timestamp_ntz")
     if isinstance(value, str):
         value = dt.datetime.fromisoformat(value)
-    return F.lit(value.replace(tzinfo=None)).cast("timestamp_ntz")
+    return F.lit(value.replace(tzinfo=None).isoformat(sep=" ")).cast("timestamp_ntz")
 
 
 def date_lit(value: dt.date | str) -> Column:

@@ -114,7 +114,12 @@ def advance_cursor(batch: DataFrame, cursor: Column | str, old=None,
     percentile); its result is taken as is, or the old value when NULL.
     """
     c = as_col(cursor)
-    old_col = F.lit(old).cast(value_type) if not isinstance(old, Column) else old
+    if isinstance(old, Column):
+        old_col = old
+    elif isinstance(old, dt.datetime):
+        old_col = ts_lit(old).cast(value_type)
+    else:
+        old_col = F.lit(old).cast(value_type)
     if aggregate is not None:
         return batch.agg(aggregate(c).alias("_new")).select(
             F.coalesce(F.col("_new").cast(value_type), old_col).alias("cursor"))
@@ -199,22 +204,20 @@ def rank_in_groups(df: DataFrame, group_cols: list[str], order: list[Column]) ->
 
 def day_windows(spark: SparkSession, cursor: dt.datetime, now: dt.datetime) -> DataFrame:
     """Consecutive 24-hour windows from ``cursor`` (anchored at its time of day)
-    up to ``now``: ``[cursor + i days, min(cursor + (i + 1) days, now))``."""
+    up to ``now``: ``[cursor + i days, min(cursor + (i + 1) days, now))``.
+    Zone-less arithmetic, so no daylight-saving shift can enter."""
+    count = max(0, -(-(now - cursor) // dt.timedelta(days=1)))
     c, n = ts_lit(cursor), ts_lit(now)
-    count = F.ceil((F.unix_micros(n.cast("timestamp")) - F.unix_micros(c.cast("timestamp")))
-                   / F.lit(86_400_000_000))
-    return (spark.range(1)
-            .select(F.explode(F.sequence(F.lit(0), (count - 1).cast("int"))).alias("window_index"))
+    return (spark.range(count).select(F.col("id").cast("int").alias("window_index"))
             .select("window_index",
                     (c + F.make_dt_interval(F.col("window_index"))).alias("window_start"),
-                    F.least(c + F.make_dt_interval(F.col("window_index") + 1), n).alias("window_end"))
-            .where(F.col("window_start") < n))
+                    F.least(c + F.make_dt_interval(F.col("window_index") + 1), n).alias("window_end")))
 
 
 def window_index(ts: Column | str, cursor: dt.datetime) -> Column:
     """Index of the 24-hour window (anchored at ``cursor``) holding ``ts``."""
-    delta = F.unix_micros(as_col(ts).cast("timestamp")) - F.unix_micros(ts_lit(cursor).cast("timestamp"))
-    return F.floor(delta / F.lit(86_400_000_000)).cast("int")
+    micros = F.timestamp_diff("MICROSECOND", ts_lit(cursor), as_col(ts))
+    return F.floor(micros / F.lit(86_400_000_000)).cast("int")
 
 
 def late_rows_behind_mark(landed: DataFrame, batch: DataFrame,
