@@ -112,3 +112,19 @@ def test_scan_filters_reach_parquet(spark, sf_small):
     plan = plan_text(df)
     assert "EqualTo(project,quillkit)" in plan
     assert "GreaterThanOrEqual(timestamp,2024-12-31T00:00)" in plan
+
+
+def test_union_finds_plain_named_tables_and_missing_columns(spark, sf_small, scratch):
+    from uptake.schemas import DOWNLOAD_SCHEMA
+    src = read_table(spark, sf_small, "file_downloads")
+    root = f"{scratch}/tables"
+    a = src.where(F.col("file.project") == "quillkit")
+    b = src.where(F.col("file.project") == "procorzen").drop("tls_cipher")
+    a.write.parquet(f"{root}/quillkit")
+    b.write.parquet(f"{root}/procorzen")
+    out = landing.union_project_tables(spark, root, schema=DOWNLOAD_SCHEMA)
+    assert out.count() == a.count() + b.count()
+    got = {r["landing_project"]: r["n"] for r in out.groupBy("landing_project")
+           .agg(F.count(F.lit(1)).alias("n")).collect()}
+    assert got == {"quillkit": a.count(), "procorzen": b.count()}
+    assert out.where((F.col("landing_project") == "procorzen") & F.col("tls_cipher").isNotNull()).count() == 0

@@ -103,6 +103,9 @@ def union_project_tables(spark: SparkSession, root: str, schema: T.StructType |
     directory values (``partition_cols``) are read as text.
     """
     parts = list(partition_cols or ["landing_project"])
+    subdirs = fs.list_subdirs(spark, root)
+    if subdirs and not all("=" in d for d in subdirs):
+        return _union_named_tables(spark, root, subdirs, schema, parts[0])
     reader = spark.read
     if schema is not None:
         fields = [f for f in schema.fields if f.name not in parts]
@@ -111,3 +114,14 @@ def union_project_tables(spark: SparkSession, root: str, schema: T.StructType |
     else:
         reader = reader.option("mergeSchema", "true")
     return reader.parquet(root)
+
+
+def _union_named_tables(spark: SparkSession, root: str, tables: list[str],
+                        schema: T.StructType | None, name_col: str) -> DataFrame:
+    """Per-project tables stored as ``root/<project>/``: one scan over all of
+    them, the project taken from each file's folder name."""
+    paths = [f"{root.rstrip('/')}/{t}" for t in tables]
+    reader = spark.read.schema(schema) if schema is not None else spark.read.option("mergeSchema", "true")
+    df = reader.parquet(*paths)
+    folder = F.regexp_extract(df["_metadata.file_path"], r"/([^/]+)/[^/]+$", 1)
+    return df.withColumn(name_col, F.url_decode(folder))
