@@ -128,3 +128,12 @@ def test_union_finds_plain_named_tables_and_missing_columns(spark, sf_small, scr
            .agg(F.count(F.lit(1)).alias("n")).collect()}
     assert got == {"quillkit": a.count(), "procorzen": b.count()}
     assert out.where((F.col("landing_project") == "procorzen") & F.col("tls_cipher").isNotNull()).count() == 0
+
+
+def test_routed_types_get_one_view_each(spark, sf_small, scratch):
+    src = read_table(spark, sf_small, "repo_events")
+    counts = {r["type"]: r["rows"] for r in sinks.route_by_type(src, "type", f"{scratch}/ev").collect()}
+    views = sinks.register_type_views(spark, f"{scratch}/ev", prefix="ev_")
+    assert len(views) == len(counts)
+    for t, n in counts.items():
+        assert spark.table("ev_" + t).count() == n

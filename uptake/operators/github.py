@@ -29,8 +29,14 @@ def _size_or_null(c: Column) -> Column:
     return F.when(c.isNull(), F.lit(None).cast("int")).otherwise(F.size(c))
 
 
-def latest_documents(issues: DataFrame) -> DataFrame:
-    """The most recently fetched document per (owner, repository, number)."""
+def latest_documents(issues: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """The most recently fetched document per (owner, repository, number).
+
+    ``columns`` limits the document to the fields a job needs; the choice of
+    the latest fetch happens inside one aggregate, so naming the columns here
+    is what keeps the scan from reading whole documents (bodies, lists)."""
+    if columns is not None:
+        issues = issues.select(*dict.fromkeys(ISSUE_KEY + ["fetched_at"] + list(columns)))
     return latest_per_key(issues, ISSUE_KEY, ["fetched_at"])
 
 
@@ -108,6 +114,19 @@ def with_attached_reactions(documents: DataFrame, comment_reactions: DataFrame)
             .drop("_comments"))
 
 
+def lift_connections(documents: DataFrame) -> DataFrame:
+    """Replace each ``{totalCount, nodes}`` connection of a document by its list
+    plus ``<name>_totalCount`` (0 when the count is missing).  Comment-level
+    reactions are lifted by ``with_attached_reactions``, where a comment without
+    reactions keeps NULL, not 0."""
+    return documents.withColumns({
+        "reactions_totalCount": F.coalesce(F.col("reactions.totalCount"), F.lit(0)).cast("long"),
+        "comments_totalCount": F.coalesce(F.col("comments.totalCount"), F.lit(0)).cast("long"),
+        "reactions": F.col("reactions.nodes"),
+        "comments": F.col("comments.nodes"),
+    })
+
+
 def issue_root(documents: DataFrame) -> DataFrame:
     """Root columns of issue or pull-request documents."""
     return documents.select(

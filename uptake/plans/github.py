@@ -39,7 +39,7 @@ def load_documents(spark: SparkSession, documents: DataFrame, comment_reactions:
     latest = gh.latest_documents(documents)
     wanted = gh.reacted_comments(latest).select(F.col("comment_id").alias("id"))
     fetched = comment_reactions.join(wanted, "id", "left_semi")
-    shaped = gh.with_attached_reactions(latest, fetched)
+    shaped = gh.lift_connections(gh.with_attached_reactions(latest, fetched))
     batch = normalize_nested(shaped.drop("item_type"), name, gh.ISSUE_KEY, max_nesting=2)
     stored = {t: sinks.read_current(spark, f"{root}/{t}") for t in batch}
     current = None if stored.get(name) is None else {t: d for t, d in stored.items() if d is not None}
@@ -54,8 +54,7 @@ def _root_columns(stored_root: DataFrame) -> DataFrame:
         "repository_owner", "repository_name", "number", "url", "title", "body",
         F.col("author__login").alias("author_login"), "authorAssociation", "closed", "closedAt",
         "createdAt", "state", "updatedAt",
-        F.coalesce(F.col("reactions__totalCount"), F.lit(0)).cast("long").alias("reactions_totalCount"),
-        F.coalesce(F.col("comments__totalCount"), F.lit(0)).cast("long").alias("comments_totalCount"))
+        "reactions_totalCount", "comments_totalCount")
 
 
 def load_issues(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -86,14 +85,14 @@ def reacted_comments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def attach_comment_reactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per comment of the latest documents: fetched reaction counts or NULL."""
-    return gh.attach_comment_reactions(gh.latest_documents(_issues(spark, data_dir)),
+    return gh.attach_comment_reactions(gh.latest_documents(_issues(spark, data_dir), ["comments"]),
                                        read_table(spark, data_dir, "comment_reactions"))
 
 
 def newest_per_repo(spark: SparkSession, data_dir: str, max_items: int | None = 5,
                     page_size: int = 2) -> DataFrame:
     """Newest issues per repository under the per-page cap."""
-    return gh.newest_per_repo(gh.latest_documents(_issues(spark, data_dir, "issue")),
+    return gh.newest_per_repo(gh.latest_documents(_issues(spark, data_dir, "issue"), ["createdAt"]),
                               max_items, page_size)
 
 

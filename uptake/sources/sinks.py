@@ -91,6 +91,24 @@ def route_by_type(df: DataFrame, type_col: str, root: str, mode: str = "append")
             .groupBy(type_col).agg(F.count(F.lit(1)).alias("rows")))
 
 
+def register_type_views(spark: SparkSession, root: str, type_col: str = "type",
+                        prefix: str = "") -> list[str]:
+    """One temporary view per routed type, found by listing the partition
+    folders (no data is read).  Returns the view names."""
+    from urllib.parse import unquote
+    import re
+    schema_df = spark.read.parquet(root)
+    names = []
+    for d in fs.list_subdirs(spark, root):
+        if not d.startswith(f"{type_col}="):
+            continue
+        value = unquote(d.split("=", 1)[1])
+        view = prefix + re.sub(r"[^0-9A-Za-z_]", "_", value)
+        schema_df.where(F.col(type_col) == F.lit(value)).createOrReplaceTempView(view)
+        names.append(view)
+    return names
+
+
 def export_daily_parquet(events: DataFrame, project: str, first, last, root: str) -> DataFrame:
     """Write one project's events per calendar day as gzip Parquet, one folder per
     (project, download_date), replacing those folders only; then check that each
