@@ -58,8 +58,17 @@ def unseen_events(stream: DataFrame, lateness: str = "30 days") -> DataFrame:
 
 
 def stream_repo_events(stream: DataFrame, root: str, checkpoint: str, lateness: str = "30 days",
-                       available_now: bool = True) -> StreamingQuery:
-    """Append each unseen event once to the table of its type."""
+                       available_now: bool = True,
+                       state_partitions: int | None = None) -> StreamingQuery:
+    """Append each unseen event once to the table of its type.
+
+    ``state_partitions`` sets how many partitions hold the dedup state; it is
+    fixed when the checkpoint is first created (size it to the number of ids
+    kept within the lateness allowance), and defaults to the session's
+    shuffle partition count.
+    """
+    spark = stream.sparkSession
+
     def write(batch: DataFrame, batch_id: int) -> None:
         rows = batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
         sinks.write_partitions(rows, root, ["type", "batch_id"])
@@ -68,7 +77,15 @@ def stream_repo_events(stream: DataFrame, root: str, checkpoint: str, lateness:
               .option("checkpointLocation", checkpoint).foreachBatch(write))
     if available_now:
         writer = writer.trigger(availableNow=True)
-    return writer.start()
+    if state_partitions is None:
+        return writer.start()
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(state_partitions))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(key, before)
 
 
 def read_stored(spark: SparkSession, root: str) -> DataFrame:
