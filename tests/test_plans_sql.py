@@ -36,6 +36,8 @@ CASES = [
     ("bulk_transfer", sq.bulk_transfer, sq.BULK_TRANSFER_SQL),
     ("cursor_ordered_chunks", sq.cursor_ordered_chunks, sq.CURSOR_ORDERED_CHUNKS_SQL),
     ("coerce_decimals", sq.coerce_decimals, sq.COERCE_DECIMALS_SQL),
+    ("conform_types", sq.conform_types, sq.CONFORM_TYPES_SQL),
+    ("apply_steps", rs.apply_steps, rs.APPLY_STEPS_SQL),
     ("drop_untyped_null_columns", sq.drop_untyped_null_columns, sq.DROP_UNTYPED_NULL_COLUMNS_SQL),
     ("unwrap_json", sq.unwrap_json, sq.UNWRAP_JSON_SQL),
     ("select_columns", sq.select_columns, sq.SELECT_COLUMNS_SQL),

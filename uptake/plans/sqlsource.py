@@ -153,3 +153,10 @@ FROM db_family
 """
 
 SELECT_COLUMNS_SQL = "SELECT family_acc, family_id, updated, seed_count FROM db_family"
+
+CONFORM_TYPES_SQL = """
+SELECT family_acc, family_id, description, author, TRY_CAST(seed_count AS INTEGER) AS seed_count,
+       full_count, TRY_CAST(gathering_cutoff AS DECIMAL(10, 2)) AS gathering_cutoff, trusted_cutoff,
+       clan_info, curation_time, created, updated, notes, checksum
+FROM db_family
+"""
