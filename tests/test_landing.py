@@ -137,3 +137,13 @@ def test_routed_types_get_one_view_each(spark, sf_small, scratch):
     assert len(views) == len(counts)
     for t, n in counts.items():
         assert spark.table("ev_" + t).count() == n
+
+
+def test_materialize_with_project_day_partitions(spark, sf_small, scratch):
+    src = read_table(spark, sf_small, "file_downloads")
+    early = src.where(F.col("timestamp") < F.lit(dt.datetime(2025, 1, 20)))
+    target = f"{scratch}/daily"
+    sinks.build_daily(early, target, sinks.PROJECT_DAY_PARTITIONS)
+    batch = src.where(F.col("timestamp") >= F.lit(dt.datetime(2025, 1, 20)))
+    sinks.materialize_daily(src, batch, target, sinks.PROJECT_DAY_PARTITIONS)
+    assert_same(sinks.read_daily(spark, target), sf_small, DAILY_STATS_SQL)

@@ -162,17 +162,24 @@ def read_daily(spark: SparkSession, target: str) -> DataFrame:
     return spark.read.schema(daily_table_schema()).parquet(target).select(*DAILY_COLUMNS)
 
 
-def _write_daily(daily: DataFrame, target: str) -> None:
-    laid_out = clustered(daily, DAILY_PARTITIONS).sortWithinPartitions("download_date", "project")
-    write_partitions(laid_out, target, DAILY_PARTITIONS, cluster=False)
+# The other layout: a directory per (project, day).  Only sensible when the
+# number of projects is small; then a touched group is replaced directly.
+PROJECT_DAY_PARTITIONS = ["project", "download_date"]
 
 
-def build_daily(events: DataFrame, target: str) -> None:
-    """(Re)build the stored daily table from ``events``, one partition per day."""
-    _write_daily(daily_stats(events), target)
+def _write_daily(daily: DataFrame, target: str, partition_by: list[str] = DAILY_PARTITIONS) -> None:
+    laid_out = clustered(daily, partition_by).sortWithinPartitions("download_date", "project")
+    write_partitions(laid_out, target, partition_by, cluster=False)
 
 
-def materialize_daily(landed: DataFrame, batch: DataFrame, target: str) -> DataFrame:
+def build_daily(events: DataFrame, target: str, partition_by: list[str] = DAILY_PARTITIONS) -> None:
+    """(Re)build the stored daily table from ``events`` (by default one
+    partition per day; ``PROJECT_DAY_PARTITIONS`` for one per project and day)."""
+    _write_daily(daily_stats(events), target, partition_by)
+
+
+def materialize_daily(landed: DataFrame, batch: DataFrame, target: str,
+                      partition_by: list[str] = DAILY_PARTITIONS) -> DataFrame:
     """Bring the stored daily table up to date after ``batch`` has been landed.
 
     Only the (project, day) groups the batch touches are recomputed, from all
@@ -197,6 +204,10 @@ def materialize_daily(landed: DataFrame, batch: DataFrame, target: str) -> DataF
     rows = landed.join(touched, (landed["project"].eqNullSafe(touched["_project"]))
                        & (F.to_date(landed["timestamp"]).eqNullSafe(touched["_day"])), "left_semi")
     fresh = daily_stats(rows)
+    if "project" in partition_by:
+        # Each touched group is its own partition: replace those partitions.
+        _write_daily(fresh, target, partition_by)
+        return read_daily(spark, target)
     stored = read_daily(spark, target)
     days = touched.select(F.col("_day").alias("download_date")).distinct()
     kept = (stored.join(days, stored["download_date"].eqNullSafe(days["download_date"]), "left_semi")
