@@ -147,3 +147,19 @@ def test_materialize_with_project_day_partitions(spark, sf_small, scratch):
     batch = src.where(F.col("timestamp") >= F.lit(dt.datetime(2025, 1, 20)))
     sinks.materialize_daily(src, batch, target, sinks.PROJECT_DAY_PARTITIONS)
     assert_same(sinks.read_daily(spark, target), sf_small, DAILY_STATS_SQL)
+
+
+def test_backfill_resumes_without_losing_a_cut_window(spark, sf_small, scratch):
+    src = read_table(spark, sf_small, "file_downloads")
+    projects = ["quillkit", "procorzen", "xelxel-ext"]
+    cursor = dt.datetime(2025, 1, 10, 6)
+    root = f"{scratch}/bf"
+    jobs.backfill_windows(spark, src, projects, cursor, dt.datetime(2025, 1, 15, 18), root)
+    again = jobs.backfill_windows(spark, src, projects, cursor, dt.datetime(2025, 1, 20), root)
+    fresh = jobs.backfill_windows(spark, src, projects, cursor, dt.datetime(2025, 1, 20),
+                                  f"{scratch}/bf2")
+    assert sorted(map(tuple, again.collect())) == sorted(map(tuple, fresh.collect()))
+    total = sum(r["downloads"] for r in again.collect())
+    want = src.where(F.col("project").isin(projects) & (F.col("timestamp") >= F.lit(cursor))
+                     & (F.col("timestamp") < F.lit(dt.datetime(2025, 1, 20)))).count()
+    assert total == want

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from uptake.functions.columns import utc_from_iso
 from uptake.operators import github as gh
 from uptake.operators import incremental as inc
-from uptake.operators.merge import merge_nested, reject_null_keys
+from uptake.operators.merge import merge_nested
 from uptake.operators.nested import normalize_nested
 from uptake.session import new_run_dir
 from uptake.sources import events as event_store

@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from uptake.functions.columns import ts_lit
 from uptake.operators import downloads as dl
 from uptake.operators import incremental as inc
 from uptake.plans import config
@@ -88,7 +87,12 @@ def backfill_windows(spark: SparkSession, src: DataFrame, projects: list[str], c
     """
     state_path = f"{root}/_cursor"
     stored = fs.read_text(spark, state_path)
-    resume = dt.datetime.fromisoformat(stored.strip()) if stored else cursor
+    resume = cursor
+    if stored:
+        # Restart from the start of the window holding the stored cursor, so a
+        # window that an earlier, shorter run cut at its ``now`` is rewritten whole.
+        done = (dt.datetime.fromisoformat(stored.strip()) - cursor) // dt.timedelta(days=1)
+        resume = cursor + dt.timedelta(days=max(done, 0))
     windows = inc.day_windows(spark, cursor, now)
     if resume < now:
         rows = (scans.scan_projects_window(src, projects, resume, now)
