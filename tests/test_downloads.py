@@ -129,3 +129,21 @@ def test_daily_plan_prunes_nested_columns(spark, sf_small):
     for unused in ("url", "tls_cipher", "openssl_version", "installer", "filename"):
         assert unused not in read_schema, read_schema
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan
+
+
+PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas",
+                "PythonUDF")
+
+
+@pytest.mark.parametrize("job", [jobs.daily_stats, jobs.weekly_downloads, jobs.monthly_downloads,
+                                 jobs.downloads_by_country, jobs.top_python_versions,
+                                 jobs.python_version_share, jobs.approx_country_reach])
+def test_report_plans_stay_in_the_jvm(spark, sf_small, job):
+    plan = plan_text(job(spark, sf_small))
+    assert not any(n in plan for n in PYTHON_NODES)
+
+
+def test_top_values_reach_the_breakdown_as_a_broadcast_semi_join(spark, sf_small):
+    plan = plan_text(jobs.downloads_by_python_version(spark, sf_small))
+    assert "BroadcastExchange" in plan and "LeftSemi" in plan
+    assert "TakeOrderedAndProject" in plan
