@@ -321,3 +321,10 @@ def test_model_scorer_runs_in_arrow_batches(spark):
     df = spark.createDataFrame([("abcd",), (None,)], "comment_text string")
     got = [r["sentiment"] for r in hn.score_comments(df, scorer).collect()]
     assert got == [2.0, 0.0]
+
+
+def test_bind_requests_with_converted_field(spark):
+    parents = spark.createDataFrame([(dt.date(2024, 5, 1),)], "day date")
+    out = rs.bind_requests(parents, "days/{id}", "day",
+                           convert=lambda c: F.date_format(c, "yyyyMMdd")).first()
+    assert out["path"] == "days/20240501"

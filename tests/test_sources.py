@@ -137,3 +137,10 @@ def test_copy_database_views_only_when_asked(spark, sf_small, scratch):
     names = {r["table_name"] for r in sql.copy_database(spark, tables, f"{scratch}/b",
                                                         only=["family_view"]).collect()}
     assert names == {"family_view"}
+
+
+def test_export_to_parquet_from_cursor(spark, sf_small, scratch):
+    src = read_table(spark, sf_small, "db_family")
+    last = dt.datetime(2024, 6, 1)
+    out = sql.export_to_parquet(spark, src, f"{scratch}/out", "updated", last)
+    assert out.count() == src.where(F.col("updated") >= F.lit(last)).count()

@@ -87,8 +87,8 @@ def overwrite_project(spark: SparkSession, src: DataFrame, root: str, project: s
     rows = (src.where((F.col("file.project") == F.lit(project))
                       & (F.col("timestamp") > ts_lit(start)) & (F.col("timestamp") <= ts_lit(end)))
             .withColumn("load_id", F.lit(load_id_for(end))))
-    target = f"{root.rstrip('/')}/{fs.partition_dir('landing_project', project)}"
-    rows.write.mode("overwrite").partitionBy("load_id").parquet(target)
+    from uptake.sources.sinks import replace_partition
+    replace_partition(rows, root, "landing_project", project, ["load_id"])
 
 
 def union_project_tables(spark: SparkSession, root: str, schema: T.StructType | None = None,

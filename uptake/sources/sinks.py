@@ -51,6 +51,17 @@ def write_partitions(df: DataFrame, target: str, partition_by: list[str],
     w.parquet(target)
 
 
+def replace_partition(df: DataFrame, root: str, column: str, value: str | None,
+                      partition_by: list[str] | None = None) -> None:
+    """Replace one partition directory (``column=value``) of a table with ``df``
+    (which lacks ``column``); other partitions' files are not touched."""
+    target = f"{root.rstrip('/')}/{fs.partition_dir(column, value)}"
+    w = df.write.mode("overwrite")
+    if partition_by:
+        w = w.partitionBy(*partition_by)
+    w.parquet(target)
+
+
 def write_version(df: DataFrame, table_root: str) -> str:
     """Write ``df`` as a new version of the table and point readers at it.
 

@@ -94,6 +94,37 @@ def _parse_cursor(text: str):
         return text
 
 
+def jdbc_catalog(spark: SparkSession, url: str, schema: str | None = None,
+                 properties: Mapping[str, str] | None = None,
+                 primary_keys: Mapping[str, Sequence[str]] | None = None) -> dict[str, "TableSpec"]:
+    """Tables and views of a database schema, read from its information schema
+    over JDBC (one small query; the list is catalog-sized), as copy specs.
+    Primary keys come from the caller or from the key constraints the
+    database reports."""
+    where = f"WHERE table_schema = '{schema}'" if schema else ""
+    listing = (f"(SELECT table_name, table_type FROM information_schema.tables {where}) t")
+    props = dict(properties or {})
+    tables = read_jdbc(spark, JdbcTable(url, listing, props)).collect()
+    keys = {k: list(v) for k, v in (primary_keys or {}).items()}
+    if primary_keys is None:
+        constraint = (
+            "(SELECT k.table_name, k.column_name, k.ordinal_position "
+            "FROM information_schema.table_constraints c "
+            "JOIN information_schema.key_column_usage k "
+            "ON c.constraint_name = k.constraint_name AND c.table_name = k.table_name "
+            f"WHERE c.constraint_type = 'PRIMARY KEY' {('AND c.table_schema = ' + repr(schema)) if schema else ''}) p")
+        for r in sorted(read_jdbc(spark, JdbcTable(url, constraint, props)).collect(),
+                        key=lambda r: (r[0], r[2])):
+            keys.setdefault(r[0], []).append(r[1])
+    out = {}
+    for r in tables:
+        name, kind = r[0], (r[1] or "").upper()
+        qualified = f"{schema}.{name}" if schema else name
+        out[name] = TableSpec(JdbcTable(url, qualified, props), keys.get(name, []),
+                              is_view="VIEW" in kind)
+    return out
+
+
 @dataclass(frozen=True)
 class TableSpec:
     """One table of a database copy: its source and primary key."""
@@ -187,6 +218,15 @@ def stage_files(df: DataFrame, stage: str, file_format: str = "csv") -> DataFram
     raise ValueError("file_format must be csv or parquet")
 
 
+def export_to_parquet(spark: SparkSession, source: JdbcTable | DataFrame, target: str,
+                      cursor: str | None = None, last=None) -> DataFrame:
+    """The reverse transfer: a database table (optionally from a cursor value
+    on) copied out as Parquet in parallel partitions; returns it read back."""
+    df = read_sql_table(spark, source, cursor, last)
+    df.write.mode("overwrite").parquet(target)
+    return spark.read.schema(df.schema).parquet(target)
+
+
 def bulk_transfer(df: DataFrame, stage: str, file_format: str = "csv",
                   target: JdbcTable | None = None, batch_size: int = 10000) -> DataFrame:
     """Bulk copy through staged files: stage ``df`` as files, then (when a
