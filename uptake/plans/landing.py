@@ -17,7 +17,8 @@ from pyspark.sql import types as T
 from uptake.operators import downloads as dl
 from uptake.operators import incremental as inc
 from uptake.plans import config
-from uptake.schemas import flatten_structs
+from uptake.plans.downloads import DAILY_ROWS_SQL, WEEKLY_ROWS_SQL
+from uptake.schemas import DOWNLOAD_SCHEMA, flatten_structs, leaf_paths
 from uptake.session import new_run_dir
 from uptake.sources import fs, landing, scans, sinks
 from uptake.sources.tables import read_table
@@ -154,7 +155,6 @@ def run_download_assets(spark: SparkSession, data_dir: str, projects=config.DOWN
 # The same results in plain SQL over the input tables (DuckDB dialect).
 
 def _flat_select() -> str:
-    from uptake.schemas import DOWNLOAD_SCHEMA, leaf_paths
     cols = []
     for f in DOWNLOAD_SCHEMA.fields:
         if isinstance(f.dataType, T.StructType):
@@ -216,7 +216,6 @@ GROUP BY ALL
 
 
 def _daily_over(where: str) -> str:
-    from uptake.plans.downloads import DAILY_ROWS_SQL
     return DAILY_ROWS_SQL.replace("FROM file_downloads)", f"FROM file_downloads WHERE {where})")
 
 
@@ -227,7 +226,6 @@ RUN_DOWNLOAD_ASSETS_SQL = _daily_over(
 
 
 def _publish_sql() -> str:
-    from uptake.plans.downloads import DAILY_ROWS_SQL, WEEKLY_ROWS_SQL
     return f"""
 SELECT 'daily' AS table_name, CAST(count(*) AS BIGINT) AS row_count FROM ({DAILY_ROWS_SQL})
 UNION ALL

@@ -22,6 +22,7 @@ from pyspark.sql import types as T
 from uptake.functions.columns import ts_lit
 from uptake.operators.incremental import high_water_marks, select_after_marks
 from uptake.sources import fs
+from uptake.sources.sinks import replace_partition, write_partitions
 
 PARTITION_COLS = ["landing_project", "load_id"]
 
@@ -45,7 +46,6 @@ def read_landing(spark: SparkSession, root: str, source_schema: T.StructType) ->
 
 
 def _write_loads(batch: DataFrame, root: str) -> None:
-    from uptake.sources.sinks import write_partitions
     write_partitions(batch, root, PARTITION_COLS)
 
 
@@ -87,7 +87,6 @@ def overwrite_project(spark: SparkSession, src: DataFrame, root: str, project: s
     rows = (src.where((F.col("file.project") == F.lit(project))
                       & (F.col("timestamp") > ts_lit(start)) & (F.col("timestamp") <= ts_lit(end)))
             .withColumn("load_id", F.lit(load_id_for(end))))
-    from uptake.sources.sinks import replace_partition
     replace_partition(rows, root, "landing_project", project, ["load_id"])
 
 
