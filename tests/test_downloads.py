@@ -31,6 +31,8 @@ CASES = [
     ("python_minor_versions", jobs.python_minor_versions, jobs.PYTHON_MINOR_VERSIONS_SQL, None),
     ("daily_id_collisions", jobs.daily_id_collisions, jobs.DAILY_ID_COLLISIONS_SQL, None),
     ("python_version_share", jobs.python_version_share, jobs.PYTHON_VERSION_SHARE_SQL, None),
+    ("version_adoption", jobs.version_adoption, jobs.VERSION_ADOPTION_SQL, None),
+    ("ci_download_share", jobs.ci_download_share, jobs.CI_DOWNLOAD_SHARE_SQL, None),
 ]
 
 

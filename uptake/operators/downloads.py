@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from uptake.functions.columns import python_minor, surrogate_key, week_start
 
@@ -99,3 +100,35 @@ def approx_country_reach(events: DataFrame) -> DataFrame:
             .groupBy("project", "week_start_date")
             .agg(F.coalesce(_distinct_estimate("country_code"), F.lit(0)).cast("long")
                  .alias("countries")))
+
+
+def version_adoption(events: DataFrame, first_days: int = 7) -> DataFrame:
+    """How fast each release of each project is picked up: per (project,
+    version) the first UTC day it was downloaded, downloads in its first
+    ``first_days`` days (that day included) and in total.
+
+    Raw rows are first counted per (project, version, day), combined
+    map-side; the first day is then a window minimum over those day rows (at
+    most one row per day of a release's life, whatever its download count).
+    """
+    per_day = (events.select("project", F.col("file.version").alias("version"),
+                             F.to_date("timestamp").alias("day"))
+               .groupBy("project", "version", "day").agg(F.count(F.lit(1)).alias("n")))
+    release = Window.partitionBy("project", "version")
+    dated = per_day.withColumn("first_day", F.min("day").over(release))
+    early = F.when(F.datediff(F.col("day"), F.col("first_day")) < first_days, F.col("n"))
+    return (dated.groupBy("project", "version", "first_day")
+            .agg(F.coalesce(F.sum(early), F.lit(0)).cast("long").alias("first_week_downloads"),
+                 F.sum("n").cast("long").alias("downloads")))
+
+
+def ci_download_share(events: DataFrame) -> DataFrame:
+    """Per project and Monday week: all downloads, those made from CI systems
+    (``details.ci`` true) and their share, separating automated from human
+    adoption."""
+    return (events.select("project", week_start("timestamp").alias("week_start_date"),
+                          F.coalesce(F.col("details.ci"), F.lit(False)).alias("ci"))
+            .groupBy("project", "week_start_date")
+            .agg(F.count(F.lit(1)).alias("downloads"),
+                 F.count(F.when(F.col("ci"), 1)).alias("ci_downloads"))
+            .withColumn("ci_share", F.col("ci_downloads") / F.col("downloads")))

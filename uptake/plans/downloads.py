@@ -120,6 +120,16 @@ def python_version_share(spark: SparkSession, data_dir: str) -> DataFrame:
         weekly_table(spark, data_dir, keys=["week_start_date", "python_version"]))
 
 
+def version_adoption(spark: SparkSession, data_dir: str, first_days: int = 7) -> DataFrame:
+    """First day, first-week and total downloads of every project release."""
+    return dl.version_adoption(_events(spark, data_dir), first_days)
+
+
+def ci_download_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly downloads per project and the share made from CI systems."""
+    return dl.ci_download_share(_events(spark, data_dir))
+
+
 def python_minor_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw Python version strings and the minor version the reports use."""
     return dl.python_minor_versions(_events(spark, data_dir))
@@ -275,3 +285,21 @@ SELECT week_start_date, python_version, CAST(downloads AS BIGINT) AS downloads,
        downloads / sum(downloads) OVER (PARTITION BY week_start_date) AS share
 FROM v
 """
+
+VERSION_ADOPTION_SQL = """
+WITH d AS (SELECT project, file.version AS version, CAST("timestamp" AS DATE) AS day FROM file_downloads),
+f AS (SELECT project, version, min(day) AS first_day FROM d GROUP BY ALL)
+SELECT f.project, f.version, f.first_day,
+       CAST(count(*) FILTER (WHERE d.day - f.first_day < 7) AS BIGINT) AS first_week_downloads,
+       CAST(count(*) AS BIGINT) AS downloads
+FROM d JOIN f ON d.project IS NOT DISTINCT FROM f.project AND d.version IS NOT DISTINCT FROM f.version
+GROUP BY ALL
+"""
+
+CI_DOWNLOAD_SHARE_SQL = """
+SELECT project, CAST(date_trunc('week', "timestamp") AS DATE) AS week_start_date,
+       CAST(count(*) AS BIGINT) AS downloads,
+       CAST(count(*) FILTER (WHERE coalesce(details.ci, false)) AS BIGINT) AS ci_downloads,
+       count(*) FILTER (WHERE coalesce(details.ci, false)) / count(*) AS ci_share
+FROM file_downloads GROUP BY ALL
+"""
