@@ -163,3 +163,12 @@ def test_backfill_resumes_without_losing_a_cut_window(spark, sf_small, scratch):
     want = src.where(F.col("project").isin(projects) & (F.col("timestamp") >= F.lit(cursor))
                      & (F.col("timestamp") < F.lit(dt.datetime(2025, 1, 20)))).count()
     assert total == want
+
+
+def test_backfill_one_window_per_job_equals_one_job(spark, sf_small, scratch):
+    src = read_table(spark, sf_small, "file_downloads")
+    projects = ["quillkit", "procorzen"]
+    cursor, now = dt.datetime(2025, 1, 10, 6, 30), dt.datetime(2025, 1, 14, 1)
+    one = jobs.backfill_windows(spark, src, projects, cursor, now, f"{scratch}/a", None)
+    each = jobs.backfill_windows(spark, src, projects, cursor, now, f"{scratch}/b", 1)
+    assert sorted(map(tuple, one.collect())) == sorted(map(tuple, each.collect()))

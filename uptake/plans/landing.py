@@ -69,22 +69,25 @@ def ingest_downloads_incremental(spark: SparkSession, data_dir: str,
 def backfill_daily_windows(spark: SparkSession, data_dir: str,
                            projects=config.DOWNLOAD_PROJECTS,
                            cursor=dt.datetime(2025, 1, 20, 7, 30, 0, 123456),
-                           now=dt.datetime(2025, 2, 2, 18, 0),
+                           now=dt.datetime(2025, 2, 2, 18, 0), windows_per_job: int | None = 1,
                            work_dir: str | None = None) -> DataFrame:
     """Backfill the projects from ``cursor`` to ``now`` in 24-hour windows."""
     root = work_dir or new_run_dir(spark, "backfill")
-    return backfill_windows(spark, _events(spark, data_dir), list(projects), cursor, now, root)
+    return backfill_windows(spark, _events(spark, data_dir), list(projects), cursor, now, root,
+                            windows_per_job)
 
 
 def backfill_windows(spark: SparkSession, src: DataFrame, projects: list[str], cursor: dt.datetime,
-                     now: dt.datetime, root: str) -> DataFrame:
+                     now: dt.datetime, root: str, windows_per_job: int | None = None) -> DataFrame:
     """Land ``[cursor, now)`` in consecutive 24-hour windows anchored at the cursor.
 
-    One scan assigns every row its window index by arithmetic and writes each
+    Windows are landed ``windows_per_job`` at a time (all at once when None):
+    one scan assigns each row its window index by arithmetic and writes each
     window as its own partition (dynamic overwrite, so a restart rewrites a
-    window rather than doubling it).  The cursor is stored after the data is
-    written; a restart resumes from the stored cursor, skipping finished
-    windows.  Returns one row per window with the rows landed in it.
+    window rather than doubling it), and the cursor is stored after each such
+    write.  A restart resumes at the first unfinished window.  Fewer, larger
+    jobs cost less; smaller ones lose less work on a failure.  Returns one row
+    per window with the rows landed in it.
     """
     state_path = f"{root}/_cursor"
     stored = fs.read_text(spark, state_path)
@@ -95,11 +98,15 @@ def backfill_windows(spark: SparkSession, src: DataFrame, projects: list[str], c
         done = (dt.datetime.fromisoformat(stored.strip()) - cursor) // dt.timedelta(days=1)
         resume = cursor + dt.timedelta(days=max(done, 0))
     windows = inc.day_windows(spark, cursor, now)
-    if resume < now:
-        rows = (scans.scan_projects_window(src, projects, resume, now)
+    step = dt.timedelta(days=windows_per_job) if windows_per_job else now - resume
+    lo = resume
+    while lo < now:
+        hi = min(lo + step, now)
+        rows = (scans.scan_projects_window(src, projects, lo, hi)
                 .withColumn("window_index", inc.window_index("timestamp", cursor)))
         sinks.write_partitions(rows, f"{root}/landed", ["window_index"])
-        fs.write_text(spark, state_path, now.isoformat())
+        fs.write_text(spark, state_path, hi.isoformat())
+        lo = hi
     landed_schema = T.StructType(src.schema.fields + [T.StructField("window_index", T.IntegerType())])
     landed = spark.read.schema(landed_schema).parquet(f"{root}/landed") \
         if fs.exists(spark, f"{root}/landed") else None
