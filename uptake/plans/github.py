@@ -155,12 +155,17 @@ def repo_event_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_repo_events(spark: SparkSession, data_dir: str, initial: str = "1970-01-01T00:00:00Z",
                      runs: int = 2, work_dir: str | None = None) -> DataFrame:
     """Load repository events incrementally by creation time into one table
-    per type; run ``runs`` times over the table (later runs add nothing)."""
+    per type; run ``runs`` times over the table (later runs add nothing).
+    The stored events' payloads are then also written as columns, at most two
+    levels deep, with deeper lists as child tables or JSON text."""
     root = work_dir or new_run_dir(spark, "repo_events")
     src = read_table(spark, data_dir, "repo_events")
     for _ in range(runs):
         event_store.load_events(spark, src, root, initial)
-    return event_store.read_events(spark, root).select(*gh.EVENT_COLUMNS)
+    stored = event_store.read_events(spark, root)
+    for name, frame in event_store.normalize_events(stored).items():
+        sinks.write_version(frame, f"{root}/normalized/{name}")
+    return stored.select(*gh.EVENT_COLUMNS)
 
 
 def route_events_by_type(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:

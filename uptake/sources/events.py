@@ -78,8 +78,9 @@ def payload_schema(events: DataFrame, payload_col: str = "payload") -> str | Non
 def normalize_events(events: DataFrame, max_nesting: int = 2) -> dict[str, DataFrame]:
     """Events with the payload parsed into columns (``payload__a__b``) and its
     lists split into child tables, at most ``max_nesting`` levels; anything
-    deeper stays JSON text.  Child tables carry the event ``id``."""
-    rows = gh.event_rows(events)
+    deeper stays JSON text.  Child tables carry the event ``id``.  Accepts raw
+    listed events or rows of the event store."""
+    rows = gh.event_rows(events) if "actor" in events.columns else events
     rows = latest_per_key(rows, ["id"], ["fetched_at"])
     ddl = payload_schema(rows)
     if ddl is not None:
