@@ -45,6 +45,26 @@ def read_landing(spark: SparkSession, root: str, source_schema: T.StructType) ->
     return spark.read.schema(landing_schema(source_schema)).parquet(root)
 
 
+def latest_loads(spark: SparkSession, root: str, source_schema: T.StructType,
+                 projects: list[str], before: str) -> DataFrame | None:
+    """Each project's most recent earlier load (``load_id < before``), found by
+    listing partition folders.  Loads of one project cover increasing time
+    ranges, so its latest timestamp lies in its latest load: marks need only
+    those partitions, not the whole landing history."""
+    paths = []
+    for p in projects:
+        project_dir = f"{root.rstrip('/')}/{fs.partition_dir('landing_project', p)}"
+        loads = [d.split("=", 1)[1] for d in fs.list_subdirs(spark, project_dir)
+                 if d.startswith("load_id=")]
+        earlier = [x for x in loads if x < before]
+        if earlier:
+            paths.append(f"{project_dir}/load_id={max(earlier)}")
+    if not paths:
+        return None
+    return (spark.read.schema(landing_schema(source_schema)).option("basePath", root)
+            .parquet(*paths))
+
+
 def _write_loads(batch: DataFrame, root: str) -> None:
     write_partitions(batch, root, PARTITION_COLS)
 
@@ -65,9 +85,7 @@ def ingest_incremental(spark: SparkSession, src: DataFrame, root: str, projects:
             overwrite_project(spark, src, root, p, start, end)
         return read_landing(spark, root, src.schema).where(F.col("landing_project").isin(names))
     load_id = load_id_for(end)
-    landed = read_landing(spark, root, src.schema)
-    if landed is not None:
-        landed = landed.where(F.col("load_id") < F.lit(load_id))
+    landed = latest_loads(spark, root, src.schema, names, load_id)
     marks = [(r["project"], r["mark"]) for r in high_water_marks(
         spark, landed, names, start, project_col="landing_project").collect()]
     batch = (select_after_marks(src, marks, end)
