@@ -222,10 +222,10 @@ def materialize_daily(landed: DataFrame, batch: DataFrame, target: str,
         _write_daily(fresh, target, partition_by)
         return read_daily(spark, target)
     stored = read_daily(spark, target)
-    days = touched.select(F.col("_day").alias("download_date")).distinct()
-    kept = (stored.join(days, stored["download_date"].eqNullSafe(days["download_date"]), "left_semi")
-            .join(touched, (stored["project"].eqNullSafe(touched["_project"]))
-                  & (stored["download_date"].eqNullSafe(touched["_day"])), "left_anti"))
+    # Only the touched days' partitions of the stored table are read.
+    stored = stored.where(_on_days(stored, day_list))
+    kept = stored.join(touched, (stored["project"].eqNullSafe(touched["_project"]))
+                       & (stored["download_date"].eqNullSafe(touched["_day"])), "left_anti")
     staging = f"{target.rstrip('/')}/_staging/{uuid.uuid4().hex[:12]}"
     _write_daily(fresh.unionByName(kept), staging)
     _write_daily(read_daily(spark, staging), target)
