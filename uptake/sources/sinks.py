@@ -229,6 +229,7 @@ def materialize_daily(landed: DataFrame, batch: DataFrame, target: str,
     staging = f"{target.rstrip('/')}/_staging/{uuid.uuid4().hex[:12]}"
     _write_daily(fresh.unionByName(kept), staging)
     _write_daily(read_daily(spark, staging), target)
+    fs.remove_own_dir(spark, staging)
     return read_daily(spark, target)
 
 
