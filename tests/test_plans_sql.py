@@ -30,6 +30,7 @@ CASES = [
     ("comment_page_plan", cm.comment_page_plan, cm.COMMENT_PAGE_PLAN_SQL),
     ("enrich_story_comments", cm.enrich_story_comments, cm.ENRICH_STORY_COMMENTS_SQL),
     ("trends_long", cm.trends_long, cm.TRENDS_LONG_SQL),
+    ("weekly_mentions", cm.weekly_mentions, cm.WEEKLY_MENTIONS_SQL),
     ("load_search_trends", cm.load_search_trends, cm.LOAD_SEARCH_TRENDS_SQL),
     ("load_sql_table_incremental", sq.load_sql_table_incremental, sq.LOAD_SQL_TABLE_INCREMENTAL_SQL),
     ("copy_sql_database", sq.copy_sql_database, sq.COPY_SQL_DATABASE_SQL),

@@ -55,6 +55,12 @@ def score_comment_sentiment(spark: SparkSession, data_dir: str, scorer=None) ->
     return hn.score_comments(read_table(spark, data_dir, "hn_comments"), scorer)
 
 
+def weekly_mentions(spark: SparkSession, data_dir: str, keywords=config.TOOL_KEYWORDS) -> DataFrame:
+    """Weekly news-site stories and points per tracked tool."""
+    return hn.weekly_mentions(read_table(spark, data_dir, "hn_stories"),
+                              hn.keyword_table(spark, keywords))
+
+
 def trends_long(spark: SparkSession, data_dir: str, keywords=config.TOOL_KEYWORDS) -> DataFrame:
     """Fetched wide search-interest rows in long form."""
     return tr.trends_long(read_table(spark, data_dir, "search_trends"), list(keywords))
@@ -116,3 +122,11 @@ SELECT date, tool, popularity FROM ({TRENDS_LONG_SQL})
 WHERE date BETWEEN DATE '2024-10-01' AND DATE '2025-01-15'
 QUALIFY row_number() OVER (PARTITION BY date, tool ORDER BY fetched_at DESC) = 1
 """
+
+WEEKLY_MENTIONS_SQL = f"""
+WITH kw(tool_name) AS ({_KEYWORDS})
+SELECT tool_name, CAST(date_trunc('week', created_at) AS DATE) AS week_start,
+       CAST(count(*) AS BIGINT) AS stories, CAST(coalesce(sum(points), 0) AS BIGINT) AS points
+FROM hn_stories JOIN kw ON contains(lower(title), lower(tool_name))
+GROUP BY ALL
+"""
