@@ -144,3 +144,15 @@ def test_export_to_parquet_from_cursor(spark, sf_small, scratch):
     last = dt.datetime(2024, 6, 1)
     out = sql.export_to_parquet(spark, src, f"{scratch}/out", "updated", last)
     assert out.count() == src.where(F.col("updated") >= F.lit(last)).count()
+
+
+def test_stream_landing_by_project_and_day(spark, scratch):
+    source, raw, ckpt = f"{scratch}/src", f"{scratch}/raw", f"{scratch}/ckpt"
+    rows = _download_rows(spark, 30)
+    rows.write.mode("append").parquet(source)
+    sd.stream_land_downloads(sd.download_stream(spark, source), raw, ckpt,
+                             partition_by=sd.PROJECT_DAY_RAW_PARTITIONS).awaitTermination()
+    back = sd.read_raw(spark, raw).drop("download_date")
+    assert sorted(map(str, back.collect())) == sorted(map(str, rows.collect()))
+    import os
+    assert any(d.startswith("project=") for d in os.listdir(raw))
