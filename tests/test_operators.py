@@ -328,3 +328,23 @@ def test_bind_requests_with_converted_field(spark):
     out = rs.bind_requests(parents, "days/{id}", "day",
                            convert=lambda c: F.date_format(c, "yyyyMMdd")).first()
     assert out["path"] == "days/20240501"
+
+
+def test_flatten_structs_names_leaves_and_propagates_nulls(spark):
+    from uptake.schemas import flatten_structs
+    df = spark.createDataFrame([((("x", None),), 1), (None, 2), (((None, "y"),), 3)],
+                               "a struct<b:struct<c:string, d:string>>, n long")
+    out = flatten_structs(df)
+    assert out.columns == ["a_b_c", "a_b_d", "n"]
+    assert [tuple(r) for r in out.orderBy("n").collect()] == [("x", None, 1), (None, None, 2),
+                                                               (None, "y", 3)]
+
+
+def test_partition_dir_escapes_like_spark(spark, scratch):
+    from uptake.sources import fs
+    df = spark.createDataFrame([("a/b=c", 1), (None, 2), ("plain", 3)], "p string, v long")
+    df.write.partitionBy("p").parquet(scratch + "/t")
+    import os
+    names = set(os.listdir(scratch + "/t"))
+    for value in ("a/b=c", None, "plain"):
+        assert fs.partition_dir("p", value) in names
