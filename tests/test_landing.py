@@ -172,3 +172,12 @@ def test_backfill_one_window_per_job_equals_one_job(spark, sf_small, scratch):
     one = jobs.backfill_windows(spark, src, projects, cursor, now, f"{scratch}/a", None)
     each = jobs.backfill_windows(spark, src, projects, cursor, now, f"{scratch}/b", 1)
     assert sorted(map(tuple, one.collect())) == sorted(map(tuple, each.collect()))
+
+
+def test_calendar_days_and_cursor_bounds_reach_parquet(spark, sf_small):
+    plan = plan_text(jobs.scan_calendar_days(spark, sf_small))
+    assert "GreaterThanOrEqual(timestamp,2024-12-30T00:00)" in plan
+    assert "LessThan(timestamp,2025-01-06T00:00)" in plan
+    from uptake.plans import sqlsource
+    plan = plan_text(sqlsource.cursor_ordered_chunks(spark, sf_small))
+    assert "GreaterThanOrEqual(updated,2024-06-01T00:00)" in plan
