@@ -348,3 +348,12 @@ def test_partition_dir_escapes_like_spark(spark, scratch):
     names = set(os.listdir(scratch + "/t"))
     for value in ("a/b=c", None, "plain"):
         assert fs.partition_dir("p", value) in names
+
+
+def test_response_rewrite_runs_before_classification(spark):
+    pages = spark.createDataFrame([(1, 500, "Not found"), (2, 200, "ok")],
+                                  "page int, status int, body string")
+    rules = [rs.ResponseRule(body_contains="Not found", action="replace", replace_body="{}"),
+             rs.ResponseRule(status=404)]
+    got = {r["page"]: (r["body"], r["action"]) for r in rs.apply_response_rules(pages, rules).collect()}
+    assert got == {1: ("{}", "error"), 2: ("ok", "keep")}
