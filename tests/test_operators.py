@@ -357,3 +357,16 @@ def test_response_rewrite_runs_before_classification(spark):
              rs.ResponseRule(status=404)]
     got = {r["page"]: (r["body"], r["action"]) for r in rs.apply_response_rules(pages, rules).collect()}
     assert got == {1: ("{}", "error"), 2: ("ok", "keep")}
+
+
+def test_marks_fall_back_to_the_start(spark):
+    start = dt.datetime(2024, 9, 1)
+    got = {r["project"]: r["mark"] for r in inc.high_water_marks(spark, None, ["b", "a", "a"], start)
+           .collect()}
+    assert got == {"a": start, "b": start}
+    landed = spark.createDataFrame([(dt.datetime(2024, 10, 1), ("a",)), (None, ("a",))],
+                                   "timestamp timestamp_ntz, file struct<project:string>")
+    got = {r["project"]: r["mark"] for r in inc.high_water_marks(spark, landed, ["a", "b"], start)
+           .collect()}
+    assert got == {"a": dt.datetime(2024, 10, 1), "b": start}
+    assert inc.select_after_marks(landed, [], dt.datetime(2025, 1, 1)).count() == 0
