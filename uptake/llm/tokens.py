@@ -193,7 +193,9 @@ def decode_ids(encoded: DataFrame, tokens: list[bytes]) -> DataFrame:
         for batch in batches:
             for first in range(0, batch.num_rows, 500):
                 part = batch.slice(first, 500)
-                texts = [encoder.decode(x.as_py() or []) for x in part.column(part.schema.get_field_index("ids"))]
+                ids = part.column(part.schema.get_field_index("ids")).fill_null([])
+                values, ends = ids.values.to_numpy(), ids.offsets.to_pylist()
+                texts = [encoder.decode(values[start:end].tolist()) for start, end in zip(ends, ends[1:])]
                 yield part.append_column("decoded", pa.array(texts, pa.binary()))
 
     return kept.mapInArrow(run, kept.withColumn("decoded", F.lit(b"")).schema)
