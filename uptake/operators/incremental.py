@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
 from uptake.functions.columns import as_col, ts_lit
+from uptake.session import new_run_dir
 
 
 def high_water_marks(spark: SparkSession, landed: DataFrame | None, projects: list[str],
@@ -159,17 +160,19 @@ def cursor_ordered_chunks(df: DataFrame, cursor: str, last=None, direction: str
 def global_position(ordered: DataFrame) -> DataFrame:
     """1-based position of each row of a sorted DataFrame.
 
-    The sort must be a total order (add a unique column to break ties) so a
-    recomputed partition numbers its rows the same way.
-
-    The sort leaves rows range-partitioned in order; ``monotonically_increasing_id``
-    numbers rows inside each partition, and adding the sizes of the partitions
-    before it gives the global position.  Only one row per partition is
-    aggregated, so no task ever holds more than its own partition.
+    The rows are sorted once and written under the shared folder with their
+    partition and their place in it; positions come from that one copy.  Sorting
+    again for the partition sizes could split the rows at other borders.  Only
+    one row per partition is aggregated and broadcast, so no task ever holds
+    more than its own partition.
     """
+    spark = ordered.sparkSession
     tagged = ordered.select("*", F.spark_partition_id().alias("_part"),
                             F.monotonically_increasing_id().alias("_mid"))
-    local = tagged.withColumn("_local", F.col("_mid") - F.shiftleft(F.col("_part").cast("long"), 33))
+    path = new_run_dir(spark, "ordered")
+    tagged.write.parquet(path)
+    stored = spark.read.schema(tagged.schema).parquet(path)
+    local = stored.withColumn("_local", F.col("_mid") - F.shiftleft(F.col("_part").cast("long"), 33))
     sizes = local.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     offsets = sizes.select("_part", (F.sum("_n").over(Window.orderBy("_part")) - F.col("_n"))
                            .alias("_offset"))
