@@ -37,13 +37,15 @@ def reject_null_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def merge_upsert(current: DataFrame | None, batch: DataFrame, primary_key: Sequence[str],
                  order_by: Sequence[str] | None = None,
-                 merge_key: Sequence[str] | None = None) -> DataFrame:
+                 merge_key: Sequence[str] | None = None, keep_newer: bool = False) -> DataFrame:
     """The stored table after an upsert: incoming rows replace stored rows with
     the same key and the rest stay.
 
     Within the batch the row with the greatest ``order_by`` wins; rows with a
     NULL key part are rejected.  With ``merge_key`` every stored row sharing
-    it with a batch row is deleted as well.  Without any key the batch is
+    it with a batch row is deleted as well.  With ``keep_newer`` a stored row
+    whose ``order_by`` values are greater stays, so batches may arrive in any
+    order.  Without any key the batch is
     appended.  Deletion is an anti join on the batch's keys; adaptive
     execution broadcasts the key side only when its measured size is small.
     """
@@ -51,6 +53,9 @@ def merge_upsert(current: DataFrame | None, batch: DataFrame, primary_key: Seque
     if not primary_key:
         return batch if current is None else current.unionByName(batch, allowMissingColumns=True)
     incoming = reject_null_keys(batch, primary_key)
+    if order_by and keep_newer and not merge_key and current is not None:
+        both = current.unionByName(incoming, allowMissingColumns=True)
+        return latest_per_key(both, primary_key, order_by)
     if order_by:
         incoming = latest_per_key(incoming, primary_key, order_by)
     else:

@@ -36,7 +36,7 @@ def load_documents(spark: SparkSession, documents: DataFrame, comment_reactions:
     normalised and merged by key into the stored tables (children of every
     reloaded document are replaced).  Returns the stored root table.
     """
-    latest = gh.latest_documents(documents)
+    latest = _not_older(gh.latest_documents(documents), sinks.read_current(spark, f"{root}/{name}"))
     wanted = gh.reacted_comments(latest).select(F.col("comment_id").alias("id"))
     fetched = comment_reactions.join(wanted, "id", "left_semi")
     shaped = gh.lift_connections(gh.with_attached_reactions(latest, fetched))
@@ -49,6 +49,16 @@ def load_documents(spark: SparkSession, documents: DataFrame, comment_reactions:
     return sinks.read_current(spark, f"{root}/{name}")
 
 
+def _not_older(latest: DataFrame, stored: DataFrame | None) -> DataFrame:
+    """Documents without those that the stored table holds from a later fetch."""
+    if stored is None:
+        return latest
+    newer = stored.select(*gh.ISSUE_KEY, F.col("fetched_at").alias("_stored_at"))
+    return (latest.join(newer, gh.ISSUE_KEY, "left")
+            .where(F.col("_stored_at").isNull() | (F.col("fetched_at") >= F.col("_stored_at")))
+            .select(*latest.columns))
+
+
 def _root_columns(stored_root: DataFrame) -> DataFrame:
     return stored_root.select(
         "repository_owner", "repository_name", "number", "url", "title", "body",
@@ -121,7 +131,7 @@ def load_stargazers(spark: SparkSession, data_dir: str, work_dir: str | None = N
     root = work_dir or new_run_dir(spark, "stargazers")
     flat = gh.flatten_stargazers(read_table(spark, data_dir, "stargazers"))
     stored = sinks.read_current(spark, f"{root}/stargazers")
-    merged = merge_upsert(stored, flat, gh.STAR_KEY, order_by=["fetched_at", "starredAt"])
+    merged = merge_upsert(stored, flat, gh.STAR_KEY, order_by=["fetched_at", "starredAt"], keep_newer=True)
     sinks.write_version(merged, f"{root}/stargazers")
     return sinks.read_current(spark, f"{root}/stargazers").drop("fetched_at")
 
@@ -131,7 +141,7 @@ def load_forks(spark: SparkSession, data_dir: str, work_dir: str | None = None)
     root = work_dir or new_run_dir(spark, "forks")
     flat = gh.flatten_forks(read_table(spark, data_dir, "repo_forks"))
     stored = sinks.read_current(spark, f"{root}/forks")
-    merged = merge_upsert(stored, flat, gh.STAR_KEY, order_by=gh.FORK_ORDER)
+    merged = merge_upsert(stored, flat, gh.STAR_KEY, order_by=gh.FORK_ORDER, keep_newer=True)
     sinks.write_version(merged, f"{root}/forks")
     return sinks.read_current(spark, f"{root}/forks").drop("fetched_at")
 

@@ -6,6 +6,8 @@ only touches directory listings, never row data.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 # Characters Spark percent-encodes in partition directory names.
@@ -46,13 +48,25 @@ def remove_own_dir(spark: SparkSession, path: str) -> None:
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small text file (a state marker), replacing any previous one."""
+    """Write a small text file (a state marker), replacing any previous one.
+
+    The text is complete under another name before it takes the old file's
+    place, so a writer that dies midway leaves the old file as it was.
+    """
     fs, p = _path(spark, path)
-    out = fs.create(p, True)
+    jvm, gateway = spark.sparkContext._jvm, spark.sparkContext._gateway
+    fresh = jvm.org.apache.hadoop.fs.Path(p.getParent(), f"_{uuid.uuid4().hex}.tmp")
+    out = fs.create(fresh, False)
     try:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
+    rename = getattr(jvm, "org.apache.hadoop.fs.Options$Rename")
+    options = gateway.new_array(rename, 1)
+    options[0] = rename.OVERWRITE
+    context = jvm.org.apache.hadoop.fs.FileContext.getFileContext(
+        fs.getUri(), spark.sparkContext._jsc.hadoopConfiguration())
+    context.rename(fs.makeQualified(fresh), fs.makeQualified(p), options)
 
 
 def read_text(spark: SparkSession, path: str) -> str | None:

@@ -81,9 +81,16 @@ def write_version(df: DataFrame, table_root: str) -> str:
 
 
 def current_version(spark: SparkSession, table_root: str) -> str | None:
-    """Path of the table's current version, or ``None`` if it has none."""
+    """Path of the table's current version, or ``None`` if it never had one.
+
+    An empty pointer is an error: taking the table for empty would lose it.
+    """
     version = fs.read_text(spark, f"{table_root.rstrip('/')}/_CURRENT")
-    return f"{table_root.rstrip('/')}/{version.strip()}" if version else None
+    if version is None:
+        return None
+    if not version.strip():
+        raise ValueError(f"{table_root} has versions, but its _CURRENT file names none")
+    return f"{table_root.rstrip('/')}/{version.strip()}"
 
 
 def read_current(spark: SparkSession, table_root: str, schema: T.StructType | None = None):

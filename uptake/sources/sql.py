@@ -70,7 +70,7 @@ def load_table_incremental(spark: SparkSession, source: JdbcTable | DataFrame, t
                            direction: str = "max") -> DataFrame:
     """One incremental run: read rows at or after the stored cursor (``initial``
     at first), merge them by primary key into the stored table (a new version),
-    then store the greatest cursor value read.  Rows tied with the cursor are
+    then store the greatest cursor value stored.  Rows tied with the cursor are
     read again but merged, never duplicated.  Returns the stored table."""
     state = f"{target.rstrip('/')}/_cursor"
     stored_text = fs.read_text(spark, state)
@@ -79,11 +79,13 @@ def load_table_incremental(spark: SparkSession, source: JdbcTable | DataFrame, t
     current = sinks.read_current(spark, target)
     merged = merge_upsert(current, batch, primary_key, order_by=[cursor])
     sinks.write_version(merged, target)
-    nxt = inc.advance_cursor(batch, cursor, last, direction,
+    # Taken from the stored rows: the source may have gained others meanwhile.
+    stored = sinks.read_current(spark, target)
+    nxt = inc.advance_cursor(stored, cursor, last, direction,
                              value_type=batch.schema[cursor].dataType).first()["cursor"]
     if nxt is not None:
         fs.write_text(spark, state, nxt.isoformat() if hasattr(nxt, "isoformat") else str(nxt))
-    return sinks.read_current(spark, target)
+    return stored
 
 
 def _parse_cursor(text: str):
