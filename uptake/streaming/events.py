@@ -1,11 +1,9 @@
 """Structured Streaming load of repository events, one table per type.
 
-Events are deduplicated by id with ``dropDuplicatesWithinWatermark``: an id is
-remembered until the event-time watermark (latest ``created_at`` seen minus
-the lateness allowance) passes it, so repeated listings and out-of-order
-blocks within the allowance load once, and the dedup state stays bounded.
-Each micro-batch is written under its batch id (dynamic overwrite), so a
-replayed micro-batch replaces its own rows.
+Each micro-batch keeps the ids that no earlier batch has stored, so repeated
+listings load once and an event counts however late it arrives.  A batch is
+written under its batch id (dynamic overwrite) and does not look at its own
+rows, so a replayed micro-batch replaces them.
 """
 
 from __future__ import annotations
@@ -44,48 +42,32 @@ def event_stream(spark: SparkSession, source_dir: str, files_per_trigger: int |
     return reader.parquet(source_dir)
 
 
-def unseen_events(stream: DataFrame, lateness: str = "30 days") -> DataFrame:
-    """Parsed events, each id once within the lateness allowance."""
-    parsed = stream.select("id", "type", utc_from_iso("created_at").alias("created_at"),
-                           F.col("actor.login").alias("actor_login"),
-                           F.col("repo.name").alias("repo_name"), "payload")
-    # Watermarks need an instant-typed column; the zone-less UTC value is
-    # reinterpreted only for ordering.
-    return (parsed.withColumn("_event_time", F.col("created_at").cast("timestamp"))
-            .withWatermark("_event_time", lateness)
-            .dropDuplicatesWithinWatermark(["id"])
-            .drop("_event_time"))
-
-
-def stream_repo_events(stream: DataFrame, root: str, checkpoint: str, lateness: str = "30 days",
-                       available_now: bool = True,
-                       state_partitions: int | None = None) -> StreamingQuery:
-    """Append each unseen event once to the table of its type.
-
-    ``state_partitions`` sets how many partitions hold the dedup state; it is
-    fixed when the checkpoint is first created (size it to the number of ids
-    kept within the lateness allowance), and defaults to the session's
-    shuffle partition count.
-    """
-    spark = stream.sparkSession
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
-        sinks.write_partitions(rows, root, ["type", "batch_id"])
-
-    writer = (unseen_events(stream, lateness).writeStream
-              .option("checkpointLocation", checkpoint).foreachBatch(write))
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    if state_partitions is None:
-        return writer.start()
-    key = "spark.sql.shuffle.partitions"
-    before = spark.conf.get(key)
-    spark.conf.set(key, str(state_partitions))
-    try:
-        return writer.start()
-    finally:
-        spark.conf.set(key, before)
+def parsed_events(events: DataFrame) -> DataFrame:
+    return events.select("id", "type", utc_from_iso("created_at").alias("created_at"),
+                         F.col("actor.login").alias("actor_login"),
+                         F.col("repo.name").alias("repo_name"), "payload")
+
+
+def store_unseen(batch: DataFrame, batch_id: int, root: str) -> None:
+    """Write the events of one micro-batch whose ids other batches have not stored."""
+    spark = batch.sparkSession
+    rows = parsed_events(batch).dropDuplicates(["id"])
+    if fs.exists(spark, root):
+        stored = spark.read.schema(STORED_SCHEMA).parquet(root)
+        seen = stored.where(F.col("batch_id") != batch_id).select("id")
+        rows = rows.join(seen, rows["id"].eqNullSafe(seen["id"]), "left_anti")
+    rows = rows.withColumn("batch_id", F.lit(batch_id).cast("long"))
+    # Types without new rows must lose what an earlier attempt wrote, which
+    # holds by itself: the same batch over the same stored ids gives the same rows.
+    sinks.write_partitions(rows, root, ["type", "batch_id"])
+
+
+def stream_repo_events(stream: DataFrame, root: str, checkpoint: str,
+                       available_now: bool = True) -> StreamingQuery:
+    """Append each unseen event once to the table of its type."""
+    writer = (stream.writeStream.option("checkpointLocation", checkpoint)
+              .foreachBatch(lambda batch, batch_id: store_unseen(batch, batch_id, root)))
+    return (writer.trigger(availableNow=True) if available_now else writer).start()
 
 
 def read_stored(spark: SparkSession, root: str) -> DataFrame:
