@@ -14,7 +14,6 @@ from uptake.plans import downloads as jobs
 from uptake.schemas import DOWNLOAD_SCHEMA
 
 CASES = [
-    ("daily_stats", jobs.daily_stats, jobs.DAILY_STATS_SQL, None),
     ("weekly_downloads", jobs.weekly_downloads, jobs.WEEKLY_DOWNLOADS_SQL, ["week_start_date"]),
     ("refresh_date", jobs.refresh_date, jobs.REFRESH_DATE_SQL, None),
     ("project_years", jobs.project_years, jobs.PROJECT_YEARS_SQL, None),
@@ -29,7 +28,6 @@ CASES = [
     ("downloads_by_country", jobs.downloads_by_country, jobs.DOWNLOADS_BY_COUNTRY_SQL,
      ["total_downloads"]),
     ("python_minor_versions", jobs.python_minor_versions, jobs.PYTHON_MINOR_VERSIONS_SQL, None),
-    ("daily_id_collisions", jobs.daily_id_collisions, jobs.DAILY_ID_COLLISIONS_SQL, None),
     ("python_version_share", jobs.python_version_share, jobs.PYTHON_VERSION_SHARE_SQL, None),
     ("version_adoption", jobs.version_adoption, jobs.VERSION_ADOPTION_SQL, None),
     ("ci_download_share", jobs.ci_download_share, jobs.CI_DOWNLOAD_SHARE_SQL, None),

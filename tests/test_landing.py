@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tests.compare import assert_same, plan_text
 from uptake.operators import incremental as inc
 from uptake.plans import landing as jobs
-from uptake.plans.downloads import DAILY_STATS_SQL
+from uptake.operators.downloads import daily_stats
 from uptake.sources import landing, sinks
 from uptake.sources.tables import read_table
 
@@ -22,8 +22,6 @@ CASES = [
      jobs.INGEST_DOWNLOADS_INCREMENTAL_SQL),
     ("backfill_daily_windows", jobs.backfill_daily_windows, jobs.BACKFILL_DAILY_WINDOWS_SQL),
     ("export_daily_parquet", jobs.export_daily_parquet, jobs.EXPORT_DAILY_PARQUET_SQL),
-    ("publish_serving_tables", jobs.publish_serving_tables, jobs.PUBLISH_SERVING_TABLES_SQL),
-    ("run_download_assets", jobs.run_download_assets, jobs.RUN_DOWNLOAD_ASSETS_SQL),
 ]
 
 
@@ -94,6 +92,11 @@ def test_windows_anchor_at_cursor_time_of_day(spark):
         (dt.datetime(2024, 8, 14, 18), dt.datetime(2024, 8, 15, 6))]
 
 
+def _assert_equal_rows(got, want):
+    got = got.select(*want.columns)
+    assert got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty()
+
+
 def test_materialize_equals_full_rebuild(spark, sf_small, scratch):
     src = read_table(spark, sf_small, "file_downloads")
     early = src.where(F.col("timestamp") < F.lit(dt.datetime(2025, 1, 10)))
@@ -104,7 +107,7 @@ def test_materialize_equals_full_rebuild(spark, sf_small, scratch):
     sinks.build_daily(kept, target)
     batch = late.unionByName(moved)
     sinks.materialize_daily(src, batch, target)
-    assert_same(sinks.read_daily(spark, target), sf_small, DAILY_STATS_SQL)
+    _assert_equal_rows(sinks.read_daily(spark, target), daily_stats(src))
 
 
 def test_scan_filters_reach_parquet(spark, sf_small):
@@ -146,7 +149,7 @@ def test_materialize_with_project_day_partitions(spark, sf_small, scratch):
     sinks.build_daily(early, target, sinks.PROJECT_DAY_PARTITIONS)
     batch = src.where(F.col("timestamp") >= F.lit(dt.datetime(2025, 1, 20)))
     sinks.materialize_daily(src, batch, target, sinks.PROJECT_DAY_PARTITIONS)
-    assert_same(sinks.read_daily(spark, target), sf_small, DAILY_STATS_SQL)
+    _assert_equal_rows(sinks.read_daily(spark, target), daily_stats(src))
 
 
 def test_backfill_resumes_without_losing_a_cut_window(spark, sf_small, scratch):

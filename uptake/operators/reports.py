@@ -19,6 +19,8 @@ from uptake.functions.columns import date_lit, like_pattern, month_start, week_s
 from uptake.operators.downloads import download_dimensions
 
 WEEKLY_KEYS = ["project", "week_start_date", "year", "version", "country_code", "python_version"]
+#: By week; the other keys break ties, so a week's rows can spread over many tasks.
+WEEKLY_ORDER = ["week_start_date", *[k for k in WEEKLY_KEYS if k != "week_start_date"]]
 WEEKLY_COLUMNS = WEEKLY_KEYS + ["weekly_download_sum"]
 
 
@@ -31,7 +33,7 @@ def weekly_downloads(daily: DataFrame, ordered: bool = True) -> DataFrame:
         F.year("download_date").cast("long").alias("year"),
         F.col("version"), F.col("country_code"), F.col("python_version"))
         .agg(F.sum("daily_download_sum").cast("long").alias("weekly_download_sum")))
-    return out.orderBy("week_start_date") if ordered else out
+    return out.orderBy(*WEEKLY_ORDER) if ordered else out
 
 
 def weekly_from_events(events: DataFrame, keys: list[str] | None = None) -> DataFrame:
@@ -115,11 +117,12 @@ def downloads_by_dimension(weekly: DataFrame, dim: str, as_of: Column, k: int) -
     """Recent downloads per project and ``dim`` value, restricted to the top-``k``
     values overall.  A NULL among the top values is dropped by the membership
     test, leaving ``k - 1`` values, as the dashboards do."""
-    top = top_dimension_values(weekly, dim, as_of, k).select(dim).where(F.col(dim).isNotNull())
-    recent = recent_rows(weekly, as_of)
-    out = (recent.join(F.broadcast(top), on=dim, how="left_semi")
-           .groupBy(dim, "project")
-           .agg(F.sum("weekly_download_sum").cast("long").alias("total_downloads")))
+    # The ranking is made from the breakdown, so both come from one aggregation.
+    parts = (recent_rows(weekly, as_of).groupBy(dim, "project")
+             .agg(F.sum("weekly_download_sum").cast("long").alias("total_downloads")))
+    top = (parts.groupBy(dim).agg(F.sum("total_downloads").alias("_all"))
+           .orderBy(F.desc("_all"), F.asc_nulls_last(dim)).limit(k))
+    out = parts.join(F.broadcast(top.select(dim).where(F.col(dim).isNotNull())), on=dim, how="left_semi")
     return out.orderBy(F.desc("total_downloads"), dim, F.asc_nulls_last("project"))
 
 

@@ -13,9 +13,10 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from uptake.functions.columns import date_lit, ts_lit
 from uptake.operators import downloads as dl
 from uptake.operators import reports as rp
 from uptake.operators.nested import nested_to_json as to_json_cols
@@ -26,13 +27,24 @@ def _events(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "file_downloads")
 
 
-def refresh_day(events: DataFrame) -> Column:
-    """Latest UTC download day of the events, as a scalar subquery."""
-    return events.agg(F.max(F.to_date("timestamp"))).scalar()
+def _report_day(events: DataFrame, as_of: dt.date | str | None) -> dt.date | None:
+    """The given date, or else the latest UTC download day (one value, read from one column)."""
+    if isinstance(as_of, str):
+        return dt.date.fromisoformat(as_of)
+    if as_of is not None:
+        return as_of
+    latest = events.agg(F.max("timestamp")).first()[0]
+    return None if latest is None else latest.date()
 
 
-def _as_of(events: DataFrame, as_of: dt.date | str | None) -> Column:
-    return rp.as_of_column(events, as_of) if as_of is not None else refresh_day(events)
+def _recent(events: DataFrame, day: dt.date | None) -> DataFrame:
+    """Events from the reports' first Monday on, as a plain time range that
+    reaches the Parquet scan."""
+    if day is None:
+        return events.limit(0)
+    monday = day - dt.timedelta(days=28)
+    monday -= dt.timedelta(days=monday.weekday())
+    return events.where(F.col("timestamp") >= ts_lit(monday.isoformat()))
 
 
 def daily_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,7 +55,7 @@ def weekly_table(spark: SparkSession, data_dir: str, ordered: bool = False,
                  keys: list[str] | None = None) -> DataFrame:
     """Weekly rows computed from the raw events in one aggregation."""
     out = rp.weekly_from_events(_events(spark, data_dir), keys)
-    return out.orderBy("week_start_date") if ordered else out
+    return out.orderBy(*rp.WEEKLY_ORDER) if ordered else out
 
 
 def daily_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,19 +88,22 @@ def monthly_downloads(spark: SparkSession, data_dir: str, project: str = "%",
 def recent_weeks(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     """Week starts that count as the reports' last thirty days."""
     events = _events(spark, data_dir)
-    return rp.recent_weeks(rp.weekly_from_events(events, ["week_start_date"]), _as_of(events, as_of))
+    day = _report_day(events, as_of)
+    return rp.recent_weeks(rp.weekly_from_events(_recent(events, day), ["week_start_date"]), date_lit(day))
 
 
 def _top(spark, data_dir, dim, as_of, k):
     events = _events(spark, data_dir)
-    weekly = rp.weekly_from_events(events, ["week_start_date", dim])
-    return rp.top_dimension_values(weekly, dim, _as_of(events, as_of), k)
+    day = _report_day(events, as_of)
+    weekly = rp.weekly_from_events(_recent(events, day), ["week_start_date", dim])
+    return rp.top_dimension_values(weekly, dim, date_lit(day), k)
 
 
 def _by_dim(spark, data_dir, dim, as_of, k):
     events = _events(spark, data_dir)
-    weekly = rp.weekly_from_events(events, ["project", "week_start_date", dim])
-    return rp.downloads_by_dimension(weekly, dim, _as_of(events, as_of), k)
+    day = _report_day(events, as_of)
+    weekly = rp.weekly_from_events(_recent(events, day), ["project", "week_start_date", dim])
+    return rp.downloads_by_dimension(weekly, dim, date_lit(day), k)
 
 
 def top_python_versions(spark: SparkSession, data_dir: str, as_of=None, k: int = 6) -> DataFrame:
@@ -153,41 +168,17 @@ def approx_country_reach(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------------------
 # The same results in plain SQL over the input tables (DuckDB dialect).
 
-DAILY_ROWS_SQL = """
-WITH d AS (
-  SELECT CAST("timestamp" AS DATE) AS download_date,
-         details.system.name AS system_name,
-         details.system.release AS system_release,
-         file.version AS version,
-         project,
-         country_code,
-         details.cpu AS cpu,
-         CASE WHEN details.python IS NULL THEN NULL
-              ELSE concat(split_part(details.python, '.', 1), '.',
-                          split_part(details.python, '.', 2)) END AS python_version
-  FROM file_downloads)
-SELECT md5(concat_ws('|', download_date, system_name, system_release, version, project,
-                     country_code, cpu, python_version)) AS id,
-       download_date, system_name, system_release, version, project, country_code, cpu,
-       python_version, CAST(count(*) AS BIGINT) AS daily_download_sum
-FROM d GROUP BY ALL
-"""
-
-DAILY_STATS_SQL = DAILY_ROWS_SQL
-
-WEEKLY_ROWS_SQL = f"""
-WITH daily AS ({DAILY_ROWS_SQL})
-SELECT project, CAST(date_trunc('week', download_date) AS DATE) AS week_start_date,
-       CAST(year(download_date) AS BIGINT) AS year, version, country_code, python_version,
-       CAST(sum(daily_download_sum) AS BIGINT) AS weekly_download_sum
-FROM daily GROUP BY ALL
+WEEKLY_ROWS_SQL = """
+SELECT project, CAST(date_trunc('week', "timestamp") AS DATE) AS week_start_date,
+       CAST(year("timestamp") AS BIGINT) AS year, file.version AS version, country_code,
+       split_part(details.python, '.', 1) || '.' || split_part(details.python, '.', 2) AS python_version,
+       CAST(count(*) AS BIGINT) AS weekly_download_sum
+FROM file_downloads GROUP BY ALL
 """
 
 WEEKLY_DOWNLOADS_SQL = WEEKLY_ROWS_SQL + " ORDER BY week_start_date"
 
-REFRESH_DATE_SQL = f"""
-WITH daily AS ({DAILY_ROWS_SQL}) SELECT max(download_date) AS max_date FROM daily
-"""
+REFRESH_DATE_SQL = """SELECT max(CAST("timestamp" AS DATE)) AS max_date FROM file_downloads"""
 
 PROJECT_YEARS_SQL = f"""
 WITH weekly AS ({WEEKLY_ROWS_SQL}) SELECT DISTINCT project, year FROM weekly
@@ -254,12 +245,6 @@ SELECT details.python AS python,
 FROM file_downloads GROUP BY 1
 """
 
-DAILY_ID_COLLISIONS_SQL = f"""
-WITH daily AS ({DAILY_ROWS_SQL})
-SELECT id, CAST(count(*) AS BIGINT) AS groups, CAST(sum(daily_download_sum) AS BIGINT) AS downloads
-FROM daily GROUP BY id HAVING count(*) > 1
-"""
-
 
 def nested_to_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Downloads with the ``file`` struct as compact JSON text."""

@@ -17,7 +17,6 @@ from pyspark.sql import types as T
 from uptake.operators import downloads as dl
 from uptake.operators import incremental as inc
 from uptake.plans import config
-from uptake.plans.downloads import DAILY_ROWS_SQL, WEEKLY_ROWS_SQL
 from uptake.schemas import DOWNLOAD_SCHEMA, flatten_structs, leaf_paths
 from uptake.session import new_run_dir
 from uptake.sources import fs, landing, scans, sinks
@@ -220,26 +219,3 @@ WHERE project = 'quillkit'
   AND CAST("timestamp" AS DATE) BETWEEN DATE '2024-12-20' AND DATE '2025-01-10'
 GROUP BY ALL
 """
-
-
-def _daily_over(where: str) -> str:
-    return DAILY_ROWS_SQL.replace("FROM file_downloads)", f"FROM file_downloads WHERE {where})")
-
-
-RUN_DOWNLOAD_ASSETS_SQL = _daily_over(
-    "file.project IN ('quillkit', 'xelxel-ext', 'procorzen', 'tesdyn-core', 'staondflo-cli') "
-    "AND \"timestamp\" > TIMESTAMP '2024-09-01 00:00:00' "
-    "AND \"timestamp\" <= TIMESTAMP '2025-02-03 00:00:00'")
-
-
-def _publish_sql() -> str:
-    return f"""
-SELECT 'daily' AS table_name, CAST(count(*) AS BIGINT) AS row_count FROM ({DAILY_ROWS_SQL})
-UNION ALL
-SELECT 'weekly', CAST(count(*) AS BIGINT) FROM ({WEEKLY_ROWS_SQL})
-UNION ALL
-SELECT 'refresh_date', CAST(1 AS BIGINT)
-"""
-
-
-PUBLISH_SERVING_TABLES_SQL = _publish_sql()
