@@ -155,11 +155,12 @@ def drop_untyped_null_columns(df: DataFrame, candidates: Sequence[str]) -> DataF
 
 def unwrap_json(c: Column) -> Column:
     """JSON text that arrived wrapped in an extra layer of quotes is unwrapped:
-    a value that is a JSON string literal (starts and ends with ``"``) becomes
+    a value that is exactly one JSON string literal becomes
     the decoded string; the text ``null`` becomes NULL; anything else is kept
     byte for byte."""
     literal = c.startswith('"') & c.endswith('"') & (F.length(c) >= 2)
-    decoded = F.from_json(F.concat(F.lit("["), c, F.lit("]")), "array<string>").getItem(0)
+    parsed = F.from_json(F.concat(F.lit("["), c, F.lit("]")), "array<string>")
+    decoded = F.when(F.size(parsed) == 1, parsed.getItem(0))
     return (F.when(c == F.lit("null"), F.lit(None).cast("string"))
             .when(literal, F.coalesce(decoded, c))
             .otherwise(c))
