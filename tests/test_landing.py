@@ -181,6 +181,7 @@ def test_calendar_days_and_cursor_bounds_reach_parquet(spark, sf_small):
     plan = plan_text(jobs.scan_calendar_days(spark, sf_small))
     assert "GreaterThanOrEqual(timestamp,2024-12-30T00:00)" in plan
     assert "LessThan(timestamp,2025-01-06T00:00)" in plan
-    from uptake.plans import sqlsource
-    plan = plan_text(sqlsource.cursor_ordered_chunks(spark, sf_small))
+    # Numbering writes the sorted rows first; what it sorts is this selection.
+    from uptake.operators.incremental import cursor_filter
+    plan = plan_text(cursor_filter(read_table(spark, sf_small, "db_family"), "updated", dt.datetime(2024, 6, 1)))
     assert "GreaterThanOrEqual(updated,2024-06-01T00:00)" in plan
