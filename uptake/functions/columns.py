@@ -51,9 +51,12 @@ def month_start(d: Column | str) -> Column:
 def utc_from_iso(c: Column | str) -> Column:
     """Parse ISO-8601 text with a zone (``...Z`` or an offset) to a UTC wall-clock
     ``timestamp_ntz``.  Unparsable or NULL text gives NULL.  Independent of the
-    session time zone.
+    session time zone: the instant is counted from the epoch and never passes
+    through local time, where an hour repeats when clocks go back.
     """
-    return F.convert_timezone(None, F.lit("UTC"), F.try_to_timestamp(as_col(c)))
+    micros = F.unix_micros(F.try_to_timestamp(as_col(c)))
+    return (ts_lit("1970-01-01T00:00:00")
+            + F.expr("INTERVAL '0 00:00:00.000001' DAY TO SECOND") * micros)
 
 
 def ts_lit(value: dt.datetime | str | None) -> Column:

@@ -42,20 +42,20 @@ def select_after_marks(src: DataFrame, marks: list[tuple[str, dt.datetime]], end
                        project_col: str = "file.project", ts_col: str = "timestamp") -> DataFrame:
     """Rows of each project with ``mark < ts <= end``.
 
-    ``marks`` is the collected (project, mark) list.  The predicate is built as
-    literals so that the Parquet scan gets the project list and the overall
-    time range pushed down and skips row groups outside them.
+    ``marks`` is the collected (project, mark) list, one row per configured
+    project, and is broadcast.  The project list and the overall time range are
+    literals, so the Parquet scan skips row groups outside them.
     """
     if not marks:
         return src.limit(0)
     lo = min(m for _, m in marks)
-    cond = None
-    for project, mark in marks:
-        term = (as_col(project_col) == F.lit(project)) & (F.col(ts_col) > ts_lit(mark))
-        cond = term if cond is None else (cond | term)
-    pushed = (as_col(project_col).isin([p for p, _ in marks])
-              & (F.col(ts_col) > ts_lit(lo)) & (F.col(ts_col) <= ts_lit(end)))
-    return src.where(pushed & cond)
+    table = src.sparkSession.createDataFrame(marks, "_project string, _mark timestamp_ntz")
+    in_range = (as_col(project_col).isin([p for p, _ in marks])
+                & (F.col(ts_col) > ts_lit(lo)) & (F.col(ts_col) <= ts_lit(end)))
+    return (src.where(in_range)
+            .join(F.broadcast(table), (as_col(project_col) == F.col("_project"))
+                  & (F.col(ts_col) > F.col("_mark")))
+            .drop("_project", "_mark"))
 
 
 def cursor_filter(df: DataFrame, cursor: Column | str, last=None, end=None,

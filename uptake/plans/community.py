@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from uptake.operators import hackernews as hn
 from uptake.operators import trends as tr
@@ -70,13 +71,22 @@ def load_search_trends(spark: SparkSession, data_dir: str, start=dt.date(2024, 1
                        today=dt.date(2025, 1, 15), keywords=config.TOOL_KEYWORDS,
                        work_dir: str | None = None) -> DataFrame:
     """Latest search interest per tool and day from ``start`` to ``today``,
-    appended to the trends table; the date cursor advances to ``today``."""
+    appended to the trends table.
+
+    The cursor is the latest stored date: a later run goes on with the day after
+    it, and a rerun appends nothing.  Stored days keep the value they were
+    loaded with."""
     root = work_dir or new_run_dir(spark, "trends")
+    target = f"{root}/trends"
+    stored = fs.exists(spark, target)
+    if stored:
+        last = spark.read.parquet(target).agg(F.max("date")).first()[0]
+        start = max(start, last + dt.timedelta(days=1)) if last else start
     rows = tr.latest_trends(tr.trends_long(read_table(spark, data_dir, "search_trends"),
                                            list(keywords)), start, today)
-    sinks.write_append(rows, f"{root}/trends")
-    fs.write_text(spark, f"{root}/_cursor", today.isoformat())
-    return spark.read.schema(rows.schema).parquet(f"{root}/trends")
+    if start <= today or not stored:
+        sinks.write_append(rows, target)
+    return spark.read.schema(rows.schema).parquet(target)
 
 
 # ---------------------------------------------------------------------------

@@ -39,14 +39,6 @@ def list_subdirs(spark: SparkSession, path: str) -> list[str]:
     return sorted(out)
 
 
-def remove_own_dir(spark: SparkSession, path: str) -> None:
-    """Delete a folder the caller created earlier in the same run (staging
-    output); never used on paths that came from arguments or settings."""
-    fs, p = _path(spark, path)
-    if fs.exists(p):
-        fs.delete(p, True)
-
-
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small text file (a state marker), replacing any previous one.
 

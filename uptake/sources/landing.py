@@ -5,7 +5,8 @@ and ``load_id``.  ``load_id`` is derived from the run's end bound, so a rerun
 or a restart after a failure rewrites exactly the partitions of its own load
 (dynamic partition overwrite) and can never land a row twice.  High-water
 marks for a run are computed only from earlier loads, so a half-written load
-is recomputed whole on restart.
+is recomputed whole on restart.  Once a load is written, a small state file
+names it as each project's last complete one; running it again lands nothing.
 
 Partition values are always read back with an explicit schema so that
 project names made of digits stay text.
@@ -14,6 +15,7 @@ project names made of digits stay text.
 from __future__ import annotations
 
 import datetime as dt
+import json
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -65,8 +67,14 @@ def latest_loads(spark: SparkSession, root: str, source_schema: T.StructType,
             .parquet(*paths))
 
 
-def _write_loads(batch: DataFrame, root: str) -> None:
-    write_partitions(batch, root, PARTITION_COLS)
+def _state_path(root: str) -> str:
+    return f"{root.rstrip('/')}/_complete.json"
+
+
+def complete_loads(spark: SparkSession, root: str) -> dict[str, str]:
+    """Each project's last complete load id (one entry per configured project)."""
+    text = fs.read_text(spark, _state_path(root))
+    return json.loads(text) if text else {}
 
 
 def ingest_incremental(spark: SparkSession, src: DataFrame, root: str, projects: list[str],
@@ -77,7 +85,9 @@ def ingest_incremental(spark: SparkSession, src: DataFrame, root: str, projects:
     (or ``start``).  Matching is on ``file.project`` exactly as stored; rows
     with a NULL timestamp or project never land.  With ``overwrite`` the mark
     is ignored and the projects' landed rows are replaced by the range
-    ``(start, end]``.  Returns the rows landed by this run.
+    ``(start, end]``.  Projects whose load up to ``end`` is already complete are
+    left alone, so a rerun writes nothing and an overwrite survives a later run
+    with the same end.  Returns the rows of the load ending at ``end``.
     """
     names = sorted(set(projects))
     if overwrite:
@@ -85,13 +95,17 @@ def ingest_incremental(spark: SparkSession, src: DataFrame, root: str, projects:
             overwrite_project(spark, src, root, p, start, end)
         return read_landing(spark, root, src.schema).where(F.col("landing_project").isin(names))
     load_id = load_id_for(end)
-    landed = latest_loads(spark, root, src.schema, names, load_id)
-    marks = [(r["project"], r["mark"]) for r in high_water_marks(
-        spark, landed, names, start, project_col="landing_project").collect()]
-    batch = (select_after_marks(src, marks, end)
-             .withColumn("landing_project", F.col("file.project"))
-             .withColumn("load_id", F.lit(load_id)))
-    _write_loads(batch, root)
+    done = complete_loads(spark, root)
+    pending = [p for p in names if done.get(p, "") < load_id]
+    if pending:
+        landed = latest_loads(spark, root, src.schema, pending, load_id)
+        marks = [(r["project"], r["mark"]) for r in high_water_marks(
+            spark, landed, pending, start, project_col="landing_project").collect()]
+        batch = (select_after_marks(src, marks, end)
+                 .withColumn("landing_project", F.col("file.project"))
+                 .withColumn("load_id", F.lit(load_id)))
+        write_partitions(batch, root, PARTITION_COLS)
+        fs.write_text(spark, _state_path(root), json.dumps(done | dict.fromkeys(pending, load_id)))
     return read_landing(spark, root, src.schema).where(F.col("load_id") == F.lit(load_id))
 
 
@@ -100,12 +114,17 @@ def overwrite_project(spark: SparkSession, src: DataFrame, root: str, project: s
     """Replace one project's landed rows with its events in ``(start, end]``.
 
     Only the project's own partition directory is rewritten; other projects'
-    files are not touched.  Running it twice gives the same table.
+    files are not touched.  Running it twice gives the same table.  The project
+    counts as incomplete while its rows are being replaced.
     """
+    load_id = load_id_for(end)
+    others = {p: x for p, x in complete_loads(spark, root).items() if p != project}
+    fs.write_text(spark, _state_path(root), json.dumps(others))
     rows = (src.where((F.col("file.project") == F.lit(project))
                       & (F.col("timestamp") > ts_lit(start)) & (F.col("timestamp") <= ts_lit(end)))
-            .withColumn("load_id", F.lit(load_id_for(end))))
+            .withColumn("load_id", F.lit(load_id)))
     replace_partition(rows, root, "landing_project", project, ["load_id"])
+    fs.write_text(spark, _state_path(root), json.dumps(others | {project: load_id}))
 
 
 def union_project_tables(spark: SparkSession, root: str, schema: T.StructType | None = None,

@@ -132,7 +132,8 @@ def register_type_views(spark: SparkSession, root: str, type_col: str = "type",
 def export_daily_parquet(events: DataFrame, project: str, first, last, root: str) -> DataFrame:
     """Write one project's events per calendar day as gzip Parquet, one folder per
     (project, download_date), replacing those folders only; then check that each
-    written day reads back with the count that was selected.
+    written day reads back with the count that was selected.  A day of the range
+    that was exported before and has no rows now is replaced by an empty file.
 
     Returns the read-back count per written day.
     """
@@ -143,12 +144,20 @@ def export_daily_parquet(events: DataFrame, project: str, first, last, root: str
     schema = T.StructType([f for f in rows.schema.fields if f.name not in ("project", "download_date")]
                           + [T.StructField("project", T.StringType()),
                              T.StructField("download_date", T.DateType())])
+    expected = rows.groupBy("project", "download_date").agg(F.count(F.lit(1)).alias("expected"))
+    # One row per day of the range.
+    days = {f"download_date={r['download_date']}" for r in expected.select("download_date").collect()}
+    project_dir = f"{root.rstrip('/')}/{fs.partition_dir('project', project)}"
+    for day in set(fs.list_subdirs(spark, project_dir)) - days:
+        value = day.split("=", 1)[1]
+        if str(first) <= value <= str(last):
+            nothing = rows.drop("project", "download_date").limit(0)
+            replace_partition(nothing, project_dir, "download_date", value)
     lo, hi = F.lit(first).cast("date"), F.lit(last).cast("date")
     written = (spark.read.schema(schema).parquet(root)
                .where((F.col("project") == F.lit(project))
                       & F.col("download_date").between(lo, hi))
                .groupBy("project", "download_date").agg(F.count(F.lit(1)).alias("row_count")))
-    expected = rows.groupBy("project", "download_date").agg(F.count(F.lit(1)).alias("expected"))
     bad = (expected.join(written, ["project", "download_date"], "full")
            .where(~F.col("expected").eqNullSafe(F.col("row_count"))))
     missing = bad.limit(5).collect()
@@ -202,41 +211,15 @@ def materialize_daily(landed: DataFrame, batch: DataFrame, target: str,
                       partition_by: list[str] = DAILY_PARTITIONS) -> DataFrame:
     """Bring the stored daily table up to date after ``batch`` has been landed.
 
-    Only the (project, day) groups the batch touches are recomputed, from all
-    landed rows of those projects and days; the other stored rows of those
-    days are kept as they are, and days the batch does not touch are not
-    rewritten at all.  Late rows for old days simply touch old days.  The
-    daily ``id`` is never used to merge.  Rerunning the same batch gives the
-    same table.
-
-    The touched lists are distinct (project, day) and day sets: one row per
-    group, not per event.  The new contents of the touched days are staged
-    first and then swapped in by dynamic partition overwrite, since a table
-    cannot be overwritten while it is being read.
+    The days the batch touches are counted again from all their landed rows and
+    replaced whole; other days are neither read nor written.  Late rows for old
+    days simply touch old days.  The daily ``id`` is never used to merge.
+    Rerunning the same batch gives the same table.
     """
     spark = landed.sparkSession
-    touched = batch.select(F.col("project").alias("_project"),
-                           F.to_date("timestamp").alias("_day")).distinct()
-    # The touched days are a partition list (at most one value per day), used
-    # as a literal filter so the landed scan reads only those days.
-    day_list = [r[0] for r in touched.select("_day").distinct().collect()]
-    landed = landed.where(_on_days(landed, day_list))
-    rows = landed.join(touched, (landed["project"].eqNullSafe(touched["_project"]))
-                       & (F.to_date(landed["timestamp"]).eqNullSafe(touched["_day"])), "left_semi")
-    fresh = daily_stats(rows)
-    if "project" in partition_by:
-        # Each touched group is its own partition: replace those partitions.
-        _write_daily(fresh, target, partition_by)
-        return read_daily(spark, target)
-    stored = read_daily(spark, target)
-    # Only the touched days' partitions of the stored table are read.
-    stored = stored.where(_on_days(stored, day_list))
-    kept = stored.join(touched, (stored["project"].eqNullSafe(touched["_project"]))
-                       & (stored["download_date"].eqNullSafe(touched["_day"])), "left_anti")
-    staging = f"{target.rstrip('/')}/_staging/{uuid.uuid4().hex[:12]}"
-    _write_daily(fresh.unionByName(kept), staging)
-    _write_daily(read_daily(spark, staging), target)
-    fs.remove_own_dir(spark, staging)
+    # One value per touched day, as literals: the landed scan reads only those days.
+    days = [r[0] for r in batch.select(F.to_date("timestamp")).distinct().collect()]
+    _write_daily(daily_stats(landed.where(_on_days(landed, days))), target, partition_by)
     return read_daily(spark, target)
 
 
@@ -269,11 +252,13 @@ def publish_serving(daily: DataFrame, root: str) -> DataFrame:
     read back from what was written."""
     spark = daily.sparkSession
     root = root.rstrip("/")
-    weekly = weekly_downloads(daily, ordered=False)
+    # The other two read the written daily table, so the events are counted once.
+    daily_path = write_version(daily, f"{root}/daily")
+    stored = spark.read.parquet(daily_path)
     paths = {
-        "daily": write_version(daily, f"{root}/daily"),
-        "weekly": write_version(weekly, f"{root}/weekly"),
-        "refresh_date": write_version(refresh_date(daily), f"{root}/refresh_date"),
+        "daily": daily_path,
+        "weekly": write_version(weekly_downloads(stored, ordered=False), f"{root}/weekly"),
+        "refresh_date": write_version(refresh_date(stored), f"{root}/refresh_date"),
     }
     parts = [spark.read.parquet(p).agg(F.count(F.lit(1)).cast("long").alias("row_count"))
              .select(F.lit(name).alias("table_name"), "row_count") for name, p in paths.items()]
