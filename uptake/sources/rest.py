@@ -24,8 +24,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from uptake.sources import fs
-
 REQUEST_COLUMNS = ["request_id", "page", "url", "cursor"]
 
 Transport = Callable[[DataFrame], DataFrame]
@@ -39,16 +37,21 @@ class Paginator:
     ``json_link`` or ``header_link``.  ``total_path`` names the JSON path of
     the page count (``page_number``) or item count (``offset``);
     ``records_path`` the record list, whose emptiness ends a chain;
-    ``next_path`` the JSON path of the next cursor or link.
+    ``next_path`` the JSON path of the next cursor or link.  ``stop`` is a SQL
+    condition on a response that ends its chain, such as a record older than
+    the stored cursor; with it pages are asked for one after the other.
     """
     kind: str = "single"
     total_path: str | None = None
     records_path: str | None = None
     next_path: str | None = None
     limit: int = 100
+    stop: str | None = None
 
     def next_requests(self, responses: DataFrame, level: int) -> DataFrame:
         ok = responses.where(F.col("status").between(200, 299))
+        if self.stop:
+            ok = ok.where(~F.coalesce(F.expr(self.stop), F.lit(False)))
         body = F.col("body")
         nonempty = F.lit(True)
         if self.records_path:
@@ -65,9 +68,10 @@ class Paginator:
                      if self.total_path else F.lit(None).cast("long"))
             pages = total if self.kind == "page_number" else F.ceil(total / F.lit(self.limit))
             known = base.where(pages > 1)
-            unknown = base.where(pages.isNull() & nonempty)
+            one_by_one = (F.col("page") + 1 < pages) if self.stop else F.lit(False)
+            unknown = base.where((pages.isNull() & nonempty) | one_by_one)
             out = unknown.select("request_id", (F.col("page") + 1).alias("page"), "url", "cursor")
-            if level == 0:
+            if level == 0 and not self.stop:
                 # The first page reports how many pages there are: ask for all of them now.
                 # (Only counts above one: sequence(1, 0) would count down.)
                 expanded = known.select(
@@ -85,7 +89,7 @@ class Paginator:
                                "cursor")
         if self.kind == "header_link":
             link = F.regexp_extract(F.col("headers").getItem("Link"), r'<([^>]*)>\s*;\s*rel="next"', 1)
-            rows = base.where(F.coalesce(link != "", F.lit(False)))
+            rows = base.where(F.coalesce(link != "", F.lit(False)) & nonempty)
             return rows.select("request_id", (F.col("page") + 1).alias("page"), link.alias("url"),
                                "cursor")
         raise ValueError(f"unknown paginator kind {self.kind!r}")
@@ -105,27 +109,30 @@ def initial_requests(requests: DataFrame) -> DataFrame:
 def fetch_pages(spark: SparkSession, requests: DataFrame, transport: Transport,
                 paginator: Paginator, landing: str, max_pages: int | None = None) -> DataFrame:
     """Expand requests into response pages, following the paginator until no
-    chain has a next page or ``max_pages`` levels were fetched.  Returns every
-    landed response with its ``level`` (0 = first page)."""
+    chain has a next page or has given ``max_pages`` pages.  Returns every
+    response of this run with its ``level`` (0 = first page); levels that an
+    earlier, longer run left in the folder are not read."""
     frontier = initial_requests(requests)
     level = 0
-    while max_pages is None or level < max_pages:
-        if frontier.isEmpty():
-            break
+    paths = []
+    while not frontier.isEmpty():
         responses = transport(frontier)
         path = f"{landing.rstrip('/')}/level={level}"
         responses.write.mode("overwrite").parquet(path)
+        paths.append(path)
         landed = spark.read.parquet(path)
         frontier = paginator.next_requests(landed, level).distinct()
+        if max_pages is not None:
+            frontier = frontier.where(F.col("page") < max_pages)
         # The next level is small (one row per open chain); land it so the
         # loop never re-derives it from earlier levels.
         frontier_path = f"{landing.rstrip('/')}/_frontier={level}"
         frontier.write.mode("overwrite").parquet(frontier_path)
         frontier = spark.read.parquet(frontier_path)
         level += 1
-    if not fs.exists(spark, landing):
-        return spark.createDataFrame([], "request_id long")
-    return spark.read.option("basePath", landing).parquet(f"{landing.rstrip('/')}/level=*")
+    if not paths:
+        return transport(frontier).withColumn("level", F.lit(0))
+    return spark.read.option("basePath", landing).parquet(*paths)
 
 
 def replay_transport(recorded: DataFrame, keys: Sequence[str] = ("request_id", "page")) -> Transport:
