@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from uptake.operators import hackernews as hn
+from uptake.operators import sentiment as sm
 from uptake.operators import trends as tr
 from uptake.plans import config
 from uptake.session import new_run_dir
@@ -41,19 +42,35 @@ def enrich_story_comments(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_story_comments(spark: SparkSession, data_dir: str, scorer=None,
                         work_dir: str | None = None) -> DataFrame:
     """Plan comment pages for the top stories, enrich their comments, score
-    them and append them to the comments table (one run)."""
+    them (with ``scorer``, else with the learned model) and append them to the
+    comments table (one run)."""
     root = work_dir or new_run_dir(spark, "story_comments")
     top = _top(spark, data_dir)
     sinks.write_append(hn.comment_page_plan(top), f"{root}/comment_pages")
-    rows = hn.score_comments(hn.enrich_story_comments(top, read_table(spark, data_dir, "hn_comments")),
-                             scorer)
+    comments = read_table(spark, data_dir, "hn_comments")
+    rows = _scored(hn.enrich_story_comments(top, comments), comments, scorer)
     sinks.write_append(rows, f"{root}/comments")
     return spark.read.parquet(f"{root}/comments")
 
 
 def score_comment_sentiment(spark: SparkSession, data_dir: str, scorer=None) -> DataFrame:
-    """Every comment with a sentiment score."""
-    return hn.score_comments(read_table(spark, data_dir, "hn_comments"), scorer)
+    """Every comment with a sentiment score from ``scorer``, else from the model
+    learned from all comments."""
+    comments = read_table(spark, data_dir, "hn_comments")
+    return _scored(comments, comments, scorer)
+
+
+def _scored(rows: DataFrame, comments: DataFrame, scorer) -> DataFrame:
+    if scorer is not None:
+        return hn.score_comments(rows, scorer)
+    return sm.score_sentiment(rows, sm.learn_sentiment(comments))
+
+
+def tool_sentiment(spark: SparkSession, data_dir: str, keywords=config.TOOL_KEYWORDS) -> DataFrame:
+    """Weekly mean sentiment of the comments on stories that mention each tool."""
+    comments = read_table(spark, data_dir, "hn_comments")
+    return sm.weekly_tool_sentiment(read_table(spark, data_dir, "hn_stories"), comments,
+                                    hn.keyword_table(spark, keywords), sm.learn_sentiment(comments))
 
 
 def weekly_mentions(spark: SparkSession, data_dir: str, keywords=config.TOOL_KEYWORDS) -> DataFrame:
