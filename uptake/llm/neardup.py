@@ -118,9 +118,16 @@ def _sketches(width: int):
 
 def _member_sets(width: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: set[int] = set()
         for batch in batches:
             for first in range(0, batch.num_rows, 500):
                 part = batch.slice(first, 500)
+                # A row that is repeated often stands for its class once in a task.
+                fresh = []
+                for node in part.column("node").to_pylist():
+                    fresh.append(node not in seen)
+                    seen.add(node)
+                part = part.filter(pa.array(fresh, pa.bool_()))
                 sets = pa.array([s.tobytes() for s in shingle_sets(part.column("text"), width)], pa.binary())
                 yield pa.RecordBatch.from_arrays(
                     [part.column(c) for c in ("cluster", "node", "blocks", "registers")] + [sets],
