@@ -161,6 +161,22 @@ def test_packing_covers_every_token_without_conflicts(spark, ranks):
     assert packing.pack_documents(_docs(spark, []), ranks).count() == 0
 
 
+def test_a_row_repeated_very_often_is_spread_over_packs(spark, ranks, monkeypatch):
+    monkeypatch.setattr(packing, "PACK_DOCUMENTS", 100)
+    rows = _docs(spark, ["one row"]).crossJoin(spark.range(1000).select()).union(_docs(spark, ["other row"] * 50))
+    pieces = packing.pack_documents(rows, ranks, 16).collect()
+    packs = [r["sequence_id"].split("-")[0] for r in pieces]
+    assert len(pieces) == 1050 and len(set(packs)) > 5 and max(map(packs.count, set(packs))) < 250
+
+
+def test_a_document_repeated_very_often_joins_its_near_copies(spark):
+    text = " ".join(f"word{i}" for i in range(200))
+    rows = _docs(spark, [text]).crossJoin(spark.range(3000).select()).union(_docs(spark, [None, text + " more"]).where("doc_id = 1"))
+    assert {r["component_id"] for r in neardup.near_duplicates(rows).collect()} == {0}
+    kept = neardup.keep_first_of_each_group(rows).collect()
+    assert [r["doc_id"] for r in kept] == [0]
+
+
 def test_best_fit_takes_the_tightest_compatible_bin():
     bins = packing.OpenBins(10)
     for item, size, source in ((0, 6, 1), (1, 7, 2), (2, 3, 2), (3, 3, 1)):

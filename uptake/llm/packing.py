@@ -15,7 +15,6 @@ from collections.abc import Iterator
 from functools import lru_cache
 
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,7 +22,7 @@ from uptake.llm.storage import stored
 from uptake.llm.tokens import RANKS_FILE, SPLIT_PATTERN
 
 SEQUENCE_TOKENS = 2048
-#: Documents packed together in one task; more fill sequences hardly better.
+#: Documents packed together (about); more fill sequences hardly better.
 PACK_DOCUMENTS = 8192
 
 _PACKED_SCHEMA = "sequence_id string, doc_id long, first_token long, n_tokens int, position int, sequence_tokens int"
@@ -83,15 +82,15 @@ def _bits(values: list) -> list[int]:
 
 
 def _pack(capacity: int):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = [r for batch in batches for r in batch.to_pylist()]
+    def run(key: tuple[pa.Scalar, ...], pack: pa.Table) -> pa.Table:
+        rows = pack.to_pylist()
         # The order, and so the result, does not depend on how rows arrive.
         rows.sort(key=lambda r: (-r["rest"], r["doc_id"] is None, r["doc_id"] or 0, r["cluster"]))
         bins = OpenBins(capacity)
         sources, clusters = _bits([r["source"] for r in rows]), _bits([r["cluster"] for r in rows])
         for i, row in enumerate(rows):
             bins.place(i, row["rest"], sources[i], clusters[i])
-        part, out = TaskContext.get().partitionId(), []
+        part, out = key[0].as_py(), []
         for number, items in enumerate(bins.items):
             total = sum(rows[i]["rest"] for i in items)
             out += [{"sequence_id": f"{part}-{number}", "doc_id": rows[i]["doc_id"], "first_token": rows[i]["total"] - rows[i]["rest"],
@@ -100,8 +99,7 @@ def _pack(capacity: int):
             out += [{"sequence_id": f"{part}-{number}-{first // capacity}", "doc_id": row["doc_id"], "first_token": first,
                      "n_tokens": capacity, "position": 0, "sequence_tokens": capacity}
                     for first in range(0, row["total"] - row["rest"], capacity)]
-        for first in range(0, len(out), 10_000):
-            yield pa.RecordBatch.from_pylist(out[first:first + 10_000], schema=_ARROW_SCHEMA)
+        return pa.Table.from_pylist(out, schema=_ARROW_SCHEMA)
     return run
 
 
@@ -144,7 +142,10 @@ def pack_documents(docs: DataFrame, ranks_path: str, capacity: int = SEQUENCE_TO
     sized = stored(token_counts(marked, ranks_path).where("total > 0")
                    .withColumn("rest", (F.col("total") - 1) % capacity + 1), "packing-sizes")
     packs = max(1, round(sized.count() / PACK_DOCUMENTS))
-    return sized.repartition(packs, "doc_id", "cluster").mapInArrow(_pack(capacity), _PACKED_SCHEMA)
+    # Numbered copies spread a row that is repeated very often over all packs.
+    numbered = sized.groupBy(sized.columns).count().withColumn("copy", F.explode(F.sequence(F.lit(1).cast("long"), "count")))
+    pack = F.pmod(F.xxhash64("doc_id", "cluster", "copy"), F.lit(packs)).alias("pack")
+    return numbered.select(*sized.columns, pack).groupBy("pack").applyInArrow(_pack(capacity), _PACKED_SCHEMA)
 
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
