@@ -23,7 +23,11 @@ def latest_trends(long: DataFrame, start, today) -> DataFrame:
     ``max_by`` is combined per task before the shuffle."""
     if start == today:
         return long.limit(0).select("date", "tool", "popularity")
-    rows = long.where((F.col("date") >= date_lit(start)) & (F.col("date") <= date_lit(today)))
-    return (rows.groupBy("date", "tool")
+    return latest_values(long.where((F.col("date") >= date_lit(start)) & (F.col("date") <= date_lit(today))))
+
+
+def latest_values(long: DataFrame) -> DataFrame:
+    """Per (date, tool) the popularity of the most recent fetch (NULL kept)."""
+    return (long.groupBy("date", "tool")
             .agg(F.max_by(F.struct("popularity"), F.col("fetched_at")).alias("_v"))
             .select("date", "tool", F.col("_v.popularity").alias("popularity")))
