@@ -91,3 +91,23 @@ def test_utc_from_iso_keeps_the_hour_that_repeats_locally(spark):
         spark.conf.set("spark.sql.session.timeZone", zone)
     assert got == [dt.datetime(2024, 11, 3, 5, 30), dt.datetime(2024, 11, 3, 6, 30, 0, 1),
                    dt.datetime(2024, 11, 3, 6, 30), None, None]
+
+
+def test_a_second_community_run_only_appends_snapshots(spark, sf_small, scratch):
+    from uptake.plans.community import run_community_assets
+    first, second = ({r["table_name"]: r["row_count"] for r in run_community_assets(spark, sf_small, scratch).collect()} for _ in range(2))
+    appended = {"stories", "story_comments"}
+    assert len(first) == 8 and all(second[t] == n * (2 if t in appended else 1) for t, n in first.items())
+
+
+def test_documents_streamed_newest_first_and_twice(spark, sf_small, scratch):
+    from uptake.sources.documents import document_overview, latest_unless_stored, merge_documents
+    from uptake.sources.tables import read_table
+    issues = read_table(spark, sf_small, "repo_issues")
+    middle = issues.selectExpr("percentile_approx(unix_seconds(cast(fetched_at as timestamp)), 0.5)").first()[0]
+    newer = f"unix_seconds(cast(fetched_at as timestamp)) >= {middle}"
+    for batch in (issues.where(newer), issues.where(f"not ({newer})"), issues.where(newer)):
+        merge_documents(latest_unless_stored(batch, f"{scratch}/parts", "d"), f"{scratch}/parts", "d")
+    merge_documents(latest_unless_stored(issues, f"{scratch}/whole", "d"), f"{scratch}/whole", "d")
+    parts, whole = (document_overview(spark, f"{scratch}/{x}", "d") for x in ("parts", "whole"))
+    assert whole.count() > 0 and parts.exceptAll(whole).isEmpty() and whole.exceptAll(parts).isEmpty()

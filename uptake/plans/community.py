@@ -11,6 +11,7 @@ from uptake.operators import hackernews as hn
 from uptake.operators import sentiment as sm
 from uptake.operators import trends as tr
 from uptake.plans import config
+from uptake.plans import github as code_host
 from uptake.session import new_run_dir
 from uptake.sources import fs, sinks
 from uptake.sources.tables import read_table
@@ -106,6 +107,33 @@ def load_search_trends(spark: SparkSession, data_dir: str, start=dt.date(2024, 1
     return spark.read.schema(rows.schema).parquet(target)
 
 
+def run_community_assets(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Run every community load once and report the rows then stored per table.
+
+    A later run with the same ``work_dir`` merges into the stored tables; only
+    stories and their comments, which are snapshots, are appended again.
+    """
+    root = work_dir or new_run_dir(spark, "community")
+    days = read_table(spark, data_dir, "search_trends").agg(F.min("date"), F.max("date")).first()
+
+    def trends(spark: SparkSession, data_dir: str, work_dir: str) -> DataFrame:
+        first, last = days[0] or dt.date(1970, 1, 1), days[1] or dt.date(1970, 1, 1)
+        return load_search_trends(spark, data_dir, first, last, work_dir=work_dir)
+
+    loads = {
+        "issues": code_host.load_issues,
+        "pull_requests": code_host.load_pull_requests,
+        "stargazers": code_host.load_stargazers,
+        "forks": code_host.load_forks,
+        "repo_events": code_host.load_repo_events,
+        "stories": top_stories,
+        "story_comments": load_story_comments,
+        "search_trends": trends,
+    }
+    sizes = [(name, load(spark, data_dir, work_dir=f"{root}/{name}").count()) for name, load in loads.items()]
+    return spark.createDataFrame(sizes, "table_name string, row_count long")
+
+
 # ---------------------------------------------------------------------------
 # The same results in plain SQL over the input tables (DuckDB dialect).
 

@@ -14,11 +14,12 @@ from pyspark.sql import functions as F
 from uptake.functions.columns import utc_from_iso
 from uptake.operators import github as gh
 from uptake.operators import incremental as inc
-from uptake.operators.merge import merge_nested, merge_upsert
+from uptake.operators.merge import merge_upsert
 from uptake.operators.nested import normalize_nested
 from uptake.session import new_run_dir
 from uptake.sources import events as event_store
 from uptake.sources import sinks
+from uptake.sources.documents import latest_unless_stored, merge_documents
 from uptake.sources.tables import read_table
 
 
@@ -36,29 +37,13 @@ def load_documents(spark: SparkSession, documents: DataFrame, comment_reactions:
     normalised and merged by key into the stored tables (children of every
     reloaded document are replaced).  Returns the stored root table.
     """
-    latest = _not_older(gh.latest_documents(documents), sinks.read_current(spark, f"{root}/{name}"))
+    latest = latest_unless_stored(documents.drop("item_type"), root, name)
     wanted = gh.reacted_comments(latest).select(F.col("comment_id").alias("id"))
     fetched = comment_reactions.join(wanted, "id", "left_semi")
-    shaped = gh.lift_connections(gh.with_attached_reactions(latest, fetched))
-    batch = normalize_nested(shaped.drop("item_type"), name, gh.ISSUE_KEY, max_nesting=2)
-    stored = {t: sinks.read_current(spark, f"{root}/{t}") for t in batch}
-    current = None if stored.get(name) is None else {t: d for t, d in stored.items() if d is not None}
-    merged = merge_nested(current, batch, name, gh.ISSUE_KEY, order_by=["fetched_at"])
-    for table, frame in merged.items():
-        sinks.write_version(frame, f"{root}/{table}")
+    merge_documents(gh.with_attached_reactions(latest, fetched), root, name)
     return sinks.read_current(spark, f"{root}/{name}")
 
 
-def _not_older(latest: DataFrame, stored: DataFrame | None) -> DataFrame:
-    """Documents without those that the stored table holds from a later fetch."""
-    if stored is None:
-        return latest
-    newer = stored.select(*gh.ISSUE_KEY, F.col("fetched_at").alias("_stored_at"))
-    return (latest.join(newer, gh.ISSUE_KEY, "left")
-            .where(F.col("_stored_at").isNull() | (F.col("fetched_at") >= F.col("_stored_at")))
-            .select(*latest.columns))
-
-
 def _root_columns(stored_root: DataFrame) -> DataFrame:
     return stored_root.select(
         "repository_owner", "repository_name", "number", "url", "title", "body",
@@ -119,8 +104,8 @@ def normalize_issue_comments(spark: SparkSession, data_dir: str,
     """Split the latest documents into a root table (child lists removed) and a
     comments child table; deeper lists stay JSON.  Returns the comments table."""
     root = work_dir or new_run_dir(spark, "normalize_issues")
-    tables = normalize_nested(gh.latest_documents(_issues(spark, data_dir)), "issues",
-                              gh.ISSUE_KEY, max_nesting=1)
+    latest = sinks.written_once(gh.latest_documents(_issues(spark, data_dir)), "latest_issues")
+    tables = normalize_nested(latest, "issues", gh.ISSUE_KEY, max_nesting=1)
     sinks.write_version(tables["issues"], f"{root}/issues")
     sinks.write_version(comments_child_table(tables, "issues"), f"{root}/issues__comments")
     return sinks.read_current(spark, f"{root}/issues__comments")

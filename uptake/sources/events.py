@@ -21,7 +21,7 @@ from uptake.operators import github as gh
 from uptake.operators import incremental as inc
 from uptake.operators.merge import latest_per_key
 from uptake.operators.nested import normalize_nested
-from uptake.sources import fs
+from uptake.sources import fs, sinks
 
 STORE_SCHEMA = T.StructType([
     T.StructField("id", T.StringType()), T.StructField("created_at", T.TimestampNTZType()),
@@ -56,13 +56,12 @@ def load_events(spark: SparkSession, src: DataFrame, root: str,
     if stored is not None:
         seen = stored.where(F.col("created_at") >= ts_lit(last)).select("id")
         batch = batch.join(seen, "id", "left_anti")
-    batch = batch.select(*STORE_SCHEMA.names).cache()
+    batch = sinks.written_once(batch.select(*STORE_SCHEMA.names), "new_events")
     added = batch.count()
     if added:
         batch.write.mode("append").partitionBy("type").parquet(f"{root}/events")
         new_last = inc.advance_cursor(batch, "created_at", last).first()["cursor"]
         fs.write_text(spark, f"{root}/_cursor", new_last.isoformat())
-    batch.unpersist()
     return added
 
 
@@ -81,7 +80,7 @@ def normalize_events(events: DataFrame, max_nesting: int = 2) -> dict[str, DataF
     deeper stays JSON text.  Child tables carry the event ``id``.  Accepts raw
     listed events or rows of the event store."""
     rows = gh.event_rows(events) if "actor" in events.columns else events
-    rows = latest_per_key(rows, ["id"], ["fetched_at"])
+    rows = sinks.written_once(latest_per_key(rows, ["id"], ["fetched_at"]), "latest_events")
     ddl = payload_schema(rows)
     if ddl is not None:
         rows = rows.withColumn("payload", F.from_json("payload", ddl))

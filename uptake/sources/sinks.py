@@ -21,6 +21,7 @@ from pyspark.sql import types as T
 from uptake.functions.columns import ts_lit
 from uptake.operators.downloads import DAILY_COLUMNS, daily_stats
 from uptake.operators.reports import refresh_date, weekly_downloads
+from uptake.session import new_run_dir
 from uptake.sources import fs
 from uptake.sources.scans import scan_calendar_days
 
@@ -66,6 +67,14 @@ def replace_partition(df: DataFrame, root: str, column: str, value: str | None,
     w.parquet(target)
 
 
+def written_once(df: DataFrame, job: str) -> DataFrame:
+    """``df`` from a copy under the shared root, for results that several tables
+    are taken from: it is computed once, and a lost executor repeats none of it."""
+    path = new_run_dir(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def write_version(df: DataFrame, table_root: str) -> str:
     """Write ``df`` as a new version of the table and point readers at it.
 
