@@ -130,6 +130,28 @@ def test_toxic_texts_are_caught_and_clean_ones_left(spark):
     assert toxicity.learn_toxicity(docs, labels.where("toxic = 1")) is None
 
 
+def test_a_copy_of_a_toxic_text_with_a_rare_insult_is_caught(spark):
+    rng = random.Random(13)
+    texts = [_words(rng, "aeiou", 80) + (" you wretch" if i % 4 == 0 else "") for i in range(400)]
+    # Made up: one insult that no other text has.
+    texts[4] = _words(rng, "aeiou", 80) + " you muckworm"
+    docs = _docs(spark, texts + [texts[4]])
+    index = toxicity.learn_toxicity(docs, spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(400)], "doc_id long, toxic int"))
+    copy = toxicity.score_toxicity(docs.where("doc_id = 400"), index).first()
+    assert copy["predicted"] == 1 and copy["evidence"][0] == 4
+
+
+def test_few_examples_still_tell_toxic_texts(spark):
+    rng = random.Random(14)
+    # Made up: 68 examples, 10 of them toxic, 6 of these with a plain insult.
+    texts = [_words(rng, "aeiou", 80) + (" you wretch" if i < 6 else "") for i in range(68)]
+    unseen = [_words(rng, "aeiou", 80) + end for end in (" you wretch", "")]
+    docs = _docs(spark, texts + unseen)
+    index = toxicity.learn_toxicity(docs, spark.createDataFrame([(i, int(i < 10)) for i in range(68)], "doc_id long, toxic int"))
+    scores = {r["doc_id"]: r["score"] for r in toxicity.score_toxicity(docs.where("doc_id >= 68"), index).collect()}
+    assert scores[68] > scores[69]
+
+
 def test_skipping_blocks_changes_no_neighbours(spark):
     rng = np.random.default_rng(6)
     rows = [{"doc_id": i, "toxic": i % 2, "found": sorted(rng.choice(40, 6, replace=False).tolist()), "counts": [1] * 6} for i in range(700)]

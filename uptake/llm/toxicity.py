@@ -1,135 +1,164 @@
 """Toxicity by the nearest labelled examples.
 
 Texts are compared by the exact cosine of TF-IDF vectors over six-byte
-fragments of words, so inflected and compounded insults match too.  Only
-fragments that go with a label beyond chance take part.  The examples form an
-inverted index in blocks; a block is skipped when the largest weights of its
-postings cannot reach the nearest examples found so far.
+fragments of words, so inflected and compounded insults match too.  Every
+fragment of the examples takes part; those that go with a label weigh more.  The
+most frequent fragments are compared as a dense matrix, all others through an
+inverted index.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, fields
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from uptake.llm.ngrams import letter_slices, ngrams, sample_per_class
+from uptake.llm.ngrams import letter_slices, sample_per_class
 from uptake.llm.storage import stored
 
 #: Labelled examples of each class in the index, at most (about).
 EXAMPLES_PER_CLASS = 4000
 FRAGMENT = 6
-#: Fragments kept at most, strongest first, and the chi-square value they must reach.
-MOST_FRAGMENTS = 2048
-LEAST_ASSOCIATION = 30.0
+#: Fragments in the dense matrix; the inverted index holds all others.
+DENSE = 2048
 NEIGHBOURS = 15
-BLOCK = 128
+#: Texts compared with the dense matrix at once.
+BATCH = 128
 
 
 @dataclass
 class ExampleIndex:
-    """Postings of each fragment by example, cut at block borders, with each block's largest weight."""
+    """Unit vectors of the examples: all fragments by example, the frequent ones as a matrix, the others inverted."""
 
     fragments: np.ndarray
-    idf: np.ndarray
+    strengths: np.ndarray
     doc_ids: np.ndarray
     labels: np.ndarray
-    examples: np.ndarray
+    starts: np.ndarray
+    terms: np.ndarray
     weights: np.ndarray
-    cuts: np.ndarray
-    tops: np.ndarray
     #: Toxic share of the examples without any fragment, and the line that calibrates votes.
     base: float = 0.0
     slope: float = 1.0
     shift: float = 0.0
 
+    def __post_init__(self) -> None:
+        owners = np.repeat(np.arange(len(self.labels), dtype=np.int32), np.diff(self.starts))
+        frequent = np.argsort(-np.bincount(self.terms, minlength=len(self.fragments)), kind="stable")[:DENSE]
+        #: Column of each fragment in the matrix, or -1.
+        self.columns = np.full(len(self.fragments), -1, np.int32)
+        self.columns[frequent] = np.arange(len(frequent))
+        columns = self.columns[self.terms]
+        inside, others = columns >= 0, np.flatnonzero(columns < 0)
+        self.matrix = np.zeros((len(self.labels), len(frequent)), np.float32)
+        self.matrix[owners[inside], columns[inside]] = self.weights[inside]
+        others = others[np.argsort(self.terms[others], kind="stable")]
+        #: Where the postings of each fragment outside the matrix start; their examples and weights.
+        self.cuts = np.searchsorted(self.terms[others], np.arange(len(self.fragments) + 1, dtype=np.int32))
+        self.holders, self.shares = owners[others], self.weights[others]
+
+    def __reduce__(self) -> tuple:
+        """Travel without what the fields can rebuild, less than half of the size."""
+        return ExampleIndex, tuple(getattr(self, f.name) for f in fields(self))
+
     def vectors(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Fragment positions and unit-length TF-IDF weights of each text."""
-        for _, data, offsets in letter_slices(texts):
-            for found, counts in _known_fragments(data, offsets, self.fragments):
-                yield found, self.unit(found, counts)
+        """Fragment positions and unit-length weights of each text."""
+        for codes, counts in _fragments(texts):
+            at = np.minimum(np.searchsorted(self.fragments, codes), len(self.fragments) - 1)
+            same = self.fragments[at] == codes
+            yield at[same], self.unit(at[same], counts[same])
 
     def unit(self, found: np.ndarray, counts: np.ndarray) -> np.ndarray:
-        weights = (1 + np.log(counts)) * self.idf[found]
-        return weights / max(np.sqrt((weights ** 2).sum()), 1e-12)
+        return _unit(found, counts, self.strengths)
 
     def nearest(self, found: np.ndarray, weights: np.ndarray, leave_out: int = -1) -> tuple[np.ndarray, np.ndarray]:
         """Examples with the largest cosines above 0, ties to the earlier example."""
-        bounds = weights @ self.tops[found]
-        best, near = np.empty(0), np.empty(0, np.int64)
-        for block in np.argsort(-bounds, kind="stable"):
-            if bounds[block] <= 0 or len(best) == NEIGHBOURS and bounds[block] < best[-1] - 1e-9:
-                break
-            scores = np.zeros(BLOCK)
-            for term, weight in zip(found, weights):
-                low, high = self.cuts[term, block], self.cuts[term, block + 1]
-                scores[self.examples[low:high] - block * BLOCK] += weight * self.weights[low:high]
-            if 0 <= leave_out - block * BLOCK < BLOCK:
-                scores[leave_out - block * BLOCK] = 0
-            hits = np.flatnonzero(scores > 0)
-            best, near = np.concatenate([best, scores[hits]]), np.concatenate([near, hits + block * BLOCK])
-            order = np.lexsort((near, -best))[:NEIGHBOURS]
-            best, near = best[order], near[order]
-        return near, best
+        return next(self.all_nearest(iter([(found, weights)]), [leave_out]))
+
+    def all_nearest(self, vectors: Iterator[tuple[np.ndarray, np.ndarray]], leave_out: list[int] | None = None) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """``nearest`` of each vector in turn."""
+        whole, first = np.zeros(len(self.fragments)), 0
+        while some := list(islice(vectors, BATCH)):
+            frequent = np.zeros((len(some), self.matrix.shape[1]), np.float32)
+            for row, (found, weights) in zip(frequent, some):
+                columns = self.columns[found]
+                row[columns[columns >= 0]] = weights[columns >= 0]
+            for i, ((found, weights), rough) in enumerate(zip(some, frequent @ self.matrix.T)):
+                rough = rough + self._from_postings(found, weights)
+                if leave_out and leave_out[first + i] >= 0:
+                    rough[leave_out[first + i]] = 0
+                least = np.partition(rough, -NEIGHBOURS)[-NEIGHBOURS] if len(rough) > NEIGHBOURS else 0
+                # Those within rounding of the last place are compared again, more precisely.
+                near = np.flatnonzero((rough >= least - 1e-5) & (rough > 0))
+                whole[found] = weights
+                cosines = self._cosines(whole, near)
+                whole[found] = 0
+                order = np.lexsort((near, -cosines))[:NEIGHBOURS]
+                order = order[cosines[order] > 0]
+                yield near[order], cosines[order]
+            first += len(some)
+
+    def _from_postings(self, found: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        """What the fragments outside the matrix add to each example's cosine."""
+        sizes = self.cuts[found + 1] - self.cuts[found]
+        at = np.arange(sizes.sum()) + np.repeat(self.cuts[found] - np.cumsum(sizes) + sizes, sizes)
+        return np.bincount(self.holders[at], self.shares[at] * np.repeat(weights, sizes), len(self.labels))
+
+    def _cosines(self, whole: np.ndarray, near: np.ndarray) -> np.ndarray:
+        return np.array([whole[self.terms[a:b]] @ self.weights[a:b] for a, b in zip(self.starts[near], self.starts[near + 1])])
 
     def vote(self, near: np.ndarray, cosines: np.ndarray) -> float:
-        """Share of toxic examples, the closer the heavier."""
-        return float((cosines * self.labels[near]).sum() / cosines.sum())
+        """Share of toxic examples, the closer the heavier; an equal text decides."""
+        weights = cosines / np.maximum(1 - cosines, 1e-6)
+        return float((weights * self.labels[near]).sum() / weights.sum())
 
     def score(self, vote: float) -> float:
         return float(1 / (1 + np.exp(-(self.slope * vote + self.shift))))
 
 
-def _known_fragments(data: np.ndarray, offsets: np.ndarray, fragments: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each row, the positions in ``fragments`` that occur, with their counts."""
-    maybe = np.zeros(1 << 20, bool)
-    maybe[_slot(fragments)] = True
-    keys = []
-    for codes, rows in ngrams(data, offsets, FRAGMENT):
-        hits = np.flatnonzero(maybe[_slot(codes)])
-        at = np.minimum(np.searchsorted(fragments, codes[hits]), max(len(fragments) - 1, 0))
-        same = fragments[at] == codes[hits] if len(fragments) else np.zeros(0, bool)
-        keys.append(rows[hits][same] * max(len(fragments), 1) + at[same])
-    keys, counts = np.unique(np.concatenate(keys) if keys else np.empty(0, np.int64), return_counts=True)
-    ends = np.searchsorted(keys, np.arange(1, len(offsets)) * max(len(fragments), 1))
-    start = 0
-    for end in ends:
-        yield keys[start:end] % max(len(fragments), 1), counts[start:end]
-        start = end
-
-
-def _of_one_word(codes: np.ndarray) -> np.ndarray:
-    """Which fragments hold a space at most at their ends."""
-    whole = np.ones(len(codes), bool)
-    for i in range(1, FRAGMENT - 1):
-        whole &= (codes >> np.uint64(8 * i)) & np.uint64(255) != 32
-    return whole
+def _unit(found: np.ndarray, counts: np.ndarray, strengths: np.ndarray) -> np.ndarray:
+    weights = (1 + np.log(counts)) * strengths[found]
+    return weights / max(np.sqrt((weights ** 2).sum()), 1e-12)
 
 
-def _slot(codes: np.ndarray) -> np.ndarray:
-    return ((codes * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(44)).astype(np.int64)
+def _fragments(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The fragments of each text in ascending order, with their counts.
 
-
-def _fragment_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How many toxic and clean texts of this task hold each fragment."""
+    A fragment holds a space at most at its ends; a word too short to fill one
+    is a fragment of its own.
+    """
+    for _, data, offsets in letter_slices(texts):
+        size = len(data)
+        data = np.concatenate([data, np.full(FRAGMENT, 32, np.uint8)])
+        blank = data == 32
+        codes, ended, inner = np.zeros(size, np.uint64), np.zeros(size, bool), np.zeros(size, bool)
+        for i in range(FRAGMENT):
+            codes = (codes << np.uint64(8)) | np.where(ended, 32, data[i:size + i])
+            if i:
+                inner = ended.copy()
+                ended |= blank[i:size + i]
+        at = np.flatnonzero(np.where(blank[:size], ~blank[1:size + 1], ~inner))
+        rows = np.searchsorted(offsets, at, "right") - 1
+        keys = np.sort((rows.astype(np.uint64) << np.uint64(8 * FRAGMENT)) | codes[at])
+        starts = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])) if len(keys) else np.empty(0, np.int64)
+        counts, keys = np.diff(starts, append=len(keys)), keys[starts]
+        cuts = np.searchsorted(keys, np.arange(len(offsets), dtype=np.uint64) << np.uint64(8 * FRAGMENT))
+        codes = keys & np.uint64((1 << 8 * FRAGMENT) - 1)
+        for start, end in zip(cuts[:-1], cuts[1:]):
+            yield codes[start:end], counts[start:end]
+
+
+def _example_fragments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        toxic = batch.column("toxic").to_numpy(zero_copy_only=False)
-        for first, data, offsets in letter_slices(batch.column("text")):
-            pairs = []
-            for codes, rows in ngrams(data, offsets, FRAGMENT):
-                inside = _of_one_word(codes)
-                keys = np.unique((rows[inside].astype(np.uint64) << np.uint64(8 * FRAGMENT)) | codes[inside])
-                rows = (keys >> np.uint64(8 * FRAGMENT)).astype(np.int64)
-                pairs.append((keys & np.uint64((1 << 8 * FRAGMENT) - 1), toxic[first + rows]))
-            codes, at = np.unique(np.concatenate([p[0] for p in pairs] or [np.empty(0, np.uint64)]), return_inverse=True)
-            bad = np.bincount(at, np.concatenate([p[1] for p in pairs] or [np.empty(0)]), len(codes)).astype(np.int64)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(codes.astype(np.int64)), pa.array(bad), pa.array(np.bincount(at, minlength=len(codes)).astype(np.int64))],
-                names=["fragment", "bad", "seen"])
+        rows = list(_fragments(batch.column("text")))
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("doc_id"), batch.column("toxic"), pa.array([r[0].astype(np.int64) for r in rows], pa.list_(pa.int64())),
+             pa.array([r[1].astype(np.int32) for r in rows], pa.list_(pa.int32()))], names=["doc_id", "toxic", "codes", "counts"])
 
 
 def learn_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = EXAMPLES_PER_CLASS) -> ExampleIndex | None:
@@ -152,43 +181,36 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = EXAMPLES
     size = {r["toxic"]: r["count"] for r in sample.groupBy("toxic").count().collect()}
     if len(size) < 2:
         return None
-    total, share = sum(size.values()), size[1] / sum(size.values())
-    surprise = (F.col("bad") - F.col("seen") * share) ** 2 / (F.col("seen") * share * (1 - share) * (1 - F.col("seen") / (total + 1)))
-    terms = (sample.mapInArrow(_fragment_counts, "fragment long, bad long, seen long").groupBy("fragment")
-             .agg(F.sum("bad").alias("bad"), F.sum("seen").alias("seen")).withColumn("surprise", surprise)
-             .where(F.col("surprise") >= LEAST_ASSOCIATION).orderBy(F.desc("surprise"), "fragment").limit(MOST_FRAGMENTS).collect())
-    terms.sort(key=lambda r: r["fragment"])
-    fragments = np.array([r["fragment"] for r in terms], np.uint64)
-    idf = np.log((total + 1) / np.array([r["seen"] for r in terms], float)) + 1 if terms else np.empty(0)
-
-    def featured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = [x for _, data, offsets in letter_slices(batch.column("text")) for x in _known_fragments(data, offsets, fragments)]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), batch.column("toxic"), pa.array([r[0] for r in rows], pa.list_(pa.int64())),
-                 pa.array([r[1] for r in rows], pa.list_(pa.int64()))], names=["doc_id", "toxic", "found", "counts"])
-
-    rows = sample.mapInArrow(featured, "doc_id long, toxic int, found array<long>, counts array<long>").collect()
-    # Like examples side by side make the blocks' bounds tight.
-    rows.sort(key=lambda r: (r["found"], r["doc_id"]))
-    return _calibrated(_indexed(rows, fragments, idf), rows, {k: counts[k] / size[k] for k in size})
-
-
-def _indexed(rows: list, fragments: np.ndarray, idf: np.ndarray) -> ExampleIndex:
-    blocks = -(-len(rows) // BLOCK)
-    index = ExampleIndex(fragments, idf, np.array([r["doc_id"] for r in rows]), np.array([r["toxic"] for r in rows]),
-                         *[np.empty(0)] * 2, np.zeros((len(fragments), blocks + 1), np.int64), np.zeros((len(fragments), blocks)))
-    found = [np.array(r["found"], np.int64) for r in rows]
-    terms = np.concatenate(found)
-    weights = np.concatenate([index.unit(f, np.array(r["counts"], float)) for f, r in zip(found, rows)])
-    examples = np.repeat(np.arange(len(rows)), [len(f) for f in found])
-    order = np.lexsort((examples, terms))
-    index.examples, index.weights, terms = examples[order], weights[order], terms[order]
-    keys = terms * blocks + index.examples // BLOCK
-    index.cuts[:, :-1] = np.searchsorted(keys, np.arange(len(fragments) * blocks)).reshape(-1, blocks)
-    index.cuts[:, -1] = np.searchsorted(terms, np.arange(len(fragments)), "right")
-    np.maximum.at(index.tops.reshape(-1), keys, index.weights)
-    return index
+    rows = []
+    for batch in sample.mapInArrow(_example_fragments, "doc_id long, toxic int, codes array<long>, counts array<int>").toArrow().to_batches():
+        codes, times = (batch.column(c).flatten().to_numpy() for c in ("codes", "counts"))
+        ends = np.cumsum(batch.column("codes").value_lengths().to_numpy())[:-1]
+        rows += [{"doc_id": d, "toxic": t, "found": f.astype(np.uint64), "counts": n} for d, t, f, n in zip(
+            batch.column("doc_id").to_pylist(), batch.column("toxic").to_pylist(), np.split(codes, ends), np.split(times, ends))]
+    rows.sort(key=lambda r: r["doc_id"])
+    fragments = np.unique(np.concatenate([r["found"] for r in rows]))
+    seen, bad = np.zeros(len(fragments)), np.zeros(len(fragments))
+    for r in rows:
+        r["found"] = np.searchsorted(fragments, r["found"]).astype(np.int32)
+        seen[r["found"]] += 1
+        bad[r["found"]] += r["toxic"]
+    strengths = _strengths(seen, bad, len(rows), sum(r["toxic"] for r in rows) / len(rows))
+    return _calibrated(_indexed(rows, fragments, strengths), rows, {k: counts[k] / size[k] for k in size})
+
+
+def _strengths(seen: np.ndarray, bad: np.ndarray, total: int, share: float) -> np.ndarray:
+    """Inverse document frequency times how far a fragment goes with a label.
+
+    By chance alone chi-square is about 1; adding 1 leaves no fragment without weight.
+    """
+    surprise = (bad - seen * share) ** 2 / (seen * share * (1 - share) * (1 - seen / (total + 1)))
+    return (np.log((total + 1) / seen) + 1) * (1 + surprise)
+
+
+def _indexed(rows: list, fragments: np.ndarray, strengths: np.ndarray) -> ExampleIndex:
+    weights = [_unit(r["found"], r["counts"], strengths).astype(np.float32) for r in rows]
+    return ExampleIndex(fragments, strengths, np.array([r["doc_id"] for r in rows]), np.array([r["toxic"] for r in rows]),
+                        np.cumsum([0] + [len(w) for w in weights]), np.concatenate([r["found"] for r in rows]).astype(np.int32), np.concatenate(weights))
 
 
 def _calibrated(index: ExampleIndex, rows: list, stands_for: dict[int, float]) -> ExampleIndex:
@@ -197,11 +219,8 @@ def _calibrated(index: ExampleIndex, rows: list, stands_for: dict[int, float]) -
     An example counts for as many labelled documents as it stands for.
     """
     votes, labels, bare = [], [], [1e-3, 1.0]
-    for i, r in enumerate(rows):
-        near = cosines = np.empty(0)
-        if r["found"]:
-            found = np.array(r["found"])
-            near, cosines = index.nearest(found, index.unit(found, np.array(r["counts"], float)), i)
+    own = ((index.terms[a:b], index.weights[a:b]) for a, b in zip(index.starts[:-1], index.starts[1:]))
+    for r, (near, cosines) in zip(rows, index.all_nearest(own, list(range(len(rows))))):
         if len(near):
             votes.append(index.vote(near, cosines))
             labels.append(r["toxic"])
@@ -241,12 +260,10 @@ def score_toxicity(docs: DataFrame, index: ExampleIndex | None) -> DataFrame:
         for batch in batches:
             scores, evidence = np.full(batch.num_rows, fitted.base if fitted else 0.0), [[]] * batch.num_rows
             texts = batch.column(batch.schema.get_field_index("text"))
-            for i, (found, weights) in enumerate(fitted.vectors(texts) if fitted else ()):
-                if len(found):
-                    near, cosines = fitted.nearest(found, weights)
-                    if len(near):
-                        scores[i] = fitted.score(fitted.vote(near, cosines))
-                        evidence[i] = fitted.doc_ids[near[:3]].tolist()
+            for i, (near, cosines) in enumerate(fitted.all_nearest(fitted.vectors(texts)) if fitted else ()):
+                if len(near):
+                    scores[i] = fitted.score(fitted.vote(near, cosines))
+                    evidence[i] = fitted.doc_ids[near[:3]].tolist()
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns, pa.array(scores), pa.array((scores >= 0.5).astype(np.int32)), pa.array(evidence, pa.list_(pa.int64()))],
                 names=[*batch.schema.names, "score", "predicted", "evidence"])
