@@ -30,7 +30,11 @@ def _as_before(judged: DataFrame, docs: DataFrame) -> DataFrame:
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents in no language: NULL, empty and letterless texts."""
-    judged = identify_languages(_text_and_rest(docs), learn_languages(docs))
+    model = learn_languages(docs)
+    if model is None:
+        # Without any known language there is nothing to tell apart, but letters still show a text.
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    judged = identify_languages(_text_and_rest(docs), model)
     return _as_before(judged.where(F.col("lang_pred") != UNDETERMINED), docs)
 
 

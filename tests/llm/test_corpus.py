@@ -305,6 +305,11 @@ def test_pipeline_drops_what_each_stage_rejects(spark, scratch):
     assert {r["doc_id"] for r in packed.select("doc_id").distinct().collect()} == set(range(300))
 
 
+def test_documents_without_any_known_language_stay(spark):
+    kept = corpus_pipeline.known_language(spark, _docs(spark, ODD_TEXTS + ["123"]), "")
+    assert [r["doc_id"] for r in kept.orderBy("doc_id").collect()] == [4, 5, 6, 7, 8]
+
+
 def test_odd_tables_run_through_the_pipeline(spark, odd_dir):
     assert corpus_pipeline.run(spark, odd_dir).count() > 0
 
