@@ -258,6 +258,21 @@ def test_curves_find_nine_in_ten_neighbours(spark):
     assert curves.nearest_along_curves(rows.limit(0), rows.limit(0)).count() == 0
 
 
+def test_small_tables_give_every_query_its_full_count(spark):
+    for size in (2, 12, 25):
+        rows = _vectors(spark, np.random.default_rng(size).normal(size=(size, 8)), "double")
+        got = curves.nearest_along_curves(rows, rows, 20).where("query_id is not null").groupBy("query_id").count().collect()
+        assert [r["count"] for r in got] == [min(20, size - 1)] * size
+
+
+def test_queries_beside_many_copies_meet_them(spark):
+    angles = np.r_[np.linspace(0.2, 0.9, 100), np.full(500, 1.0), 1.05, np.linspace(1.2, 2.5, 399)]
+    rows = _vectors(spark, np.stack([np.cos(angles), np.sin(angles)], 1), "double")
+    line = curves.Curves(np.array([[[-1.0], [0.0]]]), np.zeros((1, 1)), np.full((1, 1), 0.5), np.full((1, 1), 0.25))
+    got = curves.nearest_along_curves(rows.where("vec_id = 600"), rows, 20, line).collect()
+    assert sorted(r["vec_id"] for r in got) == list(range(100, 120))
+
+
 def test_hilbert_curve_visits_neighbouring_cells():
     cells = np.stack(np.meshgrid(*[np.arange(8)] * 3, indexing="ij"), -1).reshape(-1, 3)
     path = cells[np.argsort(curves.hilbert_keys(cells, 3))]

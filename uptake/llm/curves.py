@@ -2,9 +2,9 @@
 
 Vectors are projected to a few dimensions and ordered along several Hilbert
 curves, each with its own projection and shift.  A curve is cut into stretches
-of equally many vectors; a query is compared with the vectors of its own and the
-two neighbouring stretches of every curve, and the exact inner products are
-merged.
+of about equally many vectors; a query is compared with the vectors of its own and
+the two neighbouring stretches of every curve, or of more where these hold too
+few, and the exact inner products are merged.
 
 How much a window finds depends on the data.  The defaults find over nine in ten
 neighbours even among vectors without any clusters, at the price of about as
@@ -119,20 +119,28 @@ def _search(k: int):
     return run
 
 
+def _window(sizes: list[int], at: int, least: int) -> tuple[int, int]:
+    """First and last stretch around ``at``: its neighbours, and more until they hold ``least`` rows or all."""
+    low, high = max(0, at - 1), min(len(sizes) - 1, at + 1)
+    while sum(sizes[low:high + 1]) < min(least, sum(sizes)):
+        low, high = max(0, low - 1), min(len(sizes) - 1, high + 1)
+    return low, high
+
+
 def nearest_along_curves(queries: DataFrame, rows: DataFrame, k: int = 20, model: Curves | None = None) -> DataFrame:
     """About the ``k`` rows with the largest inner product for each query.
 
     Both tables have vec_id and vector (array<double>); queries are compared
     with the rows of ``rows``.  Returns query_id, rank (from 1), vec_id and
-    score, the exact inner product; ties go to the smaller vec_id.  Every row
-    lies on every curve, so with no more rows than ``k`` in reach of a query all
-    of them come back.  A row with the query's own id is not compared with it.
+    score, the exact inner product; ties go to the smaller vec_id.  Every window
+    holds ``k`` other rows or the whole table, so a query gets ``k`` rows, or all
+    if there are fewer.  A row with the query's own id is not compared with it.
     Repeated ids count once, with their least vector; rows without an id take
     no part.
     """
     rows = stored(one_per_id(rows), "curves-rows")
     model = model or fit_curves(rows)
-    if model is None:
+    if model is None or rows.isEmpty():
         return best_per_query(one_per_id(queries).withColumn("area", F.lit(0)), rows.withColumn("area", F.lit(0)), _search(k), "double", k)
     shared = rows.sparkSession.sparkContext.broadcast(model)
 
@@ -148,13 +156,21 @@ def nearest_along_curves(queries: DataFrame, rows: DataFrame, k: int = 20, model
 
     located = stored(on_curves(rows), "curves-keys")
     parts = [i / STRETCHES for i in range(1, STRETCHES)]
-    borders = {r["curve"]: r["at"] for r in located.groupBy("curve").agg(F.percentile_approx("key", parts, 10_000).alias("at")).collect()}
-    table = F.array(*[F.array(*map(F.lit, borders[c])) for c in sorted(borders)]) if borders else F.array(F.array(F.lit(0)))
+    found = located.groupBy("curve").agg(F.percentile_approx("key", parts, 10_000).alias("at")).collect()
+    # Equal borders would leave empty stretches beside a vector with many copies.
+    borders = [sorted(set(r["at"])) for r in sorted(found, key=lambda r: r["curve"])]
+    table = F.array(*[F.array(*map(F.lit, b)) for b in borders])
     stretch = F.size(F.filter(F.element_at(table, F.col("curve") + 1), lambda border: border < F.col("key")))
     area = F.col("curve") * STRETCHES + F.col("stretch")
-    around = F.explode(F.sequence(F.greatest(F.lit(0), stretch - 1), F.least(F.lit(STRETCHES - 1), stretch + 1)))
-    asked = on_curves(one_per_id(queries)).withColumn("stretch", around).select("vec_id", "vector", area.alias("area"))
-    held = located.withColumn("stretch", stretch).select("vec_id", "vector", area.alias("area"))
+    held = located.withColumn("stretch", stretch)
+    sizes = [[0] * (len(b) + 1) for b in borders]
+    for r in held.groupBy("curve", "stretch").count().collect():
+        sizes[r["curve"]][r["stretch"]] = r["count"]
+    windows = F.array(*[F.array(*[F.array(*map(F.lit, _window(s, i, k + 1))) for i in range(len(s))]) for s in sizes])
+    window = F.element_at(F.element_at(windows, F.col("curve") + 1), stretch + 1)
+    asked = (on_curves(one_per_id(queries)).withColumn("window", window)
+             .withColumn("stretch", F.explode(F.sequence(F.col("window")[0], F.col("window")[1]))).select("vec_id", "vector", area.alias("area")))
+    held = held.select("vec_id", "vector", area.alias("area"))
     return best_per_query(asked, held, _search(k), "double", k)
 
 
