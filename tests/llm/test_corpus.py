@@ -152,17 +152,38 @@ def test_few_examples_still_tell_toxic_texts(spark):
     assert scores[68] > scores[69]
 
 
-def test_skipping_blocks_changes_no_neighbours(spark):
+@pytest.mark.parametrize("frequent", [0, 10, 4096])
+def test_skipping_blocks_changes_no_neighbours(monkeypatch, frequent):
+    monkeypatch.setattr(toxicity, "FREQUENT", frequent)
+    monkeypatch.setattr(toxicity, "BLOCK", 16)
+    monkeypatch.setattr(toxicity, "SHELF", 4)
     rng = np.random.default_rng(6)
-    rows = [{"doc_id": i, "toxic": i % 2, "found": sorted(rng.choice(40, 6, replace=False).tolist()), "counts": [1] * 6} for i in range(700)]
-    rows.sort(key=lambda r: (r["found"], r["doc_id"]))
-    index = toxicity._indexed(rows, np.arange(40, dtype=np.uint64), rng.random(40) + 1)
-    matrix = np.zeros((700, 40))
-    for i, r in enumerate(rows):
-        matrix[i, r["found"]] = index.unit(np.array(r["found"]), np.ones(6))
-    for i in range(0, 700, 50):
-        _, cosines = index.nearest(np.array(rows[i]["found"]), matrix[i, rows[i]["found"]])
-        assert np.allclose(cosines, np.sort(matrix @ matrix[i])[::-1][:toxicity.NEIGHBOURS])
+    # Examples of ten kinds, which mostly use fragments of their own.
+    found = [np.unique(np.r_[rng.integers(0, 40, 6) + i % 10 * 40, rng.integers(0, 400, 2)]).astype(np.int32) for i in range(700)]
+    weights = [(w := rng.random(len(f)).astype(np.float32)) / np.sqrt((w ** 2).sum()) for f in found]
+    rows = pa.table({"doc_id": range(700), "toxic": [i % 2 for i in range(700)], "terms": pa.array([f.tobytes() for f in found], pa.binary()),
+                     "weights": pa.array([w.tobytes() for w in weights], pa.binary())})
+    index = toxicity.index_examples(np.arange(400, dtype=np.uint64), np.ones(400), rows)
+    matrix = np.zeros((700, 400))
+    for row, f, w in zip(matrix, found, weights):
+        row[f] = w
+    compared = []
+    compare = toxicity.ExampleIndex._compare_frequent
+    monkeypatch.setattr(toxicity.ExampleIndex, "_compare_frequent", lambda self, f, wanted, *rest: compared.append(wanted.mean()) or compare(self, f, wanted, *rest))
+    asked = list(range(0, 700, 50))
+    places = {doc: at for at, doc in enumerate(index.doc_ids.tolist())}
+    for own in (None, iter([places[i] for i in asked])):
+        got = list(index.nearest(((found[i], weights[i].astype(float)) for i in asked), own))
+        for i, (near, cosines) in zip(asked, got):
+            expected = np.sort(np.delete(matrix @ matrix[i], [i] if own else []))[::-1][:toxicity.NEIGHBOURS]
+            assert np.allclose(cosines, expected[expected > 0], atol=1e-5) and (i not in index.doc_ids[near] or not own)
+    assert frequent == 0 or sum(compared) < 1.6
+
+
+def test_votes_weigh_near_examples_more():
+    index = toxicity.ExampleIndex(*[None] * 3, np.array([1, 0, 0]), *[None] * 3)
+    assert index.vote(np.array([0, 1, 2]), np.array([1.0, 0.9, 0.9])) > 0.99
+    assert abs(index.vote(np.array([0, 1]), np.array([0.5, 0.8])) - 1 / 5) < 1e-9
 
 
 def test_packing_covers_every_token_without_conflicts(spark, ranks):
@@ -214,6 +235,9 @@ def test_shards_stay_under_the_limit_with_a_hot_key(spark):
     assert sorted(got.id) == list(range(3000)) and (sizes.drop([s for s in sizes.index if s.startswith("large-")]) <= 2000).all()
     assert (sizes > 2000).sum() == 1
     assert sharding.shard_rows(rows.limit(0), "k", F.col("n")).count() == 0
+    clashing = rows.withColumns({c: F.lit("own") for c in ("leaf", "leaf_bits", "hash_bits", "at", "shard_id")})
+    again = sharding.shard_rows(clashing, "k", F.col("n"), 2000).toPandas()
+    assert len(again) == 3000 and (again.leaf == "own").all() and (again.shard_id != "own").all()
 
 
 def test_tokens_equal_merging_by_rank_and_decode_to_the_text(spark, ranks):
@@ -289,8 +313,8 @@ def test_hilbert_curve_visits_neighbouring_cells():
     ("no scheme", ("", "", None, "allow")), (None, ("", "", None, "allow")), ("", ("", "", None, "allow")),
 ])
 def test_url_rules(spark, url, want):
-    row = urls.judge_urls(spark.createDataFrame([(1, url, "clash")], "page_id long, url string, rule string")).first()
-    assert (row["host"], row["path"], row["rule"], row["verdict"]) == want
+    row = urls.judge_urls(spark.createDataFrame([(1, url, "clash", "own")], "page_id long, url string, rule string, found string")).first()
+    assert row["found"] == "own" and (row["host"], row["path"], row["rule"], row["verdict"]) == want
 
 
 def test_archives_round_trip_at_any_split(spark, scratch):

@@ -33,9 +33,11 @@ WORDS, PERCENT = 5, 80
 BLOCK_SETS = 1024
 BLOCK_SHINGLES = 1_000_000
 #: Part keys that a task collects before it passes them on, and that a later task compares at once.
+#: With far more data than memory, raise both with the memory of a task, so that packs stay full.
 CHUNK_KEYS = 1 << 21
 BUCKET_KEYS = 1 << 22
-ROWS = 500
+#: Bytes of a key that are kept beside its bucket: few enough keys share a bucket to tell them apart.
+KEY_BYTES = 5
 
 _ROW_SCHEMA = "doc_id long, text_key long, n_shingles long, node long"
 _PART_SCHEMA = "bucket int, keys binary, nodes binary, a binary, b binary"
@@ -98,13 +100,14 @@ def _described(width: int):
 
 
 def _shared(keys: np.ndarray, nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each key once, ascending, with one of its nodes, and that node paired with all others of the key."""
+    """Each key once, ascending, with its smallest node, and that node paired with all others of the key."""
     order = np.argsort(keys)
     keys, nodes = keys[order], nodes[order]
     first = np.concatenate([[True], keys[1:] != keys[:-1]])
-    ahead = nodes[first][np.cumsum(first) - 1]
+    least = np.minimum.reduceat(nodes, np.flatnonzero(first))
+    ahead = least[np.cumsum(first) - 1]
     linked = nodes != ahead
-    return keys[first], nodes[first], np.unique(np.stack([nodes[linked], ahead[linked]]), axis=1)
+    return keys[first], least, np.unique(np.stack([nodes[linked], ahead[linked]]), axis=1)
 
 
 def _parts(width: int, percent: int, classes: list[int], buckets: int):
@@ -114,6 +117,7 @@ def _parts(width: int, percent: int, classes: list[int], buckets: int):
         # Sorted keys lie bucket by bucket.
         cuts = np.searchsorted(((keys >> np.uint64(32)) * np.uint64(buckets)) >> np.uint64(32), np.arange(buckets + 1, dtype=np.uint64))
         full = np.flatnonzero(np.diff(cuts))
+        keys = keys.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :KEY_BYTES]
         spread = np.array_split(np.arange(links.shape[1]), len(full))
         return pa.RecordBatch.from_arrays([
             pa.array(full, pa.int32()),
@@ -145,7 +149,8 @@ def _joined(column: pa.ChunkedArray, kind: type) -> np.ndarray:
 
 
 def _edges_of_bucket(table: pa.Table) -> pa.Table:
-    keys, nodes = _joined(table.column("keys"), np.uint64), _joined(table.column("nodes"), np.int64)
+    short, nodes = _joined(table.column("keys"), np.uint8).reshape(-1, KEY_BYTES), _joined(table.column("nodes"), np.int64)
+    keys = np.pad(short, ((0, 0), (0, 8 - KEY_BYTES))).view("<u8").ravel()
     known = np.stack([_joined(table.column(side), np.int64) for side in "ab"])
     return pa.table(list(np.concatenate([_shared(keys, nodes)[2], known], axis=1)), schema=_EDGES)
 
@@ -227,13 +232,13 @@ def linking_pairs(sets: list[np.ndarray], percent: int, asked: np.ndarray, group
     return out
 
 
-def _block_links(percent: int):
+def _block_links(width: int, percent: int):
     def run(table: pa.Table) -> pa.Table:
         nodes, asked = table.column("node").to_numpy(), table.column("asked").to_numpy(zero_copy_only=False)
         # A set that stands on both sides is asked once.
         order = np.lexsort((~asked, nodes))
         keep = order[np.concatenate([[True], np.diff(nodes[order]) != 0])]
-        sets = [np.frombuffer(table.column("shingles")[i].as_py(), np.uint64) for i in keep.tolist()]
+        sets = list(shingle_sets(table.column("text").take(pa.array(keep)).combine_chunks(), width))
         _, groups = np.unique(table.column("group").to_numpy()[keep], return_inverse=True)
         pairs = linking_pairs(sets, percent, np.flatnonzero(asked[keep]), groups) if len(keep) > 1 else []
         ends = nodes[keep][np.array(pairs, np.int64).reshape(-1, 2)]
@@ -241,23 +246,15 @@ def _block_links(percent: int):
     return run
 
 
-def _member_sets(width: int):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen: set[int] = set()
-        for batch in batches:
-            for first in range(0, batch.num_rows, ROWS):
-                part = batch.slice(first, ROWS)
-                # A row that is repeated often stands for its set once in a task.
-                fresh = []
-                for node in part.column("node").to_pylist():
-                    fresh.append(node not in seen)
-                    seen.add(node)
-                part = part.filter(pa.array(fresh, pa.bool_()))
-                yield pa.RecordBatch.from_arrays(
-                    [*(part.column(c) for c in ("cluster", "node", "blocks", "n_shingles")),
-                     pa.array([s.tobytes() for s in shingle_sets(part.column("text"), width)], pa.binary())],
-                    names=["cluster", "node", "blocks", "n_shingles", "shingles"])
-    return run
+def _once_a_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A document that is repeated very often stands for its set once in each task."""
+    seen: set[int] = set()
+    for batch in batches:
+        fresh = []
+        for node in batch.column("node").to_pylist():
+            fresh.append(node not in seen)
+            seen.add(node)
+        yield batch.filter(pa.array(fresh, pa.bool_()))
 
 
 def _keyed(docs: DataFrame) -> DataFrame:
@@ -278,18 +275,18 @@ def _blocks() -> Column:
     return F.greatest(F.ceil(F.count("*") / BLOCK_SETS), F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES)).cast("int")
 
 
-def _linked(sets: DataFrame, percent: int) -> DataFrame:
+def _linked(sets: DataFrame, width: int, percent: int) -> DataFrame:
     """(node, component) of the sets that similar pairs connect."""
-    join = _block_links(percent)
+    join = _block_links(width, percent)
     mine = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
     every = lambda count: F.explode(F.sequence(F.lit(0), F.col(count) - 1))
     # The cluster's first set is close to many others and stands in every block.
     blocks = (sets.where("node <> cluster").withColumn("block", mine)
               .union(sets.where("node = cluster").withColumn("block", every("blocks"))))
     inside = connected_components(
-        blocks.select("cluster", "block", "node", "shingles", F.col("node").alias("group"), F.lit(True).alias("asked"))
+        blocks.select("cluster", "block", "node", "text", F.col("node").alias("group"), F.lit(True).alias("asked"))
         .groupBy("cluster", "block").applyInArrow(join, "a long, b long"))
-    large = sets.where("blocks > 1").drop("shingles").join(inside, "node", "left").select(
+    large = sets.where("blocks > 1").drop("text").join(inside, "node", "left").select(
         "cluster", "node", "blocks", "n_shingles", F.coalesce("component", "node").alias("group"))
     main = (large.groupBy("cluster", "group").count().groupBy("cluster")
             .agg(F.max(F.struct("count", "group"))["group"].alias("main")))
@@ -298,9 +295,9 @@ def _linked(sets: DataFrame, percent: int) -> DataFrame:
     open_sets = stored(large.join(others, "cluster"), "setjoin-open")
     if open_sets.isEmpty():
         return inside
-    held = open_sets.join(sets.select("node", "shingles"), "node")
+    held = open_sets.join(sets.select("node", "text"), "node")
     keys = ["cluster", "block", "rest_block"]
-    columns = [*keys, "node", "shingles", "group", "asked"]
+    columns = [*keys, "node", "text", "group", "asked"]
     left = held.withColumns({"block": mine, "asked": F.lit(False)}).withColumn("rest_block", every("rest_blocks"))
     right = (held.where("group <> main").withColumns({"rest_block": F.pmod(F.xxhash64("node"), F.col("rest_blocks")).cast("int"), "asked": F.lit(True)})
              .withColumn("block", every("blocks")))
@@ -335,9 +332,9 @@ def similarity_groups(docs: DataFrame, width: int = WORDS, percent: int = PERCEN
     sizes = members.groupBy("component").agg(_blocks().alias("blocks"))
     members = stored(members.join(sizes, "component").select(F.col("component").alias("cluster"), "node", "blocks", "n_shingles", "chosen.*"), "setjoin-members")
     texts = _keyed(docs).withColumn("doc", F.coalesce("doc_id", F.lit(-1))).drop("doc_id")
-    sets = stored(texts.join(members, ["text_key", "doc"]).mapInArrow(
-        _member_sets(width), "cluster long, node long, blocks int, n_shingles long, shingles binary"), "setjoin-sets")
-    groups = _linked(sets, percent).join(classes.select("node", "doc_id"), "node")
+    sets = stored(texts.join(members, ["text_key", "doc"]).select("cluster", "node", "blocks", "n_shingles", "text").mapInArrow(
+        _once_a_task, "cluster long, node long, blocks int, n_shingles long, text string"), "setjoin-texts")
+    groups = _linked(sets, width, percent).join(classes.select("node", "doc_id"), "node")
     names = groups.join(groups.groupBy("component").agg(F.min("doc_id").alias("component_id")), "component").select("node", "component_id")
     single = classes.join(names, "node", "left").select("node", F.coalesce("component_id", "doc_id").alias("component_id"))
     return (rows.where("node is not null").join(single, "node").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))

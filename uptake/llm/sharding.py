@@ -33,13 +33,15 @@ def shard_rows(rows: DataFrame, key: str, size: Column, limit: int = SHARD_BYTES
     ``large-`` and its hash.  Rows are hashed by ``key``; the last 30 of 62 bits
     also depend on the row's place, so rows with one key or none (NULL) can
     be told apart however many there are.  An empty table has no shards.
-    ``rows`` should hold narrow columns only, as they are written once.
+    Columns with the names of the three results are replaced.  ``rows`` should
+    hold narrow columns only, as they are written once.
     """
+    kept = F.struct(*[F.col(f"`{c}`") for c in rows.columns if c not in ("shard_id", "shard_bits", "n_bytes")])
     place = F.monotonically_increasing_id()
     half = lambda value, bits: F.lpad(F.bin(F.shiftrightunsigned(value, 64 - bits)), bits, "0")
-    hashed = stored(rows.withColumns({
-        "n_bytes": F.coalesce(size.cast("long"), F.lit(0)),
-        "hash_bits": F.concat(half(F.xxhash64(key), 32), half(F.xxhash64(F.lit(1), key, place), 30))}), "shard-rows")
+    hashed = stored(rows.select(
+        kept.alias("row"), F.coalesce(size.cast("long"), F.lit(0)).alias("n_bytes"),
+        F.concat(half(F.xxhash64(key), 32), half(F.xxhash64(F.lit(1), key, place), 30)).alias("hash_bits")), "shard-rows")
     small = hashed.where(F.col("n_bytes") <= limit)
     total = small.agg(F.sum("n_bytes")).first()[0] or 0
     bits = min(HASH_BITS, math.ceil(math.log2(max(total / limit, 1))) + 3)
@@ -61,7 +63,7 @@ def shard_rows(rows: DataFrame, key: str, size: Column, limit: int = SHARD_BYTES
     placed = placed.join(found, ["leaf", "leaf_bits"]).drop("leaf", "leaf_bits", "hash_bits")
     alone = hashed.where(F.col("n_bytes") > limit).withColumns(
         {"shard_id": F.concat(F.lit("large-"), "hash_bits"), "shard_bits": F.lit(HASH_BITS)}).drop("hash_bits")
-    return placed.unionByName(alone)
+    return placed.unionByName(alone).select("row.*", "n_bytes", "shard_id", "shard_bits")
 
 
 def _split(rows: DataFrame, known: int, bits: int, limit: int) -> tuple[DataFrame, DataFrame]:

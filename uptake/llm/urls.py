@@ -93,8 +93,9 @@ def judge_urls(pages: DataFrame, rules: Iterable[tuple[str, str, str]] = DEFAULT
 
     host, path = host_and_path(F.col("url"))
     kept = [c for c in pages.columns if c not in ("host", "path", "rule", "verdict")]
-    judged = pages.select(*kept, host.alias("host"), path.alias("path")).withColumn("found", match("host", "path"))
-    return judged.select(*kept, "host", "path", F.col("found.rule").alias("rule"),
+    row = F.struct(*[F.col(f"`{c}`") for c in kept]).alias("row")
+    judged = pages.select(row, host.alias("host"), path.alias("path")).withColumn("found", match("host", "path"))
+    return judged.select("row.*", "host", "path", F.col("found.rule").alias("rule"),
                          F.coalesce("found.verdict", F.lit(default)).alias("verdict"))
 
 
