@@ -9,10 +9,13 @@ from pyspark.sql import functions as F
 
 from uptake.operators import conform
 from uptake.operators import incremental as inc
+from uptake.operators.github import latest_forks
 from uptake.operators.merge import merge_upsert
+from uptake.operators.rest import HIT_SCHEMA, extract_records
 from uptake.plans import downloads as dl_jobs
 from uptake.plans.github import load_documents
 from uptake.schemas import DOWNLOAD_SCHEMA
+from uptake.sources import events as store
 from uptake.sources import fs, sinks
 from uptake.sources.tables import read_table
 from uptake.streaming import events as se
@@ -66,16 +69,41 @@ def test_only_a_single_json_string_is_unwrapped(spark):
     assert got == ['"a","b"', "a", '"', "{}", None, '"a" ']
 
 
-def test_events_of_any_age_are_kept_once(spark, scratch):
-    # Events made up for the test, months apart and out of order.
+@pytest.mark.parametrize("lateness,kept", [(None, ["1", "2", "3"]), ("400 days", ["1", "2", "3"]), ("1 day", ["1", "3"])])
+def test_streamed_events_are_kept_once_whatever_their_copies_say(spark, scratch, lateness, kept):
+    # Events made up for the test, months apart and out of order; copies of the first differ in type and time.
+    def event(i, day, kind="PushEvent"):
+        return (str(i), kind, f"2024-{day}T03:00:00Z", (1, "a"), (2, "o/r"), "{}", True, dt.datetime(2024, 9, 9))
+    for rows in ([event(1, "12-01")], [event(1, "12-01"), event(1, "12-02", "ForkEvent"), event(2, "01-05"), event(3, "12-03")]):
+        spark.createDataFrame(rows, se.EVENT_SOURCE_SCHEMA).coalesce(1).write.mode("append").parquet(f"{scratch}/source")
+        se.stream_repo_events(se.event_stream(spark, f"{scratch}/source", 1), f"{scratch}/events", f"{scratch}/checkpoint",
+                              lateness=lateness).awaitTermination()
+    assert sorted(r["id"] for r in se.read_stored(spark, f"{scratch}/events").collect()) == kept
+
+
+def test_an_event_listed_again_with_another_time_loads_once(spark, scratch):
+    # Made up: the second listing of event 1 moves it behind the cursor's moment.
     def event(i, day):
-        return (str(i), "PushEvent", f"2024-{day}T03:00:00Z", (1, "a"), (2, "o/r"), "{}", True, dt.datetime(2024, 9, 9))
-    first = spark.createDataFrame([event(1, "12-01"), event(2, "01-05")], se.EVENT_SOURCE_SCHEMA)
-    second = spark.createDataFrame([event(2, "01-05"), event(3, "02-01")], se.EVENT_SOURCE_SCHEMA)
-    root = f"{scratch}/events"
-    for batch_id, batch in ((0, first), (1, second), (1, second)):
-        se.store_unseen(batch, batch_id, root)
-    assert sorted(r["id"] for r in se.read_stored(spark, root).collect()) == ["1", "2", "3"]
+        return (str(i), "PushEvent", f"2024-05-{day}T03:00:00Z", (1, "a"), (2, "o/r"), "{}", True, dt.datetime(2024, 9, day))
+    for rows in ([event(1, 10), event(2, 11)], [event(1, 12), event(3, 12)]):
+        store.load_events(spark, spark.createDataFrame(rows, se.EVENT_SOURCE_SCHEMA), scratch)
+    assert sorted(r["id"] for r in store.read_events(spark, scratch).collect()) == ["1", "2", "3"]
+
+
+def test_tied_forks_prefer_a_known_owner_then_the_later_creation(spark):
+    # Made up: rows of one fork fetched at the same moment.
+    at = dt.datetime(2025, 1, 9)
+    rows = [("o", "r", "f", at.replace(day=3), None, None, at), ("o", "r", "f", at.replace(day=1), "u1", "a", at),
+            ("o", "r", "f", at.replace(day=2), "u3", "a", at), ("o", "r", "f", at.replace(day=2), "u2", None, at),
+            ("o", "r", "f", at.replace(day=2), "u2", "b", at), ("o", "r", "f", at.replace(day=8), "u9", "z", at.replace(day=8))]
+    flat = spark.createDataFrame(rows, "repository_owner string, repository_name string, id string, createdAt timestamp_ntz, "
+                                       "owner_id string, owner_login string, fetched_at timestamp_ntz")
+    assert [tuple(r)[3:6] for r in latest_forks(flat).collect()] == [(at.replace(day=2), "u2", "b")]
+
+
+def test_records_of_a_body_that_opens_with_a_line_feed(spark):
+    pages = spark.createDataFrame([('\n\t {"hits": [{"title": "x"}]}',), ('"{}"',), ("[1]",)], "body string")
+    assert [r["title"] for r in extract_records(pages, "hits", HIT_SCHEMA).collect()] == ["x"]
 
 
 def test_reports_read_recent_events_only(spark, sf_small):

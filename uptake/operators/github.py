@@ -9,13 +9,15 @@ row without a shuffle; only the keyed merges and look-ups shuffle.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from uptake.functions.columns import utc_from_iso, week_start
+from uptake.functions.columns import ts_lit, utc_from_iso, week_start
 from uptake.operators.incremental import rank_in_groups
-from uptake.operators.merge import latest_per_key
+from uptake.operators.merge import first_per_key, latest_per_key, reject_null_keys
 
 ISSUE_KEY = ["repository_owner", "repository_name", "number"]
 STAR_KEY = ["repository_owner", "repository_name", "id"]
@@ -185,14 +187,24 @@ def flatten_forks(forks: DataFrame) -> DataFrame:
                         "fetched_at")
 
 
-# Rows of one fork fetched at the same moment can still differ (an owner
-# account deleted between two listings); the known owner is preferred.
-FORK_ORDER = ["fetched_at", "owner_id", "owner_login", "createdAt"]
+def latest_forks(flat: DataFrame) -> DataFrame:
+    """One row per (repository, fork id), from the latest fetch.
+
+    Rows fetched at the same moment can still differ (an owner's account deleted
+    between two listings): a known owner wins, then the later creation, then
+    the smaller owner id and login.
+    """
+    def later_first(name: str) -> Column:
+        return -F.timestamp_diff("MICROSECOND", ts_lit(dt.datetime(1970, 1, 1)), F.col(name))
+
+    order = [later_first("fetched_at"), F.col("owner_id").isNull(), later_first("createdAt"),
+             F.col("owner_id"), F.col("owner_login").isNull(), F.col("owner_login")]
+    return first_per_key(reject_null_keys(flat, STAR_KEY), STAR_KEY, order)
 
 
 def merged_forks(forks: DataFrame) -> DataFrame:
-    """One row per (repository, fork id), from the latest fetch."""
-    return latest_per_key(flatten_forks(forks), STAR_KEY, FORK_ORDER).drop("fetched_at")
+    """``latest_forks`` of fetched forks."""
+    return latest_forks(flatten_forks(forks)).drop("fetched_at")
 
 
 def weekly_stars_forks(stars: DataFrame, forks: DataFrame) -> DataFrame:

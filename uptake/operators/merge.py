@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -26,6 +26,15 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[str])
             .select(*df.columns))
 
 
+def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
+    """One row per key: the first in ascending ``order``.  For orders that
+    ``latest_per_key`` cannot state, such as the smaller of two texts."""
+    keys = list(keys)
+    first = F.min_by(F.struct(*[F.col(f"`{c}`") for c in df.columns]), F.struct(*order)).alias("_row")
+    return (df.groupBy(*[F.col(f"`{k}`").alias(f"_key{i}") for i, k in enumerate(keys)]).agg(first)
+            .select("_row.*"))
+
+
 def reject_null_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Rows whose primary key has no NULL part (the others cannot be merged)."""
     cond = None

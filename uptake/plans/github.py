@@ -126,8 +126,7 @@ def load_forks(spark: SparkSession, data_dir: str, work_dir: str | None = None)
     root = work_dir or new_run_dir(spark, "forks")
     flat = gh.flatten_forks(read_table(spark, data_dir, "repo_forks"))
     stored = sinks.read_current(spark, f"{root}/forks")
-    merged = merge_upsert(stored, flat, gh.STAR_KEY, order_by=gh.FORK_ORDER, keep_newer=True)
-    sinks.write_version(merged, f"{root}/forks")
+    sinks.write_version(gh.latest_forks(flat if stored is None else stored.unionByName(flat)), f"{root}/forks")
     return sinks.read_current(spark, f"{root}/forks").drop("fetched_at")
 
 
@@ -287,8 +286,8 @@ SELECT repository_owner, repository_name, id, createdAt, owner.id AS owner_id,
        owner.login AS owner_login
 FROM repo_forks
 QUALIFY row_number() OVER (PARTITION BY repository_owner, repository_name, id
-                           ORDER BY fetched_at DESC, owner.id DESC NULLS LAST,
-                                    owner.login DESC NULLS LAST, createdAt DESC NULLS LAST) = 1
+                           ORDER BY fetched_at DESC, owner.id IS NULL, createdAt DESC,
+                                    owner.id NULLS LAST, owner.login NULLS LAST) = 1
 """
 
 WEEKLY_STARS_FORKS_SQL = f"""

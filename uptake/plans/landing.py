@@ -147,10 +147,9 @@ def run_download_assets(spark: SparkSession, data_dir: str, projects=config.DOWN
     work = work_dir or new_run_dir(spark, "assets")
     src = _events(spark, data_dir)
     landing.ingest_incremental(spark, src, f"{work}/landing", list(projects), start, end)
-    unified = landing.union_project_tables(spark, f"{work}/landing", schema=src.schema,
-                                           partition_cols=landing.PARTITION_COLS)
-    unified.select(*src.columns).write.mode("overwrite").parquet(f"{work}/downloads")
-    downloads = spark.read.schema(src.schema).parquet(f"{work}/downloads")
+    unified = landing.read_landing(spark, f"{work}/landing", src.schema)
+    sinks.write_version(unified.select(*src.columns), f"{work}/downloads")
+    downloads = sinks.read_current(spark, f"{work}/downloads", src.schema)
     sinks.write_version(dl.daily_stats(downloads), f"{work}/daily")
     daily = sinks.read_current(spark, f"{work}/daily")
     sinks.publish_serving(daily, f"{work}/serving")

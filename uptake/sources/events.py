@@ -3,9 +3,9 @@ event type, and normalisation of the open JSON payloads.
 
 The store is one Parquet dataset partitioned by ``type``.  A run reads events
 at or after the stored cursor (inclusive, so events sharing the cursor second
-are not lost), drops ids it already stored at or after the cursor (so a rerun,
-or a restart after a half-written run, adds nothing twice), appends, and only
-then stores the new cursor.
+are not lost), drops ids it already stored (so a rerun, or a restart after a
+half-written run, adds nothing twice, even if an event is listed again with
+another creation time), appends, and only then stores the new cursor.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from uptake.functions.columns import ts_lit, utc_from_iso
+from uptake.functions.columns import utc_from_iso
 from uptake.operators import github as gh
 from uptake.operators import incremental as inc
 from uptake.operators.merge import latest_per_key
@@ -42,6 +42,18 @@ def stored_cursor(spark: SparkSession, root: str):
     return dt.datetime.fromisoformat(text.strip()) if text else None
 
 
+def without_stored(batch: DataFrame, stored: DataFrame | None, keys: list[str]) -> DataFrame:
+    """The rows of a batch whose keys are not stored yet.
+
+    Ids grow with time, so the batch's range of ids lets the scan of the stored
+    keys skip most older files by their statistics.
+    """
+    if stored is None:
+        return batch
+    least, most = batch.agg(F.min("id"), F.max("id")).first()
+    return batch.join(stored.where(F.col("id").between(least, most)).select(*keys), keys, "left_anti")
+
+
 def load_events(spark: SparkSession, src: DataFrame, root: str,
                 initial: str = "1970-01-01T00:00:00Z") -> int:
     """One incremental run; returns the number of events added."""
@@ -50,13 +62,8 @@ def load_events(spark: SparkSession, src: DataFrame, root: str,
     if last is None:
         last = spark.range(1).select(utc_from_iso(F.lit(initial))).first()[0]
     rows = gh.event_rows(src)
-    batch = inc.cursor_filter(rows, "created_at", last, None, "max")
-    batch = latest_per_key(batch, ["id"], ["fetched_at"])
-    stored = read_events(spark, root)
-    if stored is not None:
-        seen = stored.where(F.col("created_at") >= ts_lit(last)).select("id")
-        batch = batch.join(seen, "id", "left_anti")
-    batch = sinks.written_once(batch.select(*STORE_SCHEMA.names), "new_events")
+    batch = without_stored(inc.cursor_filter(rows, "created_at", last, None, "max"), read_events(spark, root), ["id"])
+    batch = sinks.written_once(latest_per_key(batch, ["id"], ["fetched_at"]).select(*STORE_SCHEMA.names), "new_events")
     added = batch.count()
     if added:
         batch.write.mode("append").partitionBy("type").parquet(f"{root}/events")

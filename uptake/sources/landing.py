@@ -16,15 +16,16 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from uptake.functions.columns import ts_lit
 from uptake.operators.incremental import high_water_marks, select_after_marks
 from uptake.sources import fs
-from uptake.sources.sinks import replace_partition, write_partitions
+from uptake.sources.sinks import read_current, replace_partition, write_partitions, write_version, written_once
 
 PARTITION_COLS = ["landing_project", "load_id"]
 
@@ -41,10 +42,81 @@ def landing_schema(source_schema: T.StructType) -> T.StructType:
 
 
 def read_landing(spark: SparkSession, root: str, source_schema: T.StructType) -> DataFrame | None:
-    """The landing table, or ``None`` when nothing has been landed yet."""
+    """The landing table, or ``None`` when nothing has been landed yet.
+
+    Days that were repaired come from their repair, without what earlier loads
+    landed for them.
+    """
     if not fs.exists(spark, root):
         return None
-    return spark.read.schema(landing_schema(source_schema)).parquet(root)
+    schema = landing_schema(source_schema)
+    loads = spark.read.schema(schema).parquet(root)
+    days = repaired_days(spark, root)
+    if days is None:
+        return loads
+    day, last = F.to_date(loads["timestamp"]), days["last_load"]
+    loads = loads.join(days, (loads["landing_project"] == days["landing_project"]) & (day == days["download_date"])
+                       & (loads["load_id"] <= last), "left_anti")
+    rows = spark.read.schema(T.StructType([*schema.fields, T.StructField("repair_id", T.StringType())])).parquet(f"{_repairs(root)}/rows")
+    repaired = rows.join(days, (rows["landing_project"] == days["landing_project"]) & (rows["repair_id"] == days["repair_id"])
+                         & (F.to_date(rows["timestamp"]) == days["download_date"]), "left_semi")
+    return loads.unionByName(repaired.drop("repair_id"))
+
+
+def _repairs(root: str) -> str:
+    return f"{root.rstrip('/')}/_repairs"
+
+
+def repaired_days(spark: SparkSession, root: str) -> DataFrame | None:
+    """Each repaired project day with the repair that holds it and the last load it replaces."""
+    return read_current(spark, f"{_repairs(root)}/days")
+
+
+def day_fingerprints(rows: DataFrame, project: Column, columns: list[str]) -> DataFrame:
+    """Rows per project and day, with the sum of their hashes: equal for equal rows in any order."""
+    value = F.xxhash64(*[F.col(f"`{c}`") for c in columns]).cast("decimal(20,0)")
+    return (rows.groupBy(project.alias("landing_project"), F.to_date("timestamp").alias("download_date"))
+            .agg(F.count("*").alias("landed"), F.sum(value).alias("fingerprint")))
+
+
+def repair_landing(spark: SparkSession, src: DataFrame, root: str) -> DataFrame:
+    """Land every project day again that lacks rows of the source.
+
+    An incremental load skips rows that arrive behind its project's mark.  Days
+    are compared by fingerprints, so only those that differ are read whole.
+    Their rows are complete under a new name before one small pointer makes
+    them count: after a stop each day is the old one or the new one.  Rows
+    beyond a project's mark are left to its next load.
+
+    Returns project, download_date, landed_before and landed_after of each
+    replaced day.
+    """
+    landed = read_landing(spark, root, src.schema)
+    marks = landed.groupBy("landing_project").agg(F.max("timestamp").alias("_mark"), F.max("load_id").alias("load_id"))
+    due = (src.withColumn("landing_project", F.col("file.project")).join(marks, "landing_project")
+           .where(F.col("timestamp") <= F.col("_mark")).drop("_mark"))
+    have = day_fingerprints(landed, F.col("landing_project"), src.columns)
+    want = day_fingerprints(due, F.col("landing_project"), src.columns)
+    keys = ["landing_project", "download_date"]
+    same = F.coalesce((have["landed"] == want["landed"]) & (have["fingerprint"] == want["fingerprint"]), F.lit(False))
+    open_days = written_once(want.join(have, keys, "left").where(~same).join(marks, "landing_project").select(
+        *keys, F.coalesce(have["landed"], F.lit(0)).alias("landed_before"), F.col("load_id").alias("last_load")), "open_days")
+    repair_id = uuid.uuid4().hex
+    path = f"{_repairs(root)}/rows/repair_id={repair_id}"
+    if not open_days.isEmpty():
+        rows = due.withColumn("download_date", F.to_date("timestamp")).join(open_days.select(*keys), keys, "left_semi")
+        schema = landing_schema(src.schema)
+        rows.select(*schema.names).write.parquet(path)
+        known = repaired_days(spark, root)
+        days = open_days.select(*keys, "last_load", F.lit(repair_id).alias("repair_id"))
+        if known is not None:
+            days = days.unionByName(known.join(open_days, keys, "left_anti"))
+        write_version(days, f"{_repairs(root)}/days")
+        after = (spark.read.schema(schema).parquet(path).groupBy("landing_project", F.to_date("timestamp").alias("download_date"))
+                 .agg(F.count("*").alias("landed_after")))
+    else:
+        after = open_days.select(*keys, F.col("landed_before").alias("landed_after"))
+    return open_days.join(after, keys).select(F.col("landing_project").alias("project"), "download_date", "landed_before", "landed_after")
 
 
 def latest_loads(spark: SparkSession, root: str, source_schema: T.StructType,
@@ -118,6 +190,9 @@ def overwrite_project(spark: SparkSession, src: DataFrame, root: str, project: s
     counts as incomplete while its rows are being replaced.
     """
     load_id = load_id_for(end)
+    days = repaired_days(spark, root)
+    if days is not None:
+        write_version(days.where(F.col("landing_project") != F.lit(project)), f"{_repairs(root)}/days")
     others = {p: x for p, x in complete_loads(spark, root).items() if p != project}
     fs.write_text(spark, _state_path(root), json.dumps(others))
     rows = (src.where((F.col("file.project") == F.lit(project))

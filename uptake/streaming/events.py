@@ -1,9 +1,9 @@
 """Structured Streaming load of repository events, one table per type.
 
-Each micro-batch keeps the ids that no earlier batch has stored, so repeated
-listings load once and an event counts however late it arrives.  A batch is
-written under its batch id (dynamic overwrite) and does not look at its own
-rows, so a replayed micro-batch replaces them.
+Ids that were seen live in the stream's state, so a repeated listing is dropped
+without reading what is stored.  The table is written by Spark's file sink:
+readers see only the files of completed micro-batches, so a replayed one neither
+doubles an event nor leaves rows of its first attempt.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from uptake.functions.columns import utc_from_iso
-from uptake.sources import fs, sinks
+from uptake.sources import fs
 
 EVENT_SOURCE_SCHEMA = T.StructType([
     T.StructField("id", T.StringType()), T.StructField("type", T.StringType()),
@@ -31,7 +31,6 @@ STORED_SCHEMA = T.StructType([
     T.StructField("id", T.StringType()), T.StructField("created_at", T.TimestampNTZType()),
     T.StructField("actor_login", T.StringType()), T.StructField("repo_name", T.StringType()),
     T.StructField("payload", T.StringType()), T.StructField("type", T.StringType()),
-    T.StructField("batch_id", T.LongType()),
 ])
 
 
@@ -48,29 +47,30 @@ def parsed_events(events: DataFrame) -> DataFrame:
                          F.col("repo.name").alias("repo_name"), "payload")
 
 
-def store_unseen(batch: DataFrame, batch_id: int, root: str) -> None:
-    """Write the events of one micro-batch whose ids other batches have not stored."""
-    spark = batch.sparkSession
-    rows = parsed_events(batch).dropDuplicates(["id"])
-    if fs.exists(spark, root):
-        stored = spark.read.schema(STORED_SCHEMA).parquet(root)
-        seen = stored.where(F.col("batch_id") != batch_id).select("id")
-        rows = rows.join(seen, rows["id"].eqNullSafe(seen["id"]), "left_anti")
-    rows = rows.withColumn("batch_id", F.lit(batch_id).cast("long"))
-    # Types without new rows must lose what an earlier attempt wrote, which
-    # holds by itself: the same batch over the same stored ids gives the same rows.
-    sinks.write_partitions(rows, root, ["type", "batch_id"])
+def unseen_events(stream: DataFrame, lateness: str | None = None) -> DataFrame:
+    """Each event of the stream once, by id.
 
+    Without ``lateness`` every id is remembered for good and no event is too
+    late.  With it, such as ``"30 days"``, ids are forgotten once the newest
+    creation time is that far ahead, which bounds the state; events that
+    arrive later still are dropped.
+    """
+    rows = parsed_events(stream)
+    if lateness is None:
+        return rows.dropDuplicates(["id"])
+    timed = rows.withColumn("_event_time", F.try_to_timestamp(F.concat(F.col("created_at").cast("string"), F.lit("Z"))))
+    return timed.withWatermark("_event_time", lateness).dropDuplicatesWithinWatermark(["id"]).drop("_event_time")
 
-def stream_repo_events(stream: DataFrame, root: str, checkpoint: str,
-                       available_now: bool = True) -> StreamingQuery:
+
+def stream_repo_events(stream: DataFrame, root: str, checkpoint: str, available_now: bool = True,
+                       lateness: str | None = None) -> StreamingQuery:
     """Append each unseen event once to the table of its type."""
-    writer = (stream.writeStream.option("checkpointLocation", checkpoint)
-              .foreachBatch(lambda batch, batch_id: store_unseen(batch, batch_id, root)))
+    writer = (unseen_events(stream, lateness).select(*STORED_SCHEMA.names).writeStream.format("parquet")
+              .option("path", root).option("checkpointLocation", checkpoint).partitionBy("type"))
     return (writer.trigger(availableNow=True) if available_now else writer).start()
 
 
 def read_stored(spark: SparkSession, root: str) -> DataFrame:
     if not fs.exists(spark, root):
-        return spark.createDataFrame([], STORED_SCHEMA).drop("batch_id")
-    return spark.read.schema(STORED_SCHEMA).parquet(root).drop("batch_id")
+        return spark.createDataFrame([], STORED_SCHEMA)
+    return spark.read.schema(STORED_SCHEMA).parquet(root)
