@@ -110,6 +110,23 @@ def test_languages_are_told_apart_on_unseen_texts(spark):
     assert languages.identify_languages(_docs(spark, ["no model"]), None).first()["lang_pred"] == "und"
 
 
+def test_texts_unlike_all_languages_are_unfamiliar_and_mixed_ones_are_not(spark):
+    rng = random.Random(12)
+    rows = [(i, _words(rng, VOWELS[lang], 60), lang, "s", 1) for i in range(200) for lang in VOWELS]
+    strange = ["".join(rng.choice("qxzwvkjþðж") for _ in range(5)) for _ in range(100)]
+    texts = [_words(rng, VOWELS["aa"], 60), _words(rng, VOWELS["aa"], 30) + " " + _words(rng, VOWELS["bb"], 30), " ".join(strange), "xq", None, "123"]
+    model = languages.learn_languages(spark.createDataFrame(rows, DOCS))
+    got = languages.identify_languages(_docs(spark, texts), model).collect()
+    assert [r["unfamiliar"] for r in got] == [False, False, True, False, True, True]
+    docs = spark.createDataFrame(rows, DOCS).union(_docs(spark, texts).withColumn("doc_id", F.col("doc_id") + 1000))
+    kept = {r["doc_id"] for r in corpus_pipeline.known_language(spark, docs, "").where("doc_id >= 1000").collect()}
+    assert kept == {1000, 1001, 1003}
+
+
+def test_registers_follow_the_threshold():
+    assert neardup.registers_for(85) == 256 and neardup.registers_for(80) == 512
+
+
 @pytest.mark.parametrize("count", [1, 2, 4, 9, 40])
 def test_codewords_stay_far_apart(count):
     codes = languages.codewords(count)

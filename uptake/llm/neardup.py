@@ -30,8 +30,10 @@ from uptake.llm.text import mix, text_slices, word_hashes
 
 #: Words in a shingle, and the percentage of shared shingles that makes near duplicates.
 WORDS, PERCENT = 5, 80
-REGISTERS = 256
 BAND_WIDTH = 8
+#: Registers come in steps of this many, until at most this share of pairs at the threshold meets in no band.
+REGISTERS = 256
+MISSED_PAIRS = 5e-5
 #: Base of the register spacing: with values this close, registers of different minima rarely agree.
 SPACING = 1.001
 RATE = 20.0
@@ -69,19 +71,27 @@ def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
                 yield np.empty(0, np.uint64)
 
 
-def _coefficients() -> tuple[np.ndarray, np.ndarray]:
-    seeds = mix(np.arange(1, 2 * REGISTERS + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
-    return (seeds[:REGISTERS] >> np.uint64(32)).astype(np.uint32) | np.uint32(1), (seeds[REGISTERS:] >> np.uint64(32)).astype(np.uint32)
+def registers_for(percent: int) -> int:
+    """The number of registers that finds nearly all pairs of this similarity."""
+    count = REGISTERS
+    while (1 - (percent / 100) ** BAND_WIDTH) ** (count // BAND_WIDTH) > MISSED_PAIRS:
+        count += REGISTERS
+    return count
+
+
+def _coefficients(count: int) -> tuple[np.ndarray, np.ndarray]:
+    seeds = mix(np.arange(1, 2 * count + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
+    return (seeds[:count] >> np.uint64(32)).astype(np.uint32) | np.uint32(1), (seeds[count:] >> np.uint64(32)).astype(np.uint32)
 
 
-def sketch(sets: list[np.ndarray]) -> np.ndarray:
-    """Registers (one row of ``REGISTERS`` 16-bit values per set) of non-empty sets."""
-    factors, shifts = _coefficients()
+def sketch(sets: list[np.ndarray], count: int = REGISTERS) -> np.ndarray:
+    """Registers (one row of ``count`` 16-bit values per set) of non-empty sets."""
+    factors, shifts = _coefficients(count)
     values = (np.concatenate(sets) >> np.uint64(32)).astype(np.uint32)
     starts = np.cumsum([0] + [len(s) for s in sets[:-1]])
-    least = np.empty((REGISTERS, len(sets)), np.uint32)
+    least = np.empty((count, len(sets)), np.uint32)
     room = np.empty_like(values)
-    for i in range(REGISTERS):
+    for i in range(count):
         np.multiply(values, factors[i], out=room)
         np.add(room, shifts[i], out=room)
         np.minimum.reduceat(room, starts, out=least[i])
@@ -96,7 +106,7 @@ def _band_hashes(registers: np.ndarray) -> np.ndarray:
     return mix((mix(bands + np.uint64(1)) * factors).sum(axis=2, dtype=np.uint64) + which).view(np.int64)
 
 
-def _sketches(width: int):
+def _sketches(width: int, count: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first in range(0, batch.num_rows, 500):
@@ -105,7 +115,7 @@ def _sketches(width: int):
                 full = [i for i, s in enumerate(sets) if len(s)]
                 nodes, registers, bands = ([None] * len(sets) for _ in range(3))
                 if full:
-                    rows = sketch([sets[i] for i in full])
+                    rows = sketch([sets[i] for i in full], count)
                     for i, row, keys in zip(full, rows, _band_hashes(rows)):
                         nodes[i] = int.from_bytes(hashlib.blake2b(sets[i], digest_size=8).digest(), "little", signed=True)
                         registers[i], bands[i] = row.tobytes(), keys
@@ -199,7 +209,7 @@ def _block_links(percent: int):
         left = np.flatnonzero(blocks == blocks.min())
         right = np.flatnonzero(blocks == blocks.max())
         limit = percent / 100
-        lowest = limit - ERRORS_BELOW * np.sqrt(limit * (1 - limit) / REGISTERS)
+        lowest = limit - ERRORS_BELOW * np.sqrt(limit * (1 - limit) / registers.shape[1])
         likely = estimated_jaccard(registers[left], registers[right], sizes[left], sizes[right]) >= lowest
         likely &= nodes[left][:, None] != nodes[right][None, :]
         left, right = left[likely.any(axis=1)], right[likely.any(axis=0)]
@@ -229,7 +239,7 @@ def near_duplicates(docs: DataFrame, width: int = WORDS, percent: int = PERCENT)
     of an empty table: none.  Rows with the same text are one class whatever
     their doc_id; repeated rows are repeated in the result; a NULL doc_id
     counts as larger than all others.  Two similar classes are missed only if
-    no band agrees (about 4 in 100,000 at a similarity of 0.85, 2 in 1,000 at 0.8).
+    no band agrees: at most 5 in 100,000 at the threshold, and ever fewer above it.
     """
     component = F.coalesce("component_id", "doc_id")
     return _grouped(docs, width, percent).select(
@@ -241,7 +251,7 @@ def _grouped(docs: DataFrame, width: int, percent: int) -> DataFrame:
     """Each row's id, text key and shingle count with its group (NULL without shingles)."""
     sketches = stored(
         docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_key"), F.col("text").cast("string"))
-        .mapInArrow(_sketches(width), _SKETCH_SCHEMA), "neardup-sketches")
+        .mapInArrow(_sketches(width, registers_for(percent)), _SKETCH_SCHEMA), "neardup-sketches")
     classes = stored(
         sketches.where("node is not null").groupBy("node").agg(
             F.min("doc_id").alias("doc_id"),

@@ -40,7 +40,7 @@ BUCKET_KEYS = 1 << 22
 KEY_BYTES = 5
 
 _ROW_SCHEMA = "doc_id long, text_key long, n_shingles long, node long"
-_PART_SCHEMA = "bucket int, keys binary, nodes binary, a binary, b binary"
+_PART_SCHEMA = "bucket int, keys binary, nodes binary, counts binary, a binary, b binary"
 _EDGES = pa.schema([("a", pa.int64()), ("b", pa.int64())])
 
 
@@ -117,13 +117,18 @@ def _parts(width: int, percent: int, classes: list[int], buckets: int):
         # Sorted keys lie bucket by bucket.
         cuts = np.searchsorted(((keys >> np.uint64(32)) * np.uint64(buckets)) >> np.uint64(32), np.arange(buckets + 1, dtype=np.uint64))
         full = np.flatnonzero(np.diff(cuts))
-        keys = keys.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :KEY_BYTES]
+        short = keys.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :KEY_BYTES]
+        packs = []
+        for low, high in zip(cuts[full], cuts[full + 1]):
+            # A set names itself once for all of its keys in the bucket.
+            order = low + np.argsort(nodes[low:high], kind="stable")
+            own, counts = np.unique(nodes[order], return_counts=True)
+            packs.append((short[order].tobytes(), own.tobytes(), counts.astype(np.int32).tobytes()))
         spread = np.array_split(np.arange(links.shape[1]), len(full))
         return pa.RecordBatch.from_arrays([
-            pa.array(full, pa.int32()),
-            *[pa.array([column[cuts[i]:cuts[i + 1]].tobytes() for i in full], pa.binary()) for column in (keys, nodes)],
+            pa.array(full, pa.int32()), *[pa.array(column, pa.binary()) for column in zip(*packs)],
             *[pa.array([side[part].tobytes() for part in spread], pa.binary()) for side in links],
-        ], names=["bucket", "keys", "nodes", "a", "b"])
+        ], names=["bucket", "keys", "nodes", "counts", "a", "b"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys, nodes, held, seen = [], [], 0, set()
@@ -149,7 +154,8 @@ def _joined(column: pa.ChunkedArray, kind: type) -> np.ndarray:
 
 
 def _edges_of_bucket(table: pa.Table) -> pa.Table:
-    short, nodes = _joined(table.column("keys"), np.uint8).reshape(-1, KEY_BYTES), _joined(table.column("nodes"), np.int64)
+    short = _joined(table.column("keys"), np.uint8).reshape(-1, KEY_BYTES)
+    nodes = np.repeat(_joined(table.column("nodes"), np.int64), _joined(table.column("counts"), np.int32))
     keys = np.pad(short, ((0, 0), (0, 8 - KEY_BYTES))).view("<u8").ravel()
     known = np.stack([_joined(table.column(side), np.int64) for side in "ab"])
     return pa.table(list(np.concatenate([_shared(keys, nodes)[2], known], axis=1)), schema=_EDGES)
