@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from uptake.llm.languages import UNDETERMINED, identify_languages, learn_languages
+from uptake.llm.languages import identify_languages, learn_languages
 from uptake.llm.neardup import keep_first_of_each_group
 from uptake.llm.packing import pack_documents
 from uptake.llm.storage import stored
@@ -29,19 +29,19 @@ def _as_before(judged: DataFrame, docs: DataFrame) -> DataFrame:
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents in no language: NULL, empty and letterless texts."""
+    """Drop documents in no known language: NULL and letterless texts, and those unlike all examples."""
     model = learn_languages(docs)
     if model is None:
         # Without any known language there is nothing to tell apart, but letters still show a text.
         return docs.where(F.col("text").rlike(r"\p{L}"))
     judged = identify_languages(_text_and_rest(docs), model)
-    return _as_before(judged.where(F.col("lang_pred") != UNDETERMINED), docs)
+    return _as_before(judged.where("not unfamiliar"), docs)
 
 
 def not_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that read more like the toxic examples than like the clean ones."""
-    index = learn_toxicity(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    return _as_before(score_toxicity(_text_and_rest(docs), index).where("predicted = 0"), docs)
+    model = learn_toxicity(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
+    return _as_before(score_toxicity(_text_and_rest(docs), model).where("predicted = 0"), docs)
 
 
 def no_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ import os
 
 import duckdb
 
-TABLES = ["file_downloads", "repo_issues", "comment_reactions", "stargazers", "repo_forks",
+TABLES = ["file_downloads", "orders", "documents", "repo_issues", "comment_reactions", "stargazers", "repo_forks",
           "repo_events", "hn_stories", "hn_comments", "search_trends", "api_pages", "db_family"]
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from tests.compare import assert_same, plan_text
 from uptake.operators import incremental as inc
 from uptake.plans import landing as jobs
 from uptake.operators.downloads import daily_stats
+from uptake.schemas import DOWNLOAD_SCHEMA
 from uptake.sources import landing, sinks
 from uptake.sources.tables import read_table
 
@@ -142,13 +144,30 @@ def test_routed_types_get_one_view_each(spark, sf_small, scratch):
         assert spark.table("ev_" + t).count() == n
 
 
-def test_materialize_with_project_day_partitions(spark, sf_small, scratch):
+def test_a_batch_replaces_only_the_project_days_it_touches(spark, scratch):
+    # Made up: two projects on one day, and a late download of the first.
+    def row(project):
+        return {"timestamp": dt.datetime(2025, 1, 5), "project": project}
+    rows = [row("a"), row("b"), row(None)]
+    events = spark.createDataFrame(rows, DOWNLOAD_SCHEMA)
+    sinks.build_daily(events, f"{scratch}/daily")
+
+    def files():
+        return {os.path.relpath(os.path.join(d, f), scratch) for d, _, fs in os.walk(scratch) for f in fs if f.endswith(".parquet")}
+    before = files()
+    batch = spark.createDataFrame([row("a")], DOWNLOAD_SCHEMA)
+    got = sinks.materialize_daily(events.unionByName(batch), batch, f"{scratch}/daily")
+    assert {r["project"]: r["daily_download_sum"] for r in got.collect()} == {"a": 2, "b": 1, None: 1}
+    assert {f.split("/")[1] for f in before - files()} == {"project=a"}
+
+
+def test_materialize_with_day_partitions(spark, sf_small, scratch):
     src = read_table(spark, sf_small, "file_downloads")
     early = src.where(F.col("timestamp") < F.lit(dt.datetime(2025, 1, 20)))
     target = f"{scratch}/daily"
-    sinks.build_daily(early, target, sinks.PROJECT_DAY_PARTITIONS)
+    sinks.build_daily(early, target, sinks.DAY_PARTITIONS)
     batch = src.where(F.col("timestamp") >= F.lit(dt.datetime(2025, 1, 20)))
-    sinks.materialize_daily(src, batch, target, sinks.PROJECT_DAY_PARTITIONS)
+    sinks.materialize_daily(src, batch, target, sinks.DAY_PARTITIONS)
     _assert_equal_rows(sinks.read_daily(spark, target), daily_stats(src))
 
 

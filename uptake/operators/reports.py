@@ -61,6 +61,23 @@ def project_years(weekly: DataFrame) -> DataFrame:
     return weekly.select("project", "year").distinct()
 
 
+def download_totals(events: DataFrame) -> DataFrame:
+    """Downloads by project and year, by project, by year and overall, told apart by ``level``.
+
+    The events are counted once, by project and calendar year; the other levels
+    add these counts up.  NULL is a project of its own.  ``all`` has a row even
+    without any event.
+    """
+    counts = events.groupBy("project", F.year(F.to_date("timestamp")).cast("long").alias("year")).agg(F.count("*").alias("n"))
+    nothing = events.sparkSession.range(1).select(
+        F.lit(None).cast("string").alias("project"), F.lit(None).cast("long").alias("year"), F.lit(0).cast("long").alias("n"))
+    both = counts.withColumn("real", F.lit(True)).unionByName(nothing.withColumn("real", F.lit(False)))
+    level = F.element_at(F.array(*map(F.lit, ["project_year", "project", "year", "all"])), F.col("grouping") + 1)
+    totals = both.groupingSets([["project", "year"], ["project"], ["year"], []], "project", "year").agg(
+        F.grouping_id("project", "year").cast("int").alias("grouping"), F.sum("n").alias("downloads"), F.max("real").alias("real"))
+    return totals.where("real or grouping = 3").select(level.alias("level"), "project", "year", "downloads")
+
+
 def filter_project_year(weekly: DataFrame, project: str = "%", year: str = "%") -> DataFrame:
     """Keep weekly rows whose project matches the ``LIKE`` pattern and whose week
     start's year, as text, matches the year pattern."""

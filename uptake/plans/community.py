@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from uptake.operators import hackernews as hn
 from uptake.operators import sentiment as sm
+from uptake.operators import threads
 from uptake.operators import trends as tr
 from uptake.plans import config
 from uptake.plans import github as code_host
@@ -54,6 +55,11 @@ def load_story_comments(spark: SparkSession, data_dir: str, scorer=None,
     return spark.read.parquet(f"{root}/comments")
 
 
+def comment_threads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The thread, depth and number of replies of every story comment."""
+    return threads.comment_threads(read_table(spark, data_dir, "hn_comments"))
+
+
 def score_comment_sentiment(spark: SparkSession, data_dir: str, scorer=None) -> DataFrame:
     """Every comment with a sentiment score from ``scorer``, else from the model
     learned from all comments."""

@@ -70,7 +70,20 @@ def weekly_downloads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refresh_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest download date in the daily table."""
-    return rp.refresh_date(daily_table(spark, data_dir))
+    return rp.refresh_date(_events(spark, data_dir).select(F.to_date("timestamp").alias("download_date")))
+
+
+def download_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All totals of the report selectors at once."""
+    return rp.download_totals(_events(spark, data_dir))
+
+
+DOWNLOAD_TOTALS_SQL = """
+SELECT ['project_year', 'project', 'year', 'all'][1 + grouping(project, year)] AS level, project, year,
+       CAST(count(*) AS BIGINT) AS downloads
+FROM (SELECT project, year("timestamp") AS year FROM file_downloads)
+GROUP BY GROUPING SETS ((project, year), (project), (year), ())
+"""
 
 
 def project_years(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 from uptake.operators import conform as cf
 from uptake.operators import incremental as inc
 from uptake.session import new_run_dir
-from uptake.sources import sql
+from uptake.sources import ranges, sql
 from uptake.sources.tables import read_table
 
 # The family table as its source database describes it.
@@ -45,6 +45,13 @@ def _family(spark, data_dir) -> DataFrame:
     return read_table(spark, data_dir, "db_family")
 
 
+def balanced_table_ranges(spark: SparkSession, data_dir: str, column: str = "updated", count: int = 8) -> DataFrame:
+    """Read the family table in ranges of similar size and report what each holds."""
+    family = _family(spark, data_dir)
+    points = ranges.split_points(family, column, count)
+    return ranges.range_sizes(ranges.read_in_ranges(family.where, column, points), column)
+
+
 def load_sql_table_incremental(spark: SparkSession, data_dir: str,
                                initial=dt.datetime(2024, 6, 1), runs: int = 2,
                                work_dir: str | None = None) -> DataFrame:

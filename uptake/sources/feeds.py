@@ -24,13 +24,13 @@ from uptake.sources.rest import Paginator, Transport, fetch_pages
 #: Where a feed starts that has no stored event yet.
 FIRST_CURSOR = "1970-01-01T00:00:00Z"
 EVENT_KEY = ["repo_name", "id"]
-LISTED = T.ArrayType(T.StructType.fromDDL(
-    "id string, type string, created_at string, actor struct<login: string>, payload string"))
-STORED = T.StructType.fromDDL("id string, created_at timestamp_ntz, actor_login string, repo_name string, payload string, type string")
+LISTED = "array<struct<id: string, type: string, created_at: string, actor: struct<login: string>, payload: string>>"
+STORED = T.StructType([T.StructField(name, T.TimestampNTZType() if name == "created_at" else T.StringType())
+                       for name in ("id", "created_at", "actor_login", "repo_name", "payload", "type")])
 
 #: A chain ends at a page with an event before its cursor, at an empty page or without a next link.
 FEED_PAGES = Paginator(kind="header_link", records_path="$", stop=f"""
-    exists(from_json(body, '{LISTED.simpleString()}'), e -> try_to_timestamp(e.created_at) < try_to_timestamp(cursor))""")
+    exists(from_json(body, '{LISTED}'), e -> try_to_timestamp(e.created_at) < try_to_timestamp(cursor))""")
 
 
 def stored_events(spark: SparkSession, root: str) -> DataFrame | None:

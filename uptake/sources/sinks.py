@@ -175,12 +175,13 @@ def export_daily_parquet(events: DataFrame, project: str, first, last, root: str
     return written
 
 
-# The daily table is laid out by day, each day's files sorted by project.
-# A (project, day) group lives in exactly one day partition and readers skip
-# other projects through the files' min/max statistics; one directory per
-# project and day would instead create a file per tiny group (hundreds of
-# thousands of projects times every day).
-DAILY_PARTITIONS = ["download_date"]
+# The daily table has a directory per project and day, so a batch replaces
+# exactly the groups it touches.
+PROJECT_DAY_PARTITIONS = ["project", "download_date"]
+# With hundreds of thousands of projects, that is a file per tiny group.  In this
+# layout a day's files are sorted by project, readers skip other projects
+# through the files' statistics, and a batch replaces whole days.
+DAY_PARTITIONS = ["download_date"]
 
 
 def daily_table_schema() -> T.StructType:
@@ -200,35 +201,35 @@ def read_daily(spark: SparkSession, target: str) -> DataFrame:
     return spark.read.schema(daily_table_schema()).parquet(target).select(*DAILY_COLUMNS)
 
 
-# The other layout: a directory per (project, day).  Only sensible when the
-# number of projects is small; then a touched group is replaced directly.
-PROJECT_DAY_PARTITIONS = ["project", "download_date"]
-
-
-def _write_daily(daily: DataFrame, target: str, partition_by: list[str] = DAILY_PARTITIONS) -> None:
+def _write_daily(daily: DataFrame, target: str, partition_by: list[str]) -> None:
     laid_out = clustered(daily, partition_by).sortWithinPartitions("download_date", "project")
     write_partitions(laid_out, target, partition_by, cluster=False)
 
 
-def build_daily(events: DataFrame, target: str, partition_by: list[str] = DAILY_PARTITIONS) -> None:
-    """(Re)build the stored daily table from ``events`` (by default one
-    partition per day; ``PROJECT_DAY_PARTITIONS`` for one per project and day)."""
+def build_daily(events: DataFrame, target: str, partition_by: list[str] = PROJECT_DAY_PARTITIONS) -> None:
+    """(Re)build the stored daily table from ``events``, with a partition per
+    project and day, or with ``DAY_PARTITIONS`` per day."""
     _write_daily(daily_stats(events), target, partition_by)
 
 
 def materialize_daily(landed: DataFrame, batch: DataFrame, target: str,
-                      partition_by: list[str] = DAILY_PARTITIONS) -> DataFrame:
+                      partition_by: list[str] = PROJECT_DAY_PARTITIONS) -> DataFrame:
     """Bring the stored daily table up to date after ``batch`` has been landed.
 
-    The days the batch touches are counted again from all their landed rows and
-    replaced whole; other days are neither read nor written.  Late rows for old
-    days simply touch old days.  The daily ``id`` is never used to merge.
-    Rerunning the same batch gives the same table.
+    The partitions that the batch touches are counted again from all their landed
+    rows and replaced whole; no others are written, and other days aren't read.
+    Late rows for old days simply touch old days.  The daily ``id`` is never
+    used to merge.  Rerunning the same batch gives the same table.
     """
     spark = landed.sparkSession
     # One value per touched day, as literals: the landed scan reads only those days.
     days = [r[0] for r in batch.select(F.to_date("timestamp")).distinct().collect()]
-    _write_daily(daily_stats(landed.where(_on_days(landed, days))), target, partition_by)
+    rows = landed.where(_on_days(landed, days))
+    if "project" in partition_by:
+        touched = batch.select(F.col("project").alias("_project"), F.to_date("timestamp").alias("_day")).distinct()
+        rows = rows.join(touched, F.col("project").eqNullSafe(F.col("_project"))
+                         & F.to_date("timestamp").eqNullSafe(F.col("_day")), "left_semi")
+    _write_daily(daily_stats(rows), target, partition_by)
     return read_daily(spark, target)
 
 
