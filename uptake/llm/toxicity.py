@@ -33,10 +33,10 @@ BLOCK = 64
 #: Blocks whose postings are skipped together.
 SHELF = 16
 #: The most frequent fragments are compared as a matrix, block by block; all others through their postings.
-FREQUENT = 3072
+FREQUENT = 1024
 NEIGHBOURS = 15
 #: Texts compared at once, and the most promising blocks that each meets first.
-BATCH = 512
+BATCH = 256
 FIRST_BLOCKS = 2
 #: Rounding can't move a cosine further than this.
 SLACK = 1e-5
@@ -62,8 +62,8 @@ class ExampleIndex:
         """Travel without what the fields can rebuild."""
         return ExampleIndex, (self.fragments, self.strengths, self.doc_ids, self.labels, self.starts, self.terms, self.weights)
 
-    @cached_property
     def owners(self) -> np.ndarray:
+        """The example of each weight."""
         return np.repeat(np.arange(len(self.labels), dtype=np.int32), np.diff(self.starts))
 
     @cached_property
@@ -98,9 +98,9 @@ class ExampleIndex:
     def matrix(self) -> np.ndarray:
         """The examples' weights of the frequent fragments."""
         columns = self.columns[self.terms]
-        inside = columns >= 0
+        inside = np.flatnonzero(columns >= 0)
         matrix = np.zeros((len(self.labels), min(FREQUENT, len(self.fragments))), np.float32)
-        matrix[self.owners[inside], columns[inside]] = self.weights[inside]
+        matrix[self.owners()[inside], columns[inside]] = self.weights[inside]
         return matrix
 
     @cached_property
@@ -109,9 +109,10 @@ class ExampleIndex:
         64-bit number holds the example and the weight."""
         others = np.flatnonzero(self.columns[self.terms] < 0)
         others = others[np.argsort(self.terms[others], kind="stable")]
-        pairs = np.stack([self.owners[others], self.weights[others].view(np.int32)], axis=1)
+        pairs = np.empty((len(others), 2), np.int32)
+        pairs[:, 0], pairs[:, 1] = self.owners()[others], self.weights[others].view(np.int32)
         shelves = -(-len(self.labels) // (BLOCK * SHELF))
-        places = self.terms[others].astype(np.int64) * shelves + self.owners[others] // (BLOCK * SHELF)
+        places = self.terms[others] * np.int64(shelves) + pairs[:, 0] // (BLOCK * SHELF)
         cuts = np.append(0, np.cumsum(np.bincount(places, minlength=len(self.fragments) * shelves))).astype(np.int32)
         return np.stack([cuts[:-1], cuts[1:]], axis=1).reshape(-1, shelves, 2), pairs.view(np.int64).ravel()
 
@@ -129,7 +130,8 @@ class ExampleIndex:
 
         ``leave_out`` names for each vector an example that it isn't compared with.
         """
-        highest, scale = self.highest
+        # Building the postings takes the most memory for a while, so they come first.
+        _, (highest, scale) = self.postings, self.highest
         while some := list(islice(vectors, BATCH)):
             own = np.array(list(islice(leave_out, len(some)))) if leave_out else None
             bounds = np.stack([(weights * scale[found]).astype(np.float32) @ highest[found].astype(np.float32) for found, weights in some])
