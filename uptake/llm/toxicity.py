@@ -358,7 +358,7 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = EXAMPLES
     known = spark.sparkContext.broadcast((fragments, strengths))
     rows = examples.mapInArrow(_example_vectors(known), "doc_id long, toxic int, terms binary, weights binary").toArrow().sort_by("doc_id")
     shared = spark.sparkContext.broadcast(index_examples(fragments, strengths, rows))
-    voted = examples.mapInArrow(_votes(shared), "toxic int, vote double").toArrow()
+    voted = examples.select("doc_id", "toxic").mapInArrow(_votes(shared), "toxic int, vote double").toArrow()
     return _calibrated(shared, voted, {k: counts[k] / size[k] for k in size})
 
 
