@@ -62,6 +62,11 @@ class ExampleIndex:
         """Travel without what the fields can rebuild."""
         return ExampleIndex, (self.fragments, self.strengths, self.doc_ids, self.labels, self.starts, self.terms, self.weights)
 
+    def release(self) -> None:
+        """Forget what can be built again; idle workers keep the index itself."""
+        for name in ("highest", "slots", "columns", "matrix", "postings"):
+            self.__dict__.pop(name, None)
+
     def owners(self) -> np.ndarray:
         """The example of each weight."""
         return np.repeat(np.arange(len(self.labels), dtype=np.int32), np.diff(self.starts))
@@ -326,6 +331,7 @@ def _votes(shared: Broadcast):
             vectors = ((index.terms[a:b], index.weights[a:b]) for a, b in zip(index.starts[own], index.starts[np.array(own, int) + 1]))
             votes = [index.vote(*found) if len(found[0]) else None for found in index.nearest(vectors, iter(own))]
             yield pa.RecordBatch.from_arrays([batch.column("toxic"), pa.array(votes, pa.float64())], names=["toxic", "vote"])
+        index.release()
     return run
 
 
