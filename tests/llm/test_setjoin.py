@@ -6,6 +6,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from uptake.llm import setjoin
@@ -99,3 +100,19 @@ def test_the_documents_job_links_four_fifths_of_five_word_shingles(spark, tmp_pa
     spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
     got = {r["doc_id"]: r["component_id"] for r in setjoin.similar_documents(spark, str(tmp_path)).collect()}
     assert got == dict(enumerate(_groups([_shingles(t, 5) for t in texts], 80)))
+
+
+def test_texts_that_only_share_passages_are_set_aside(spark):
+    # Made up: sixty texts take a quarter of their words from one text, so each shares a part with many others; two are copies but for a word.
+    rng = random.Random(4)
+    words = lambda count: [f"w{rng.randrange(10 ** 9)}" for _ in range(count)]
+    common = words(100)
+    texts = [" ".join(common + words(300)) for _ in range(60)]
+    texts.append(texts[7] + " end")
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    classes = spark.createDataFrame(
+        [(setjoin._node(s), len(s), (i, i)) for i, s in enumerate(setjoin.shingle_sets(pa.array(texts), 5))],
+        "node long, n_shingles long, chosen struct<text_key: long, doc: long>")
+    paired = setjoin._with_partners(docs, classes, 61 * 400, 5, 80).collect()
+    assert sorted(row["doc"] for row in paired) == [7, 60]
+    assert {r["doc_id"]: r["component_id"] for r in setjoin.similarity_groups(docs).collect()} == {i: i for i in range(60)} | {60: 7}

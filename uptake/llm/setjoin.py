@@ -1,22 +1,24 @@
 """Exact similarity join of documents by their word n-grams.
 
-1. Each document becomes the set of its distinct word shingles.  Similar sets
-   differ in a bounded number of shingles, so if both are cut into more parts
-   than that, some part is the same in both.  Sets that share a part become
-   neighbours, and connected neighbours a cluster; no similar pair is lost.
-2. A cluster is joined in blocks of bounded size.  Each block has an index of its
+1. Each document becomes the set of its distinct word shingles.  A set with more
+   shingles to itself than similar sets may differ in has no partner, and is done.
+   Counting how far a fixed part of all shingles is spread finds most such sets.
+2. Similar sets differ in a bounded number of shingles, so if both are cut into
+   more parts than that, some part is the same in both.  Sets that share a part
+   become neighbours, and connected neighbours a cluster; no similar pair is lost.
+3. A cluster is joined in blocks of bounded size.  Each block has an index of its
    shingles whose lists are ordered by position, so a probe skips all entries
    too far back to belong to a similar set.
-3. A set that hardly differs from one already answered takes over its overlaps,
+4. A set that hardly differs from one already answered takes over its overlaps,
    corrected by the few shingles that differ.
-4. Large clusters are mostly one group after the join within blocks.  Only the
+5. Large clusters are mostly one group after the join within blocks.  Only the
    sets outside of a cluster's largest group then meet the other blocks.
 """
 
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -40,7 +42,8 @@ BUCKET_KEYS = 1 << 22
 KEY_BYTES = 5
 
 _ROW_SCHEMA = "doc_id long, text_key long, n_shingles long, node long"
-_PART_SCHEMA = "bucket int, keys binary, nodes binary, counts binary, a binary, b binary"
+_PACK_SCHEMA = "bucket int, keys binary, nodes binary, counts binary"
+_PART_SCHEMA = f"{_PACK_SCHEMA}, a binary, b binary"
 _EDGES = pa.schema([("a", pa.int64()), ("b", pa.int64())])
 
 
@@ -110,42 +113,87 @@ def _shared(keys: np.ndarray, nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return keys[first], least, np.unique(np.stack([nodes[linked], ahead[linked]]), axis=1)
 
 
+def _chunks(batches: Iterator[pa.RecordBatch], width: int, keys_of: Callable[[np.ndarray], np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Keys of the texts' sets, each with its set, about CHUNK_KEYS at a time; copies of a set count once in a chunk."""
+    keys, nodes, held, seen = [], [], 0, set()
+
+    def chunk() -> tuple[np.ndarray, np.ndarray]:
+        return np.concatenate(keys), np.repeat(np.array(nodes, np.int64), [len(k) for k in keys])
+
+    for batch in batches:
+        for shingles in shingle_sets(batch.column("text"), width):
+            node = _node(shingles) if len(shingles) else None
+            if node is None or node in seen:
+                continue
+            seen.add(node)
+            keys.append(keys_of(shingles))
+            nodes.append(node)
+            held += len(keys[-1])
+            if held >= CHUNK_KEYS:
+                yield chunk()
+                keys, nodes, held, seen = [], [], 0, set()
+    if held:
+        yield chunk()
+
+
+def _packed(keys: np.ndarray, nodes: np.ndarray, buckets: int) -> dict[str, pa.Array]:
+    """Ascending keys and their sets, as one row per bucket."""
+    # Sorted keys lie bucket by bucket.
+    cuts = np.searchsorted(((keys >> np.uint64(32)) * np.uint64(buckets)) >> np.uint64(32), np.arange(buckets + 1, dtype=np.uint64))
+    full = np.flatnonzero(np.diff(cuts))
+    short = keys.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :KEY_BYTES]
+    packs = []
+    for low, high in zip(cuts[full], cuts[full + 1]):
+        # A set names itself once for all of its keys in the bucket.
+        order = low + np.argsort(nodes[low:high], kind="stable")
+        own, counts = np.unique(nodes[order], return_counts=True)
+        packs.append((short[order].tobytes(), own.tobytes(), counts.astype(np.int32).tobytes()))
+    return {"bucket": pa.array(full, pa.int32())} | {
+        name: pa.array(column, pa.binary()) for name, column in zip(("keys", "nodes", "counts"), zip(*packs))}
+
+
+def _unpacked(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    short = _joined(table.column("keys"), np.uint8).reshape(-1, KEY_BYTES)
+    nodes = np.repeat(_joined(table.column("nodes"), np.int64), _joined(table.column("counts"), np.int32))
+    return np.pad(short, ((0, 0), (0, 8 - KEY_BYTES))).view("<u8").ravel(), nodes
+
+
+def watched_shingles(shingles: np.ndarray, percent: int) -> np.ndarray:
+    """The shingles whose spread is counted: the same ones in every set, twice the share that similar sets may differ in."""
+    return shingles[(shingles & np.uint64(1023)) < np.uint64(1024 * 2 * (100 - percent) // 100 + 1)]
+
+
+def _watched(width: int, percent: int, buckets: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for keys, nodes in _chunks(batches, width, lambda shingles: watched_shingles(shingles, percent)):
+            order = np.argsort(keys)
+            keys, nodes = keys[order], nodes[order]
+            # Two sets are enough to show that a shingle is shared.
+            third = np.concatenate([[False, False], keys[2:] == keys[:-2]])[:len(keys)]
+            yield pa.RecordBatch.from_pydict(_packed(keys[~third], nodes[~third], buckets))
+    return run
+
+
+def _lone_of_bucket(table: pa.Table) -> pa.Table:
+    """How many shingles of the bucket each set has to itself."""
+    keys, nodes = _unpacked(table)
+    order = np.argsort(keys)
+    keys, nodes = keys[order], nodes[order]
+    starts = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
+    least = np.minimum.reduceat(nodes, starts)
+    own, counts = np.unique(least[least == np.maximum.reduceat(nodes, starts)], return_counts=True)
+    return pa.table({"node": own, "lone": counts.astype(np.int64)})
+
+
 def _parts(width: int, percent: int, classes: list[int], buckets: int):
     """Part keys with their sets, packed by bucket; a key common in a task leaves it once."""
-    def packed(keys: np.ndarray, nodes: np.ndarray) -> pa.RecordBatch:
-        keys, nodes, links = _shared(keys, nodes)
-        # Sorted keys lie bucket by bucket.
-        cuts = np.searchsorted(((keys >> np.uint64(32)) * np.uint64(buckets)) >> np.uint64(32), np.arange(buckets + 1, dtype=np.uint64))
-        full = np.flatnonzero(np.diff(cuts))
-        short = keys.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :KEY_BYTES]
-        packs = []
-        for low, high in zip(cuts[full], cuts[full + 1]):
-            # A set names itself once for all of its keys in the bucket.
-            order = low + np.argsort(nodes[low:high], kind="stable")
-            own, counts = np.unique(nodes[order], return_counts=True)
-            packs.append((short[order].tobytes(), own.tobytes(), counts.astype(np.int32).tobytes()))
-        spread = np.array_split(np.arange(links.shape[1]), len(full))
-        return pa.RecordBatch.from_arrays([
-            pa.array(full, pa.int32()), *[pa.array(column, pa.binary()) for column in zip(*packs)],
-            *[pa.array([side[part].tobytes() for part in spread], pa.binary()) for side in links],
-        ], names=["bucket", "keys", "nodes", "counts", "a", "b"])
-
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, nodes, held, seen = [], [], 0, set()
-        for batch in batches:
-            for shingles in shingle_sets(batch.column("text"), width):
-                node = _node(shingles) if len(shingles) else None
-                if node is None or node in seen:
-                    continue
-                seen.add(node)
-                keys.append(part_keys(shingles, percent, classes))
-                nodes.append(node)
-                held += len(keys[-1])
-                if held >= CHUNK_KEYS:
-                    yield packed(np.concatenate(keys), np.repeat(np.array(nodes, np.int64), [len(k) for k in keys]))
-                    keys, nodes, held, seen = [], [], 0, set()
-        if held:
-            yield packed(np.concatenate(keys), np.repeat(np.array(nodes, np.int64), [len(k) for k in keys]))
+        for keys, nodes in _chunks(batches, width, lambda shingles: part_keys(shingles, percent, classes)):
+            keys, nodes, links = _shared(keys, nodes)
+            packs = _packed(keys, nodes, buckets)
+            spread = np.array_split(np.arange(links.shape[1]), len(packs["bucket"]))
+            yield pa.RecordBatch.from_pydict(packs | {
+                name: pa.array([side[part].tobytes() for part in spread], pa.binary()) for name, side in zip("ab", links)})
     return run
 
 
@@ -154,9 +202,7 @@ def _joined(column: pa.ChunkedArray, kind: type) -> np.ndarray:
 
 
 def _edges_of_bucket(table: pa.Table) -> pa.Table:
-    short = _joined(table.column("keys"), np.uint8).reshape(-1, KEY_BYTES)
-    nodes = np.repeat(_joined(table.column("nodes"), np.int64), _joined(table.column("counts"), np.int32))
-    keys = np.pad(short, ((0, 0), (0, 8 - KEY_BYTES))).view("<u8").ravel()
+    keys, nodes = _unpacked(table)
     known = np.stack([_joined(table.column(side), np.int64) for side in "ab"])
     return pa.table(list(np.concatenate([_shared(keys, nodes)[2], known], axis=1)), schema=_EDGES)
 
@@ -267,10 +313,20 @@ def _keyed(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_key"), F.col("text").cast("string"))
 
 
-def _clusters(docs: DataFrame, total: int, largest: int, width: int, percent: int) -> DataFrame:
+def _with_partners(docs: DataFrame, classes: DataFrame, total: int, width: int, percent: int) -> DataFrame:
+    """The classes that may have a similar one: those with few enough shingles to themselves."""
+    buckets = -(-total * 2 * (100 - percent) // (100 * BUCKET_KEYS)) or 1
+    lone = (docs.select(F.col("text").cast("string")).mapInArrow(_watched(width, percent, buckets), _PACK_SCHEMA)
+            .groupBy("bucket").applyInArrow(_lone_of_bucket, "node long, lone long").groupBy("node").agg(F.sum("lone").alias("lone")))
+    few = F.coalesce("lone", F.lit(0)) * 100 <= F.col("n_shingles") * (100 - percent)
+    return classes.join(lone, "node", "left").where(few).select("node", "n_shingles", "chosen.*")
+
+
+def _clusters(sets: DataFrame, width: int, percent: int) -> DataFrame:
     """Sets (node) that may be similar, with the smallest node of their cluster."""
-    buckets = -(-total // BUCKET_KEYS)
-    parts = docs.select(F.col("text").cast("string")).mapInArrow(
+    total, largest = sets.agg(F.coalesce(F.sum("n_shingles"), F.lit(0)), F.coalesce(F.max("n_shingles"), F.lit(1))).first()
+    buckets = -(-total // BUCKET_KEYS) or 1
+    parts = sets.select("text").mapInArrow(
         _parts(width, percent, size_classes(percent, largest * 100 // percent + 1), buckets), _PART_SCHEMA)
     edges = parts.groupBy("bucket").applyInArrow(_edges_of_bucket, "a long, b long")
     return connected_components(edges)
@@ -331,15 +387,17 @@ def similarity_groups(docs: DataFrame, width: int = WORDS, percent: int = PERCEN
         F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"),
         # One document stands for the set where its text is needed again.
         F.min(F.struct("text_key", F.coalesce("doc_id", F.lit(-1)).alias("doc"))).alias("chosen")), "setjoin-classes")
-    total, largest = classes.agg(F.sum("n_shingles"), F.max("n_shingles")).first()
+    total = classes.agg(F.sum("n_shingles")).first()[0]
     if not total:
         return rows.select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"))
-    members = _clusters(docs, total, largest, width, percent).join(classes, "node")
-    sizes = members.groupBy("component").agg(_blocks().alias("blocks"))
-    members = stored(members.join(sizes, "component").select(F.col("component").alias("cluster"), "node", "blocks", "n_shingles", "chosen.*"), "setjoin-members")
+    paired = stored(_with_partners(docs, classes, total, width, percent), "setjoin-paired")
     texts = _keyed(docs).withColumn("doc", F.coalesce("doc_id", F.lit(-1))).drop("doc_id")
-    sets = stored(texts.join(members, ["text_key", "doc"]).select("cluster", "node", "blocks", "n_shingles", "text").mapInArrow(
-        _once_a_task, "cluster long, node long, blocks int, n_shingles long, text string"), "setjoin-texts")
+    held = stored(texts.join(paired, ["text_key", "doc"]).select("node", "n_shingles", "text").mapInArrow(
+        _once_a_task, "node long, n_shingles long, text string"), "setjoin-texts")
+    members = _clusters(held, width, percent).join(paired.select("node", "n_shingles"), "node")
+    sizes = members.groupBy("component").agg(_blocks().alias("blocks"))
+    members = members.join(sizes, "component").select(F.col("component").alias("cluster"), "node", "blocks")
+    sets = stored(held.join(members, "node").select("cluster", "node", "blocks", "n_shingles", "text"), "setjoin-sets")
     groups = _linked(sets, width, percent).join(classes.select("node", "doc_id"), "node")
     names = groups.join(groups.groupBy("component").agg(F.min("doc_id").alias("component_id")), "component").select("node", "component_id")
     single = classes.join(names, "node", "left").select("node", F.coalesce("component_id", "doc_id").alias("component_id"))
