@@ -8,7 +8,7 @@ import json
 import pytest
 
 from uptake.plans import rest as jobs
-from uptake.sources import rest
+from uptake.sources import rest, sinks
 
 PAGES = "request_id long, page int, status int, body string"
 HITS = rest.Paginator(kind="page_number", total_path="$.nbPages", records_path="$.hits")
@@ -81,3 +81,20 @@ def test_search_load_merges_with_what_is_stored(spark, sf_small, scratch):
     rows = sorted(map(str, first.collect()))
     assert rows and len(rows) == first.select("objectID").distinct().count()
     assert sorted(map(str, jobs.rest_api_load(spark, sf_small, scratch).collect())) == rows
+
+
+def test_search_load_keeps_answered_pages_and_lists_the_others(spark, scratch):
+    # Made up: two searches for the tool "quillkit"; the second one's last page is never answered.
+    def page(request, at, status, title):
+        body = json.dumps({"hits": [{"objectID": title, "title": title}], "nbPages": 2}) if status == 200 else "upstream"
+        return request, at, f"https://x.example/search?query=quillkit&tags=story&page={at}", status, body, dt.datetime(2025, 1, 1)
+    rows = [page(1, 0, 200, "a"), page(1, 1, 500, ""), page(1, 1, 200, "b"), page(2, 0, 200, "c"), page(2, 1, 500, "")]
+    spark.createDataFrame(rows, "request_id long, page int, url string, status int, body string, fetched_at timestamp_ntz") \
+        .write.parquet(f"{scratch}/in/api_pages.parquet")
+    spark.createDataFrame([(1, "quillkit", None, 1, 1, "x", dt.datetime(2025, 1, 1))],
+                          "story_id long, title string, url string, num_comments long, points long, author string, created_at timestamp_ntz") \
+        .write.parquet(f"{scratch}/in/hn_stories.parquet")
+    hits = jobs.rest_api_load(spark, f"{scratch}/in", f"{scratch}/out")
+    assert {r["objectID"] for r in hits.collect()} == {"a", "b", "c"}
+    missing = sinks.read_current(spark, f"{scratch}/out/unanswered").collect()
+    assert [(r["request_id"], r["page"], r["status"]) for r in missing] == [(2, 1, 500)]
