@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
@@ -60,6 +61,17 @@ def _download_rows(spark, n, day=dt.datetime(2025, 1, 6, 10)):
     return spark.createDataFrame(rows, DOWNLOAD_SCHEMA)
 
 
+def test_streamed_daily_table_by_day_has_no_folder_per_project(spark, scratch):
+    early, late = _download_rows(spark, 40), _download_rows(spark, 25, dt.datetime(2025, 1, 5))
+    for rows in (early, late):
+        rows.write.mode("append").parquet(f"{scratch}/src")
+        sd.stream_daily_stats(sd.download_stream(spark, f"{scratch}/src", 1), f"{scratch}/raw", f"{scratch}/daily",
+                              f"{scratch}/ckpt", partition_by=sinks.DAY_PARTITIONS).awaitTermination()
+    want = sorted(map(tuple, daily_stats(early.unionByName(late)).collect()))
+    assert sorted(map(tuple, sinks.read_daily(spark, f"{scratch}/daily").collect())) == want
+    assert not list(Path(scratch).rglob("project=*"))
+
+
 def test_stream_restart_equals_batch_and_replays_do_not_double(spark, scratch):
     source, raw, daily, ckpt = (f"{scratch}/src", f"{scratch}/raw", f"{scratch}/daily",
                                 f"{scratch}/ckpt")
