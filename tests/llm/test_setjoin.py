@@ -116,3 +116,12 @@ def test_texts_that_only_share_passages_are_set_aside(spark):
     paired = setjoin._with_partners(docs, classes, 61 * 400, 5, 80).collect()
     assert sorted(row["doc"] for row in paired) == [7, 60]
     assert {r["doc_id"]: r["component_id"] for r in setjoin.similarity_groups(docs).collect()} == {i: i for i in range(60)} | {60: 7}
+
+
+def test_own_shingles_are_counted_in_a_row_per_range_of_sets():
+    keys, nodes = np.arange(3000, dtype=np.uint64), np.repeat(np.arange(-500, 500, dtype=np.int64) << 53, 3)
+    packs = pa.table(setjoin._packed(keys, nodes, 1))
+    packed = setjoin._lone_of_bucket(4)(packs)
+    assert packed.num_rows <= 4
+    counts = setjoin._lone_of_range(pa.concat_tables([packed, packed]))
+    assert counts["node"].to_pylist() == np.unique(nodes).tolist() and set(counts["lone"].to_pylist()) == {6}

@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 
 from uptake.llm.text import LOWER, WINDOW_BYTES, text_slices
 
+#: Bytes of text that are cut into n-grams at once: these take some fifty times as much memory.
+LETTER_BYTES = 1 << 19
+
 _BYTES = np.arange(256)
 #: ASCII letters lower-cased, bytes of other scripts as they are, all else a space.
 LETTERS = np.where((_BYTES >= 128) | ((LOWER >= 97) & (LOWER <= 122)), LOWER, 32).astype(np.uint8)
@@ -22,7 +25,7 @@ def letter_slices(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray
     with one space before, between and after them."""
     space, nothing = pa.scalar(" ", pa.large_string()), pa.scalar("", pa.large_string())
     padded = pc.binary_join_element_wise(space, texts.cast(pa.large_string()).fill_null(""), space, nothing)
-    for row, data, offsets in text_slices(padded):
+    for row, data, offsets in text_slices(padded, LETTER_BYTES):
         data = LETTERS[data]
         keep = np.ones(len(data), bool)
         keep[1:] = (data[1:] != 32) | (data[:-1] != 32)

@@ -38,6 +38,8 @@ BLOCK_SHINGLES = 1_000_000
 #: With far more data than memory, raise both with the memory of a task, so that packs stay full.
 CHUNK_KEYS = 1 << 21
 BUCKET_KEYS = 1 << 22
+#: Shingles of the sets whose counts are added up together.
+RANGE_SHINGLES = 1 << 24
 #: Bytes of a key that are kept beside its bucket: few enough keys share a bucket to tell them apart.
 KEY_BYTES = 5
 
@@ -174,15 +176,27 @@ def _watched(width: int, percent: int, buckets: int):
     return run
 
 
-def _lone_of_bucket(table: pa.Table) -> pa.Table:
-    """How many shingles of the bucket each set has to itself."""
-    keys, nodes = _unpacked(table)
-    order = np.argsort(keys)
-    keys, nodes = keys[order], nodes[order]
-    starts = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
-    least = np.minimum.reduceat(nodes, starts)
-    own, counts = np.unique(least[least == np.maximum.reduceat(nodes, starts)], return_counts=True)
-    return pa.table({"node": own, "lone": counts.astype(np.int64)})
+def _lone_of_bucket(ranges: int):
+    """How many shingles of the bucket each set has to itself, as one row per range of sets."""
+    def run(table: pa.Table) -> pa.Table:
+        keys, nodes = _unpacked(table)
+        order = np.argsort(keys)
+        keys, nodes = keys[order], nodes[order]
+        starts = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
+        least = np.minimum.reduceat(nodes, starts)
+        own, counts = np.unique(least[least == np.maximum.reduceat(nodes, starts)].view(np.uint64), return_counts=True)
+        cuts = np.searchsorted(((own >> np.uint64(32)) * np.uint64(ranges)) >> np.uint64(32), np.arange(ranges + 1, dtype=np.uint64))
+        full = np.flatnonzero(np.diff(cuts))
+        parts = list(zip(cuts[full], cuts[full + 1]))
+        return pa.table({"part": pa.array(full, pa.int32()), "nodes": pa.array([own[i:j].tobytes() for i, j in parts], pa.binary()),
+                         "counts": pa.array([counts[i:j].astype(np.int32).tobytes() for i, j in parts], pa.binary())})
+    return run
+
+
+def _lone_of_range(table: pa.Table) -> pa.Table:
+    """The counts of all buckets, added up for each set."""
+    own, at = np.unique(_joined(table.column("nodes"), np.int64), return_inverse=True)
+    return pa.table({"node": own, "lone": np.bincount(at, _joined(table.column("counts"), np.int32)).astype(np.int64)})
 
 
 def _parts(width: int, percent: int, classes: list[int], buckets: int):
@@ -317,7 +331,8 @@ def _with_partners(docs: DataFrame, classes: DataFrame, total: int, width: int,
     """The classes that may have a similar one: those with few enough shingles to themselves."""
     buckets = -(-total * 2 * (100 - percent) // (100 * BUCKET_KEYS)) or 1
     lone = (docs.select(F.col("text").cast("string")).mapInArrow(_watched(width, percent, buckets), _PACK_SCHEMA)
-            .groupBy("bucket").applyInArrow(_lone_of_bucket, "node long, lone long").groupBy("node").agg(F.sum("lone").alias("lone")))
+            .groupBy("bucket").applyInArrow(_lone_of_bucket(-(-total // RANGE_SHINGLES)), "part int, nodes binary, counts binary")
+            .groupBy("part").applyInArrow(_lone_of_range, "node long, lone long"))
     few = F.coalesce("lone", F.lit(0)) * 100 <= F.col("n_shingles") * (100 - percent)
     return classes.join(lone, "node", "left").where(few).select("node", "n_shingles", "chosen.*")
 
