@@ -72,11 +72,15 @@ def repaired_days(spark: SparkSession, root: str) -> DataFrame | None:
     return read_current(spark, f"{_repairs(root)}/days")
 
 
-def day_fingerprints(rows: DataFrame, project: Column, columns: list[str]) -> DataFrame:
+def row_prints(rows: DataFrame, project: Column, columns: list[str]) -> DataFrame:
+    """Each row's project, timestamp and hash: all that comparing days moves between tasks."""
+    return rows.select(project.alias("landing_project"), "timestamp", F.xxhash64(*[F.col(f"`{c}`") for c in columns]).alias("_hash"))
+
+
+def day_fingerprints(prints: DataFrame) -> DataFrame:
     """Rows per project and day, with the sum of their hashes: equal for equal rows in any order."""
-    value = F.xxhash64(*[F.col(f"`{c}`") for c in columns]).cast("decimal(20,0)")
-    return (rows.groupBy(project.alias("landing_project"), F.to_date("timestamp").alias("download_date"))
-            .agg(F.count("*").alias("landed"), F.sum(value).alias("fingerprint")))
+    return (prints.groupBy("landing_project", F.to_date("timestamp").alias("download_date"))
+            .agg(F.count("*").alias("landed"), F.sum(F.col("_hash").cast("decimal(20,0)")).alias("fingerprint")))
 
 
 def repair_landing(spark: SparkSession, src: DataFrame, root: str) -> DataFrame:
@@ -92,19 +96,19 @@ def repair_landing(spark: SparkSession, src: DataFrame, root: str) -> DataFrame:
     replaced day.
     """
     landed = read_landing(spark, root, src.schema)
-    marks = landed.groupBy("landing_project").agg(F.max("timestamp").alias("_mark"), F.max("load_id").alias("load_id"))
-    due = (src.withColumn("landing_project", F.col("file.project")).join(marks, "landing_project")
-           .where(F.col("timestamp") <= F.col("_mark")).drop("_mark"))
-    have = day_fingerprints(landed, F.col("landing_project"), src.columns)
-    want = day_fingerprints(due, F.col("landing_project"), src.columns)
+    marks = written_once(landed.groupBy("landing_project").agg(F.max("timestamp").alias("_mark"), F.max("load_id").alias("load_id")), "marks")
+    have = day_fingerprints(row_prints(landed, F.col("landing_project"), src.columns))
+    want = day_fingerprints(row_prints(src, F.col("file.project"), src.columns)
+                            .join(marks, "landing_project").where(F.col("timestamp") <= F.col("_mark")))
     keys = ["landing_project", "download_date"]
     same = F.coalesce((have["landed"] == want["landed"]) & (have["fingerprint"] == want["fingerprint"]), F.lit(False))
     open_days = written_once(want.join(have, keys, "left").where(~same).join(marks, "landing_project").select(
-        *keys, F.coalesce(have["landed"], F.lit(0)).alias("landed_before"), F.col("load_id").alias("last_load")), "open_days")
+        *keys, F.coalesce(have["landed"], F.lit(0)).alias("landed_before"), F.col("load_id").alias("last_load"), "_mark"), "open_days")
     repair_id = uuid.uuid4().hex
     path = f"{_repairs(root)}/rows/repair_id={repair_id}"
     if not open_days.isEmpty():
-        rows = due.withColumn("download_date", F.to_date("timestamp")).join(open_days.select(*keys), keys, "left_semi")
+        rows = (src.withColumns({"landing_project": F.col("file.project"), "download_date": F.to_date("timestamp")})
+                .join(open_days.select(*keys, "_mark", F.col("last_load").alias("load_id")), keys).where(F.col("timestamp") <= F.col("_mark")))
         schema = landing_schema(src.schema)
         rows.select(*schema.names).write.parquet(path)
         known = repaired_days(spark, root)
