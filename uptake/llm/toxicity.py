@@ -38,6 +38,8 @@ NEIGHBOURS = 15
 #: Texts compared at once, and the most promising blocks that each meets first.
 BATCH = 256
 FIRST_BLOCKS = 2
+#: Rows that a task scores and returns together: copies of their texts take memory beside the index.
+ROWS = 1024
 #: Rounding can't move a cosine further than this.
 SLACK = 1e-5
 #: From here on, cosines are computed again in double precision: votes weigh by the distance from 1.
@@ -423,7 +425,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel | None) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         index = model.examples.value if model else None
-        for batch in batches:
+        for batch in (rows.slice(start, ROWS) for rows in batches for start in range(0, rows.num_rows, ROWS)):
             scores, evidence = np.full(batch.num_rows, model.base if model else 0.0), [[]] * batch.num_rows
             texts = batch.column(batch.schema.get_field_index("text"))
             for i, (near, cosines) in enumerate(index.nearest(index.vectors(texts)) if model else ()):
