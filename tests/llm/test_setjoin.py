@@ -125,3 +125,43 @@ def test_own_shingles_are_counted_in_a_row_per_range_of_sets():
     assert packed.num_rows <= 4
     counts = setjoin._lone_of_range(pa.concat_tables([packed, packed]))
     assert counts["node"].to_pylist() == np.unique(nodes).tolist() and set(counts["lone"].to_pylist()) == {6}
+
+
+def test_a_quoted_passage_does_not_keep_unlike_texts_in_one_cluster(spark):
+    # Made up: forty pairs of near copies, all of which quote one passage that is longer than any text's own words.
+    rng = random.Random(12)
+    words = lambda count: [f"w{rng.randrange(10 ** 9)}" for _ in range(count)]
+    quoted, texts = words(60), []
+    for _ in range(40):
+        own = words(50)
+        texts += [" ".join(quoted + own), " ".join(quoted + own[:-1])]
+    sets = list(setjoin.shingle_sets(pa.array(texts), 5))
+    rows = spark.createDataFrame([(setjoin._node(s), len(s), t) for s, t in zip(sets, texts)], "node long, n_shingles long, text string")
+    assert setjoin._clusters(rows, 5, 80).select("component").distinct().count() == 1
+    sizes = setjoin._rare_clusters(rows, 5, 80).groupBy("component").count().collect()
+    assert [r["count"] for r in sizes] == [2] * 40
+
+
+def test_clusters_by_rare_shingles_lose_no_link(spark, monkeypatch):
+    monkeypatch.setattr(setjoin, "BLOCK_SETS", 3)
+    rng = random.Random(21)
+    quoted = " ".join(f"q{i}" for i in range(30))
+    # Made up: edited copies of all lengths, half of which quote the same passage.
+    texts = [f"{quoted} {t}" if rng.random() < 0.5 else t for t in _edited(rng, 12)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r["doc_id"]: r["component_id"] for r in setjoin.similarity_groups(docs).collect()}
+    assert got == dict(enumerate(_groups([_shingles(t, 5) for t in texts], 80)))
+
+
+def test_only_texts_that_are_needed_again_are_taken(spark):
+    docs = spark.range(3000).selectExpr("id AS doc_id", "concat('text ', id) AS text")
+    chosen = setjoin._keyed(docs).where("doc_id % 100 = 0").selectExpr("text_key", "doc_id AS doc")
+    got = {r["text"] for r in setjoin._texts_of(docs, chosen).collect()}
+    assert {f"text {i}" for i in range(0, 3000, 100)} <= got and len(got) < 60
+
+
+def test_repeated_rows_of_a_set_do_not_hide_its_rare_shingles(spark):
+    texts = [" ".join(f"w{i}" for i in range(60)), " ".join(f"w{i}" for i in range(5, 60))]
+    sets = list(setjoin.shingle_sets(pa.array(texts), 5))
+    rows = spark.createDataFrame([(setjoin._node(s), len(s), t) for s, t in zip(sets, texts)] * 3, "node long, n_shingles long, text string")
+    assert {r["node"] for r in setjoin._rare_clusters(rows, 5, 80).collect()} == {setjoin._node(s) for s in sets}

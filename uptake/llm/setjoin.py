@@ -6,6 +6,8 @@
 2. Similar sets differ in a bounded number of shingles, so if both are cut into
    more parts than that, some part is the same in both.  Sets that share a part
    become neighbours, and connected neighbours a cluster; no similar pair is lost.
+   Passages that many texts quote can chain unlike sets to large clusters.  These
+   are clustered anew by the shingles that are rarest among them.
 3. A cluster is joined in blocks of bounded size.  Each block has an index of its
    shingles whose lists are ordered by position, so a probe skips all entries
    too far back to belong to a similar set.
@@ -22,7 +24,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from uptake.llm.graph import connected_components
@@ -42,6 +44,8 @@ BUCKET_KEYS = 1 << 22
 RANGE_SHINGLES = 1 << 24
 #: Bytes of a key that are kept beside its bucket: few enough keys share a bucket to tell them apart.
 KEY_BYTES = 5
+#: Bits that tell which texts are needed again, at most: 16 MB. With many more such texts, some others come along.
+MOST_SLOTS = 1 << 27
 
 _ROW_SCHEMA = "doc_id long, text_key long, n_shingles long, node long"
 _PACK_SCHEMA = "bucket int, keys binary, nodes binary, counts binary"
@@ -312,21 +316,44 @@ def _block_links(width: int, percent: int):
     return run
 
 
-def _once_a_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A document that is repeated very often stands for its set once in each task."""
-    seen: set[int] = set()
-    for batch in batches:
-        fresh = []
-        for node in batch.column("node").to_pylist():
-            fresh.append(node not in seen)
-            seen.add(node)
-        yield batch.filter(pa.array(fresh, pa.bool_()))
+def _once_a_task(width: int):
+    """The set of each text; a text that is repeated very often stands for its set once in each task."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: set[int] = set()
+        for batch in batches:
+            nodes, sizes, fresh = [], [], []
+            for at, shingles in enumerate(shingle_sets(batch.column("text"), width)):
+                node = _node(shingles)
+                if len(shingles) and node not in seen:
+                    seen.add(node)
+                    nodes.append(node)
+                    sizes.append(len(shingles))
+                    fresh.append(at)
+            yield pa.RecordBatch.from_arrays([pa.array(nodes, pa.int64()), pa.array(sizes, pa.int64()), batch.column("text").take(pa.array(fresh, pa.int64()))],
+                                             names=["node", "n_shingles", "text"])
+    return run
 
 
 def _keyed(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_key"), F.col("text").cast("string"))
 
 
+def _texts_of(docs: DataFrame, chosen: DataFrame) -> DataFrame:
+    """The texts of the ``chosen`` documents (text_key, doc), and perhaps a few others.
+
+    A bitmap of bounded size tells them apart where they lie, so no text is moved.
+    """
+    slots = min(max(64 * chosen.count(), 1 << 15), MOST_SLOTS)
+    slot = F.pmod(F.xxhash64("text_key", "doc"), F.lit(slots))
+    bitmaps = (chosen.select(slot.alias("slot")).groupBy(F.bitmap_bucket_number("slot").alias("bucket"))
+               .agg(F.bitmap_construct_agg(F.bitmap_bit_position("slot")).alias("bits")))
+    texts = _keyed(docs).withColumn("doc", F.coalesce("doc_id", F.lit(-1))).withColumn("slot", slot)
+    at = F.bitmap_bit_position("slot")
+    byte = F.conv(F.hex(F.substring("bits", F.floor(at / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    return (texts.join(F.broadcast(bitmaps), F.bitmap_bucket_number("slot") == F.col("bucket"))
+            .where(F.getbit(byte, (at % 8).cast("int")) == 1).select("text"))
+
+
 def _with_partners(docs: DataFrame, classes: DataFrame, total: int, width: int, percent: int) -> DataFrame:
     """The classes that may have a similar one: those with few enough shingles to themselves."""
     buckets = -(-total * 2 * (100 - percent) // (100 * BUCKET_KEYS)) or 1
@@ -347,6 +374,38 @@ def _clusters(sets: DataFrame, width: int, percent: int) -> DataFrame:
     return connected_components(edges)
 
 
+def _spelled(width: int):
+    """A row per shingle of each set.  Five bytes tell them apart well enough: a mix-up only adds neighbours."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for node, size, shingles in zip(batch.column("node").to_pylist(), batch.column("n_shingles").to_pylist(), shingle_sets(batch.column("text"), width)):
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(size, node)), pa.array(np.full(size, size, np.int32)), pa.array((shingles & np.uint64((1 << 40) - 1)).view(np.int64))],
+                                                 names=["node", "size", "shingle"])
+    return run
+
+
+def _rare_clusters(sets: DataFrame, width: int, percent: int) -> DataFrame:
+    """Like ``_clusters``, but neighbours share a shingle that is rare among ``sets``.
+
+    A similar set lacks at most ``100 - percent`` percent of a set's shingles.  So it has
+    one of that many and one more, whichever they are; both sets take their rarest.
+    """
+    spelled = sets.select("node", "n_shingles", "text").mapInArrow(_spelled(width), "node long, size int, shingle long")
+    counted = spelled.withColumn("holders", F.count("*").over(Window.partitionBy("shingle")))
+    # A set that stands in several rows has each shingle as often, all at one place.
+    place = F.dense_rank().over(Window.partitionBy("node").orderBy("holders", "shingle"))
+    rare = (counted.withColumn("place", place).where(F.col("place") <= F.floor(F.col("size") * (100 - percent) / 100) + 1)
+            .where("holders > 1"))
+    return connected_components(rare.select(F.col("node").alias("a"), F.min("node").over(Window.partitionBy("shingle")).alias("b")))
+
+
+def _in_blocks(clusters: DataFrame, sets: DataFrame) -> DataFrame:
+    """(cluster, node, blocks) of clustered sets."""
+    members = clusters.join(sets.select("node", "n_shingles"), "node")
+    sizes = members.groupBy("component").agg(_blocks().alias("blocks"))
+    return members.join(sizes, "component").select(F.col("component").alias("cluster"), "node", "blocks")
+
+
 def _blocks() -> Column:
     """Blocks of bounded size that a group of sets needs."""
     return F.greatest(F.ceil(F.count("*") / BLOCK_SETS), F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES)).cast("int")
@@ -406,12 +465,11 @@ def similarity_groups(docs: DataFrame, width: int = WORDS, percent: int = PERCEN
     if not total:
         return rows.select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"))
     paired = stored(_with_partners(docs, classes, total, width, percent), "setjoin-paired")
-    texts = _keyed(docs).withColumn("doc", F.coalesce("doc_id", F.lit(-1))).drop("doc_id")
-    held = stored(texts.join(paired, ["text_key", "doc"]).select("node", "n_shingles", "text").mapInArrow(
-        _once_a_task, "node long, n_shingles long, text string"), "setjoin-texts")
-    members = _clusters(held, width, percent).join(paired.select("node", "n_shingles"), "node")
-    sizes = members.groupBy("component").agg(_blocks().alias("blocks"))
-    members = members.join(sizes, "component").select(F.col("component").alias("cluster"), "node", "blocks")
+    held = stored(_texts_of(docs, paired).mapInArrow(_once_a_task(width), "node long, n_shingles long, text string"), "setjoin-texts")
+    members = stored(_in_blocks(_clusters(held, width, percent), paired), "setjoin-members")
+    large = members.where("blocks > 1").select("node")
+    if not large.isEmpty():
+        members = members.where("blocks = 1").union(_in_blocks(_rare_clusters(held.join(large, "node"), width, percent), paired))
     sets = stored(held.join(members, "node").select("cluster", "node", "blocks", "n_shingles", "text"), "setjoin-sets")
     groups = _linked(sets, width, percent).join(classes.select("node", "doc_id"), "node")
     names = groups.join(groups.groupBy("component").agg(F.min("doc_id").alias("component_id")), "component").select("node", "component_id")
