@@ -174,11 +174,17 @@ class ExampleIndex:
         shelves = np.logical_or.reduceat(wanted, np.arange(0, wanted.shape[1], SHELF), axis=1)
         for row, blocks, open_shelves, (found, weights) in zip(scores, wanted, shelves, some):
             rare = self.columns[found] < 0
-            low, high = cuts[found[rare]][:, open_shelves].reshape(-1, 2).T
-            sizes = high - low
-            at = np.arange(sizes.sum()) + np.repeat(low - np.cumsum(sizes) + sizes, sizes)
-            lists = pairs[at].view(np.int32)
-            shares = lists[1::2].view(np.float32) * np.repeat(np.repeat(weights[rare].astype(np.float32), np.count_nonzero(open_shelves)), sizes)
+            # A fragment's postings on neighbouring shelves are one run.
+            turns = np.flatnonzero(np.diff(open_shelves, prepend=False, append=False))
+            places = cuts[found[rare]]
+            low = places[:, turns[::2], 0]
+            sizes = places[:, turns[1::2] - 1, 1] - low
+            ends = np.cumsum(sizes).reshape(sizes.shape)
+            at = np.repeat((low - ends + sizes).ravel(), sizes.ravel())
+            at += np.arange(len(at))
+            lists = pairs.take(at).view(np.int32)
+            shares = np.repeat(weights[rare].astype(np.float32), sizes.sum(axis=1))
+            shares *= lists[1::2].view(np.float32)
             row += np.bincount(lists[::2], shares, len(row))
             row *= np.repeat(blocks, BLOCK)
         if own is not None:
